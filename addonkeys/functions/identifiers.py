@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 KINDS = ("id", "guid", "slug")
 FORMATS = (*KINDS, "user_id")
 
-# Shapes of an id and of a guid. They end in \z because $ also matches before a final line break.
+# Shapes of an id and of a guid (name@host, @name or a UUID in braces) as Java regular expressions,
+# in which \w is ASCII only. They end in \z because $ also matches before a final line break.
 ID_PATTERN = r"\A[0-9]+\z"
 GUID_PATTERN = (
-    r"\A(\{[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\}"
-    r"|[A-Za-z0-9._-]*@[A-Za-z0-9._-]+)\z"
+    r"\A(?:[\w.-]*+@[\w.-]++"
+    r"|\{\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\})\z"
 )
 
 # Characters that cling to the ends of a value pasted from a mail, a spreadsheet or source code.

@@ -4,29 +4,36 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from addonkeys.graph.distances import shortest_distances
 from addonkeys.operators.matching import live, match
 from addonkeys.operators.owners import seeded_edges
-from addonkeys.operators.ownership import ownership_edges
+from addonkeys.operators.ownership import involved_users, ownership_edges
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import spread_join
 from addonkeys.sources.catalog import Catalog
 
-_STEPS_PER_WRITE = 2
+# Steps within one plan share their shuffles of the edges, but long plans are slow to optimize.
+_STEPS_PER_WRITE = 4
 
 
-def expand_transitively(ids: DataFrame, catalog: Catalog, kind: str) -> DataFrame:
-    """``id, guid, hops``: every live add-on that a chain of shared owners links to the list."""
+def expand_transitively(ids: DataFrame, catalog: Catalog, kind: str, search_hops: int = 24) -> DataFrame:
+    """``id, guid, hops``: every live add-on that a chain of shared owners links to the list.
+
+    Listed add-ons are 0 hops away. Chains may be of any length and may pass through add-ons that
+    are not live. A breadth-first search, which costs one Spark job for each hop, covers the first
+    ``search_hops``. Whatever lies beyond is left to :func:`shortest_distances`.
+    """
     edges = materialize(ownership_edges(catalog))
-    levels = [materialize(match(catalog, ids, kind).select("id"))]
+    levels = [materialize(match(catalog, ids, kind).selectExpr("id", "0L AS hops"))]
     while not levels[-1].isEmpty():
-        users = spread_join(edges, levels[-1], ["id"], "left_semi").select("user_id").distinct()
-        near = spread_join(edges, users, ["user_id"], "left_semi").select("id").distinct()
-        levels.append(materialize(near.join(reduce(DataFrame.union, levels[-2:]), "id", "left_anti")))
-    reached = [level.withColumn("hops", F.lit(hops).cast("bigint")) for hops, level in enumerate(levels)]
-    return live(catalog.addons).join(reduce(DataFrame.union, reached), "id").select("id", "guid", "hops")
+        if len(levels) > search_hops:
+            levels.append(_all_beyond(levels, edges))
+            break
+        levels.append(materialize(_next_level(levels, edges)))
+    return live(catalog.addons).join(reduce(DataFrame.union, levels), "id").select("id", "guid", "hops")
 
 
 def seed_proximity(
@@ -68,3 +75,29 @@ def seed_proximity(
         if step % _STEPS_PER_WRITE == 0:
             addons = materialize(addons)
     return addons.where("is_live AND score > 0").select("id", "is_seed", "score")
+
+
+def _owners(addons: DataFrame, edges: DataFrame) -> DataFrame:
+    return involved_users(spread_join(edges, addons.select("id"), ["id"], "left_semi"))
+
+
+def _next_level(levels: list[DataFrame], edges: DataFrame) -> DataFrame:
+    """The add-ons one hop beyond the last level. Only the last two levels can hold its neighbours."""
+    near = spread_join(edges, _owners(levels[-1], edges), ["user_id"], "left_semi").select("id").distinct()
+    return near.join(reduce(DataFrame.union, levels[-2:]), "id", "left_anti").selectExpr("id", f"{len(levels)}L AS hops")
+
+
+def _all_beyond(levels: list[DataFrame], edges: DataFrame) -> DataFrame:
+    """``id, hops`` for all add-ons beyond the last level, which stands in as a single origin."""
+
+    def node(sort: str, number: Column) -> Column:
+        return F.struct(F.lit(sort).alias("sort"), number.cast("bigint").alias("number"))
+
+    origin, user, addon = node("origin", F.lit(0)), node("user", F.col("user_id")), node("addon", F.col("id"))
+    unvisited = spread_join(edges, reduce(DataFrame.union, levels).select("id"), ["id"], "left_anti")
+    links = _owners(levels[-1], edges).select(origin, user).union(unvisited.select(addon, user)).toDF("a", "b")
+    return (
+        shortest_distances(links.withColumn("length", F.lit(1)), origin)
+        .where("node.sort = 'addon'")
+        .selectExpr("node.number AS id", f"{len(levels) - 1} + distance DIV 2 AS hops")
+    )

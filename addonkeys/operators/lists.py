@@ -140,6 +140,8 @@ def repeat_matches(keyed: DataFrame, addons: DataFrame) -> DataFrame:
         .where("has_several")
         .select("list_id")
     )
+    if several_kinds.isEmpty():
+        return keyed.selectExpr("list_id", "0L AS id", "0L AS n_repeats").limit(0)
     concerned = spread_join(keyed.select("list_id", *KEY), several_kinds, ["list_id"], "left_semi")
     names = addon_names(addons).select(*KEY, "id")
     return (

@@ -57,7 +57,12 @@ def kind_counts(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def detect_kind(ids: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``detected_kind, n_ids, n_guids, n_slugs`` of the whole list, or of each list in ``by``."""
-    return kind_counts(classify(ids), by).select(
+    return detect_from_kinds(classify(ids), by)
+
+
+def detect_from_kinds(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`detect_kind` for rows that already have their ``kind``."""
+    return kind_counts(classified, by).select(
         *by, kind_of_list().alias("detected_kind"), "n_ids", "n_guids", "n_slugs"
     )
 

@@ -22,7 +22,7 @@ def repair_identifiers(lines: DataFrame, catalog: Catalog) -> DataFrame:
     without regard to ASCII case, and a guid is also tried in braces.
     """
     addons = live(catalog.addons)
-    missed = (
+    missed = materialize(
         keyed_as_declared(lines)
         .select("identifier", *KEY)
         .distinct()
@@ -34,7 +34,7 @@ def repair_identifiers(lines: DataFrame, catalog: Catalog) -> DataFrame:
     braced = F.when(F.col("kind") == "guid", F.concat(F.lit("{"), plain, F.lit("}")))
     attempts = missed.withColumn("key", F.explode(F.array(plain, braced))).where(is_filled("key"))
     names = addon_names(addons).select("kind", ascii_lower(F.col("key")).alias("key"), "id")
-    return pair_join(attempts, names, KEY).select(
+    return pair_join(names, attempts, KEY).select(
         F.col("kind").alias("input_kind"), "identifier", "id", "cleaned"
     )
 

@@ -30,9 +30,14 @@ def partition_flat(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids, guids, possible slugs and blanks among all lines."""
-    return partitioning.kind_counts(distinct_lines(classify(read_lines(spark, data_dir)), "kind"))
+    return partitioning.kind_counts(_kinds_of_lines(spark, data_dir))
 
 
 def detect_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick one kind for each list from the shapes of its values."""
-    return partitioning.detect_kind(distinct_lines(read_lines(spark, data_dir), "identifier"), by=["list_id"])
+    return partitioning.detect_from_kinds(_kinds_of_lines(spark, data_dir), by=["list_id"])
+
+
+def _kinds_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Classifying first keeps the text out of the shuffle that removes repeated deliveries.
+    return distinct_lines(classify(read_lines(spark, data_dir)), "kind")

@@ -74,7 +74,8 @@ def _scan_in_slices(
     totals: Mapping[str, Column],
     previous: Mapping[str, Column],
 ) -> DataFrame:
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
+    n_slices = shuffle_partitions(rows.sparkSession)
+    ranges = rows.repartitionByRange(n_slices, *group, *order)
     # The range bounds come from a sample, so the slices are written down before they are used twice.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]
@@ -93,7 +94,7 @@ def _scan_in_slices(
         *[F.last(name, True).over(before).alias(f"_carried_{name}") for name in previous],
     )
     return (
-        _scan(sliced, piece, order, totals, previous)
+        _scan(sliced.repartitionById(n_slices, "_slice"), piece, order, totals, previous)
         .join(carried, piece)
         .select(
             *rows.columns,

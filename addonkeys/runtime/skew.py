@@ -2,10 +2,10 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
 side that was just aggregated on the join key does not, and it judges by bytes read, not by rows
-produced. So these joins count their keys first and salt the heavy ones: the rows of a heavy key
-are dealt into *lanes*, and their partners are copied to each lane. Other keys keep one lane.
+produced. So these joins first estimate how many rows each key has, and salt the heavy keys: their
+rows are dealt into *lanes*, and their partners are copied to each lane. Other keys keep one lane.
 
-The counts decide only where a row is processed. The result is always that of the plain join.
+The estimates decide only where a row is processed. The result is always that of the plain join.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ DEFAULT_ROWS_PER_LANE = 50_000
 # bytes a key, and any key left with one lane holds less than 1/20,000 of the work.
 MAX_HOT_KEYS = 20_000
 
+# Keys are counted on a sample, in which a key that just fills a lane shows up about this often.
+_SAMPLED_PER_LANE = 500
+
 _LANE_SCHEMA = pa.schema([("_hash", pa.int64()), ("_left", pa.int32()), ("_right", pa.int32())])
 _LANE_COLUMNS = ["_left_lane", "_right_lane"]
 
@@ -70,7 +73,7 @@ def pair_join(
         return left.join(F.broadcast(right), list(on))
     if _reads_little(left) and _reads_little(right):
         return left.join(right, list(on))
-    lanes = _heavy_pairs(left if like is None else like, right, on)
+    lanes = _plan_lanes(on, left if like is None else like, right)
     if lanes is None:
         return left.join(right, list(on))
     tile = [*on, *_LANE_COLUMNS]
@@ -83,7 +86,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The lanes of the keys that have too many rows for one, or ``None`` if no key has."""
     known = _counted.setdefault(rows, {})
     if tuple(on) not in known:
-        known[tuple(on)] = None if _reads_little(rows) else _count_hot_keys(rows, on)
+        known[tuple(on)] = None if _reads_little(rows) else _plan_lanes(on, rows)
     return known[tuple(on)]
 
 
@@ -99,28 +102,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
-def _count_hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    counts = rows.groupBy(F.xxhash64(*on).alias("hash")).agg(F.count("*").alias("n_left"))
-    return _plan_lanes(counts.withColumn("n_right", F.lit(1)))
-
+def _plan_lanes(on: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame | None:
+    """``_hash, _left, _right``: how many lanes each side has for each of the heaviest keys."""
+    spark = left.sparkSession
+    per_lane = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+    one_in = max(1, per_lane // _SAMPLED_PER_LANE)
 
-def _heavy_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame | None:
     def hashes(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.select(F.xxhash64(*on).alias("hash"), F.lit(is_left).alias("is_left"))
-
-    counts = (
-        hashes(left, True)
-        .union(hashes(right, False))
-        .groupBy("hash")
-        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+        keys = side.select(*on).sample(1 / one_in, seed=int(is_left))
+        return keys.select(F.xxhash64(*on).alias("hash"), F.lit(is_left).alias("is_left"))
+
+    seen = hashes(left, True) if right is None else hashes(left, True).union(hashes(right, False))
+    # A key that is seen once, or not at all, is taken to have one row on that side.
+    counts = seen.groupBy("hash").agg(
+        F.expr(f"1 + greatest(count_if(is_left) - 1, 0) * {one_in} AS n_left"),
+        F.expr(f"1 + greatest(count_if(NOT is_left) - 1, 0) * {one_in} AS n_right"),
     )
-    return _plan_lanes(counts)
-
-
-def _plan_lanes(counts: DataFrame) -> DataFrame | None:
-    """From each key's ``n_left`` and ``n_right``, the lanes of each side of the heaviest keys."""
-    spark = counts.sparkSession
-    per_lane = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
     work = F.col("n_left").cast("double") * F.col("n_right")
     heaviest = counts.where(work > per_lane).orderBy(work.desc()).limit(MAX_HOT_KEYS).collect()
     if not heaviest:

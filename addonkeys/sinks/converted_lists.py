@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addonkeys.functions.identifiers import KINDS
@@ -26,30 +28,34 @@ class ConvertedLists:
         """``list_id, id, guid, slug, user_id`` for the lists converted so far."""
         return self.results.read().drop("commit")
 
-    def convert(self, lines: DataFrame, catalog: Catalog, n_waves: int, max_waves: int | None = None) -> bool:
-        """Convert the declared lists that are not finished yet, and say whether none is left.
+    def convert(self, lines: DataFrame, catalog: Catalog, n_waves: int = 1, max_waves: int | None = None) -> None:
+        """Convert the declared lists that are not finished yet.
 
-        The lists are dealt into ``n_waves`` waves, and a stop loses one wave at most. ``max_waves``
-        ends the run early, to fit a time slot. A wave's results are stored before its lists are
-        marked as finished; if a stop falls between the two, the next run upserts the same rows.
+        They are done in ``n_waves`` waves, so a stop loses one wave at most, and ``max_waves`` ends
+        the run early to fit a time slot. A wave's results are stored before its lists are marked as
+        finished; if a stop falls between the two, the next run upserts the same rows.
         """
         declared = lines.where(F.col("input_kind").isin(*KINDS)).select("list_id", "input_kind", "identifier")
         with scratch_scope(self.spark):
-            pending = spread_join(declared, self.finished.read(), ["list_id"], "left_anti")
-            pending = pending.withColumn("wave", F.pmod(F.xxhash64("list_id"), F.lit(n_waves)))
-            # Sorted by wave, so that each wave skips the others' parts of the files.
-            pending = materialize(pending.sortWithinPartitions("wave"))
-            waves = sorted(row.wave for row in pending.select("wave").distinct().collect())
-            for wave in waves[:max_waves]:
-                self._convert_wave(pending.where(F.col("wave") == wave), catalog)
-        return max_waves is None or len(waves) <= max_waves
-
-    def _convert_wave(self, lines: DataFrame, catalog: Catalog) -> None:
-        commit = F.lit(self.results.next_commit()).cast("bigint")
-        self.results.add(convert_declared_lists(lines, catalog).withColumn("commit", commit))
-        self.finished.add(lines.select("list_id").distinct())
+            pending = materialize(declared.select("list_id").distinct().join(self.finished.read(), "list_id", "anti"))
+            for in_wave in _waves(pending, n_waves)[:max_waves]:
+                lists = pending.where(in_wave)
+                wave = spread_join(declared.where(in_wave), lists, ["list_id"], "left_semi")
+                commit = F.lit(self.results.next_commit()).cast("bigint")
+                self.results.add(convert_declared_lists(wave, catalog).withColumn("commit", commit))
+                self.finished.add(lists)
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
         newest = F.max(F.struct("commit", "guid", "slug", "user_id")).alias("newest")
         return rows.groupBy("list_id", "id").agg(newest).select("list_id", "id", "newest.*")
+
+
+def _waves(lists: DataFrame, n_waves: int) -> list[Column]:
+    """Ranges of ``list_id`` with about equally many lists. A scan can skip files outside a range."""
+    shares = [(wave + 1) / n_waves for wave in range(n_waves)]
+    ends = lists.agg(F.percentile_approx("list_id", shares)).first()[0]
+    if ends is None:
+        return []
+    up_to = [F.lit(False), *[F.col("list_id") <= end for end in sorted(set(ends[:-1]))], F.lit(True)]
+    return [this & ~earlier for earlier, this in pairwise(up_to)]

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from addonkeys.runtime.files import finished_folders
@@ -57,12 +57,17 @@ class StoredTable:
         commits = self._commits()
         return commits[-1].number + 1 if commits else 0
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not change the returned DataFrame."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now; later commits do not change the returned DataFrame.
+
+        ``where`` picks the committed rows to read, before any are merged.
+        """
         current = self._current()
         if not current:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.schema(self.schema).parquet(*[commit.path for commit in current])
+        if where is not None:
+            rows = rows.where(where)
         return self._merge(rows) if self._merge and not current[-1].is_whole else rows
 
     def replace(self, rows: DataFrame) -> None:

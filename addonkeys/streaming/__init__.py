@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as lines and changes arrive.
 
 Each job keeps its checkpoint and its tables in one folder. Started again on that folder, it goes
-on where it stopped, without losing or doubling rows. No job sets a watermark, so a row counts
-however late it comes.
+on where it stopped, without losing or doubling rows. A row counts however late it comes, so no job
+has a watermark, and what a job must remember is in its tables and not in the executors' state.
 """

@@ -1,22 +1,16 @@
-"""What the streaming jobs share: their file source, their start, and their micro-batch loop."""
+"""What all streaming jobs share: their file source and their micro-batch loop."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from addonkeys.runtime.scratch import materialize, scratch_scope
 from addonkeys.sources.tables import schema_of
 
-# The keys of all rows seen are state. Unless the session chooses otherwise, it is kept on disk.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+Process = Callable[[DataFrame, int], None]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
@@ -29,38 +23,25 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """A stream of lines without the repeated deliveries of a line."""
-    return lines.dropDuplicates(["list_id", "line_no"])
-
-
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start a stream that runs at an interval such as ``"1 minute"``, or else until it is caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start_commits(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], folder: str, every: str | None
+    stream: DataFrame,
+    process: Process,
+    folder: str,
+    every: str | None,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a stream that calls ``process(rows, commit)`` for each micro-batch.
 
-    Commits count from 1, which leaves 0 for a table's initial contents. A batch that is replayed
-    after a failure has the same rows and number as before.
+    It runs at the interval ``every``, such as ``"1 minute"``, or else until it has caught up.
+    ``condense`` aggregates a batch before anything else is done with it. Commits count from 1,
+    and a batch that is replayed after a failure has the same rows and number as before.
     """
     spark = stream.sparkSession
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        # Written down, the batch can be read repeatedly, has a known size, and leaves the
-        # stream's own session, in which adaptive execution is off.
+        # Once written down, the batch can be read repeatedly and its size is known to the joins.
         with scratch_scope(spark):
-            process(materialize(batch, spark), batch_id + 1)
+            process(materialize(condense(batch) if condense else batch, spark), batch_id + 1)
 
-    return start(spark, stream.writeStream.foreachBatch(run_batch), folder, every)
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{folder}/checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

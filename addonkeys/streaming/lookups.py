@@ -15,7 +15,8 @@ from addonkeys.runtime.skew import pair_join, spread_join
 from addonkeys.sinks.stored import StoredTable
 from addonkeys.sources.catalog import Catalog
 from addonkeys.sources.tables import schema_of
-from addonkeys.streaming.batches import first_deliveries, start_commits
+from addonkeys.streaming.batches import start_commits
+from addonkeys.streaming.deliveries import start_on_new_lines
 
 
 class Translator:
@@ -36,7 +37,7 @@ class Translator:
             missed = spread_join(keyed, names.select(*KEY).distinct(), KEY, "left_anti")
             self.misses.add(missed.withColumnRenamed("kind", "input_kind"), commit)
 
-        return start_commits(first_deliveries(keyed_as_declared(lines)), process, self.folder, every)
+        return start_on_new_lines(keyed_as_declared(lines), process, self.folder, every)
 
 
 class MissRateMonitor:
@@ -58,8 +59,7 @@ class MissRateMonitor:
             )
             self.hours.add(self._add_up(counted), commit)
 
-        keyed = keyed_as_declared(lines).drop("identifier")
-        return start_commits(first_deliveries(keyed), process, self.folder, every)
+        return start_on_new_lines(keyed_as_declared(lines).drop("identifier"), process, self.folder, every)
 
     def rates(self) -> DataFrame:
         """``hour_start, input_kind, n_lines, n_missed, miss_rate`` for the lines so far."""
@@ -76,7 +76,7 @@ class WatchList:
     """Keeps in ``addons`` the owner expansion of all guids reported so far.
 
     An add-on's ``user_id`` and ``first_reached_at`` are minima, which neither repeats nor order
-    can change. So each micro-batch is expanded on its own and the stream needs no state.
+    can change. So each micro-batch is expanded on its own, and repeats need not be removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -90,13 +90,12 @@ class WatchList:
         reachable = live(edges)
         earliest = F.min("first_reached_at").alias("first_reached_at")
 
-        def process(reports: DataFrame, commit: int) -> None:
-            guids = reports.groupBy("guid").agg(earliest)
+        def process(guids: DataFrame, commit: int) -> None:
             users = spread_join(edges, guids, ["guid"]).groupBy("user_id").agg(earliest)
             self.addons.add(self._earliest(spread_join(reachable, users, ["user_id"])), commit)
 
         reports = keyed_as_declared(lines, ["guid"]).selectExpr("key AS guid", "sent_at AS first_reached_at")
-        return start_commits(reports, process, self.folder, every)
+        return start_commits(reports, process, self.folder, every, lambda batch: batch.groupBy("guid").agg(earliest))
 
     @staticmethod
     def _earliest(reached: DataFrame) -> DataFrame:

@@ -3,36 +3,41 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from addonkeys.functions.identifiers import counts_by_kind, kind_of_list
+from addonkeys.functions.identifiers import KINDS, counts_by_kind, kind_of_list
 from addonkeys.functions.times import micros, period_no, utc_date
-from addonkeys.operators.partitioning import classify, drop_blank
+from addonkeys.operators.partitioning import classify, drop_blank, select_kinds
 from addonkeys.sinks.stored import StoredTable
 from addonkeys.sources.tables import schema_of
-from addonkeys.streaming.batches import first_deliveries, start, start_commits
+from addonkeys.streaming.deliveries import start_on_new_lines
 
 
 class KindRouter:
-    """Writes each non-blank line once, unchanged, into the folder of its kind under ``lines``."""
+    """Writes each non-blank line once, unchanged, into the table of its kind under ``lines``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.folder = folder
+        columns = schema_of("identifier_lines")
+        self.tables = {kind: StoredTable(spark, f"{folder}/lines/kind={kind}", columns) for kind in KINDS}
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of lines."""
-        routed = classify(first_deliveries(drop_blank(lines)))
-        writer = routed.writeStream.format("parquet").partitionBy("kind").option("path", f"{self.folder}/lines")
-        return start(self.spark, writer, self.folder, every)
+
+        def process(classified: DataFrame, commit: int) -> None:
+            for kind, table in self.tables.items():
+                table.add(select_kinds(classified, [kind]), commit)
+
+        return start_on_new_lines(classify(drop_blank(lines)), process, self.folder, every)
 
     def lines(self) -> DataFrame:
         """The lines written so far, with their ``kind``."""
-        schema = f"{schema_of('identifier_lines')}, kind string"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/lines")
+        labelled = [table.read().withColumn("kind", F.lit(kind)) for kind, table in self.tables.items()]
+        return reduce(DataFrame.union, labelled)
 
     def daily_counts(self) -> DataFrame:
         """``sent_date, kind, n_lines, n_lists`` of the lines written so far."""
@@ -71,7 +76,7 @@ class ListBatcher:
             self.stretches.add(self._join_stretches(periods), commit)
 
         classified = classify(drop_blank(lines)).select("list_id", "line_no", "sent_at", "kind")
-        return start_commits(first_deliveries(classified), process, self.folder, every)
+        return start_on_new_lines(classified, process, self.folder, every)
 
     def batches(self) -> DataFrame:
         """``list_id, first_sent_at, last_sent_at, n_lines, detected_kind`` for the lines so far."""
