@@ -57,4 +57,4 @@ def tombstone_successors(addons: DataFrame) -> DataFrame:
         "IF(state = 'live', guid, NULL) AS successor_guid",
         "IF(state = 'live', hops, NULL) AS hops",
     )
-    return followed.unionByName(tombstones.where(~is_number).selectExpr("id", "'malformed' AS outcome"), True)
+    return followed.unionByName(tombstones.where(~is_number).selectExpr("id", "'malformed' AS outcome"), allowMissingColumns=True)

@@ -64,7 +64,7 @@ def held_out_accuracy(predictions: DataFrame) -> dict[str, float | None]:
 
 def _count_evidence(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """For each list, how many of its distinct values are of each sort of :data:`EVIDENCE`."""
-    names = addon_names(catalog.addons).unionByName(addon_names(catalog.ownership, ["user_id"]), True)
+    names = addon_names(catalog.addons).unionByName(addon_names(catalog.ownership, ["user_id"]), allowMissingColumns=True)
     known = names.groupBy("key").agg(*[F.bool_or(F.col("kind") == kind).alias(f"is_{kind}") for kind in FORMATS])
     keyed = keyed_by_shape(drop_blank(lines)).select("list_id", "kind", "key")
     return (

@@ -79,7 +79,7 @@ def _addon_faults(catalog: Catalog) -> DataFrame:
     owners = catalog.ownership.groupBy("id", "user_id").agg(
         F.count("*").alias("n_rows"), F.bool_or(F.col("position") == PRIMARY_POSITION).alias("is_primary")
     )
-    evidence = addons.unionByName(owners, True).unionByName(catalog.versions, True)
+    evidence = addons.unionByName(owners, allowMissingColumns=True).unionByName(catalog.versions, allowMissingColumns=True)
     present = "count(addon) > 0"
     return _faults(
         evidence,

@@ -63,7 +63,7 @@ def name_periods(addons: DataFrame, changes: DataFrame) -> DataFrame:
     changed = changed_states(changes)
     # Each period is reported by the state that ends it, so every add-on gets a final deletion.
     final = addons.select("id").union(changed.select("id").distinct()).withColumn("deleted", F.lit(True))
-    states = initial_states(addons).union(latest_states(changed, ["id", "changed_at"])).unionByName(final, True)
+    states = initial_states(addons).union(latest_states(changed, ["id", "changed_at"])).unionByName(final, allowMissingColumns=True)
 
     order = [F.col("deleted") & F.col("changed_at").isNull(), "changed_at"]
     names = F.struct("deleted", "guid", "slug")
@@ -107,7 +107,7 @@ def resolve_as_of(lines: DataFrame, periods: DataFrame) -> DataFrame:
     keyed = keyed_as_declared(lines).withColumn("at", F.unix_micros("sent_at"))
     asked = distinct_lines(keyed, *KEY, "at").withColumn("step", F.lit(_AFTER_ALL))
     answered = running(
-        asked.unionByName(always, True).unionByName(from_then, True),
+        asked.unionByName(always, allowMissingColumns=True).unionByName(from_then, allowMissingColumns=True),
         KEY,
         ["at", "step", "list_id", "line_no"],
         previous={"fixed": F.col("always"), "passing": F.col("from_then")},
@@ -127,7 +127,7 @@ def resolution_drift(lines: DataFrame, before: DataFrame, after: DataFrame) -> D
     Returns ``input_kind, identifier, id_before, id_after, drift``, where ``drift`` is ``gained``,
     ``lost`` or ``moved``.
     """
-    both = before.selectExpr("*", "id AS id_before").unionByName(after.selectExpr("*", "id AS id_after"), True)
+    both = before.selectExpr("*", "id AS id_before").unionByName(after.selectExpr("*", "id AS id_after"), allowMissingColumns=True)
     drifted = (
         addon_names(live(both))
         .groupBy(*KEY)

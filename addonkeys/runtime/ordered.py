@@ -78,27 +78,29 @@ def _scan_in_slices(
     ranges = rows.repartitionByRange(n_slices, *group, *order)
     # The range bounds come from a sample, so the slices are written down before they are used twice.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    piece = [*group, "_slice"]
+    sliced = sliced.withColumns({f"_own_{name}": value for name, value in {**totals, **previous}.items()})
+    totals, previous = ({name: F.col(f"_own_{name}") for name in names} for names in (totals, previous))
 
     def last_in_slice(value: Column) -> Column:
         return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
 
-    ends = sliced.groupBy(*piece).agg(
+    ends = sliced.groupBy(*group, "_slice").agg(
         *[F.sum(value).alias(name) for name, value in totals.items()],
         *[last_in_slice(value).alias(name) for name, value in previous.items()],
     )
+    # Each slice opens with one extra row that stands for all rows before it.
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(
-        *piece,
-        *[F.sum(name).over(before).alias(f"_carried_{name}") for name in totals],
-        *[F.last(name, True).over(before).alias(f"_carried_{name}") for name in previous],
+    openers = ends.select(
+        *group,
+        "_slice",
+        F.lit(True).alias("_opens"),
+        *[F.sum(name).over(before).alias(f"_own_{name}") for name in totals],
+        *[F.last(name, True).over(before).alias(f"_own_{name}") for name in previous],
     )
+    opened = sliced.unionByName(openers, allowMissingColumns=True).repartitionById(n_slices, "_slice")
+    is_real = F.col("_opens").isNull()
     return (
-        _scan(sliced.repartitionById(n_slices, "_slice"), piece, order, totals, previous)
-        .join(carried, piece)
-        .select(
-            *rows.columns,
-            *[(F.col(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in totals],
-            *[F.coalesce(name, f"_carried_{name}").alias(name) for name in previous],
-        )
+        _scan(opened, [*group, "_slice"], [is_real, *order], totals, previous)
+        .where(is_real)
+        .select(*rows.columns, *totals, *previous)
     )

@@ -33,4 +33,6 @@ def write_by_kind(classified: DataFrame, path: str) -> None:
 
 def read_by_kind(spark: SparkSession, path: str) -> DataFrame:
     """``line, kind``: the lines of an export by kind."""
-    return spark.read.schema("value string, kind string").text(path).toDF("line", "kind")
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    # An empty export has no folder that the column could come from.
+    return lines if "kind" in lines.columns else lines.withColumn("kind", F.lit(None).cast("string"))

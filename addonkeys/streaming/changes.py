@@ -62,7 +62,7 @@ class LateMatcher:
         offered = addon_names(live(changes.where("op != 'delete'")), _TEXT_KINDS).selectExpr(
             "change_id", "addon_id", *KEY, "changed_at AS at"
         )
-        return start_commits(asked.unionByName(offered, True), process, self.folder, every)
+        return start_commits(asked.unionByName(offered, allowMissingColumns=True), process, self.folder, every)
 
     def _near(self, events: DataFrame, arrived: DataFrame) -> DataFrame:
         """The events that are close enough in time to repeat or to meet one that has arrived."""
