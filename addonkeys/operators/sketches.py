@@ -115,12 +115,10 @@ def estimate_expansion_sizes(lines: DataFrame, catalog: Catalog, precision: int
         .groupBy(*KEY)
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
-    # A task that sees only misses of a list yields an empty sketch of Spark's default precision.
-    reached = F.hll_union_agg("sketch", allowDifferentLgConfigK=True)
     return (
         spread_join(keyed.distinct(), of_name, KEY, "left", like=keyed)
         .groupBy("list_id")
-        .agg(F.hll_sketch_estimate(reached).alias("n_reached"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_reached"))
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from addonkeys.sources.catalog import Catalog
 from addonkeys.sources.lists import read_identifiers
 from addonkeys.sources.tables import read_lines
 
+log = logging.getLogger(__name__)
+
 
 def translate_guid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the guids to id, guid, slug and primary owner, and export them."""
@@ -93,7 +96,10 @@ def publish_conversion(ids: DataFrame, converted: DataFrame, output: JobOutput)
     """Write a conversion as the table ``result`` and the text ``export``, and report its shortfall."""
     result = output.write(converted)
     write_lines(result, output.path("export"))
-    output.report(**shortfall(ids, result).first().asDict())
+    counts = shortfall(ids, result).first()
+    output.report(**counts.asDict())
+    if counts.not_found:
+        log.warning("Not found: %d of %d identifiers, counting repeats.", counts.not_found, counts.n_inputs)
     return result
 
 

@@ -16,6 +16,7 @@ def catalog_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None
     addons, changes = _addons_and_changes(spark, data_dir)
     copy = AddonCopy(JobOutput(spark, out_dir).folder, addons)
     copy.merge(changes)
+    copy.compact()
     return copy.current()
 
 

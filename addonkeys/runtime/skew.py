@@ -66,10 +66,12 @@ def pair_join(
     The pairs of a heavy key are cut into a grid of tiles, so that no task reads all rows of one
     side or produces all pairs. ``like`` stands in for ``left`` when keys are counted.
     """
-    n_partitions = shuffle_partitions(left.sparkSession)
+    spark = left.sparkSession
+    n_partitions = shuffle_partitions(spark)
     if _can_broadcast(right):
         if _reads_little(left):
-            left = left.repartition(n_partitions, *left.columns)
+            # A small side is read by a single task, which would then produce all pairs.
+            left = left.repartition(min(n_partitions, spark.sparkContext.defaultParallelism), *left.columns)
         return left.join(F.broadcast(right), list(on))
     if _reads_little(left) and _reads_little(right):
         return left.join(right, list(on))

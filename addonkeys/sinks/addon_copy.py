@@ -23,7 +23,11 @@ class AddonCopy:
 
     def merge(self, changes: DataFrame) -> None:
         """Merge inserts, updates and deletes in one commit."""
-        self._table.add(latest_states(changed_states(changes)))
+        self._table.add(changed_states(changes))
+
+    def compact(self) -> None:
+        """Rewrite the copy with all changes applied, so that reading it is a plain scan."""
+        self._table.compact()
 
     def states(self) -> DataFrame:
         """``id, guid, slug, deleted, change_id, changed_at`` for every add-on ever seen."""

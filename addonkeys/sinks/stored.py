@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from addonkeys.runtime.files import finished_folders
+from addonkeys.runtime.files import exists, names_in
 
-Merge = Callable[[DataFrame], DataFrame]
-
-_FOLDER_NAME = re.compile(r"(\d+)-(added|whole)-[0-9a-f]+")
+_COMMIT_FOLDER = re.compile(r"(?P<number>\d+)-(?P<extent>added|whole)-[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
@@ -27,11 +25,11 @@ class StoredTable:
     """A folder of numbered commits, each of which holds the whole table or rows added to it.
 
     A commit is one Spark write into a new folder and counts once Spark has marked it complete, so
-    a stopped job leaves nothing to clean up. A table has one writer at a time.
+    a stopped job leaves nothing to repair. A table has one writer at a time.
 
-    ``merge`` turns added rows into upserts: it reduces the rows of any number of commits to one
-    row for each key. It is applied on reading, so a write costs only what it adds, and every
-    ``compact_every`` additions its result is stored as a new whole.
+    ``merge`` turns added rows into upserts: it reduces any number of rows to one for each key. It
+    is applied within a commit on writing and across commits on reading, so a write costs only
+    what it adds. Once a read would merge more than ``most_commits``, the table is compacted.
     """
 
     def __init__(
@@ -39,36 +37,35 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        merge: Merge | None = None,
-        compact_every: int = 32,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        most_commits: int = 32,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
-        self._compact_every = compact_every
+        self._most_commits = most_commits
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self.next_commit() > 0
 
     def next_commit(self) -> int:
         """The number after that of the last commit; 0 for a new table."""
-        commits = self._commits()
-        return commits[-1].number + 1 if commits else 0
+        return next((commit.number + 1 for commit in self._newest_first()), 0)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as it is now; later commits do not change the returned DataFrame.
 
         ``where`` picks the committed rows to read, before any are merged.
         """
-        current = self._current()
-        if not current:
+        paths = self._current()
+        if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(*[commit.path for commit in current])
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
         if where is not None:
             rows = rows.where(where)
-        return self._merge(rows) if self._merge and not current[-1].is_whole else rows
+        return self._merge(rows) if self._merge and len(paths) > 1 else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -83,29 +80,37 @@ class StoredTable:
         commit = following if commit is None else commit
         if commit < following:
             return
-        self._write(rows, commit, "added")
-        if self._merge and len(self._current()) > self._compact_every:
-            self._write(self.read(), commit, "whole")
+        self._write(self._merge(rows) if self._merge else rows, commit, "added")
+        if self._merge and len(self._current()) > self._most_commits:
+            self.compact()
+
+    def compact(self) -> None:
+        """Store the table as one whole, so that reads need not merge. This uses up no number."""
+        if len(self._current()) > 1:
+            self._write(self.read(), self.next_commit() - 1, "whole")
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to remove."""
-        current = self._current()
-        return [commit.path for commit in self._commits() if commit < current[0]]
+        commits = list(self._newest_first())
+        last_whole = next((commit for commit in commits if commit.is_whole), None)
+        return [commit.path for commit in commits if last_whole and commit < last_whole]
 
     def _write(self, rows: DataFrame, commit: int, extent: str) -> None:
         folder = f"{self.path}/{commit:010d}-{extent}-{uuid.uuid4().hex}"
         writer = rows.select(*self.schema.names).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
-    def _commits(self) -> list[_Commit]:
-        names = map(_FOLDER_NAME.fullmatch, finished_folders(self.spark, self.path))
-        return sorted(
-            _Commit(int(name[1]), name[2] == "whole", f"{self.path}/{name[0]}")
-            for name in names
-            if name
-        )
-
-    def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        last_whole = max((i for i, commit in enumerate(commits) if commit.is_whole), default=0)
-        return commits[last_whole:]
+    def _newest_first(self) -> Iterator[_Commit]:
+        """The complete commits. Each is checked only when it is reached."""
+        folders = filter(None, map(_COMMIT_FOLDER.fullmatch, names_in(self.spark, self.path)))
+        begun = [_Commit(int(name["number"]), name["extent"] == "whole", f"{self.path}/{name[0]}") for name in folders]
+        return (commit for commit in sorted(begun, reverse=True) if exists(self.spark, f"{commit.path}/_SUCCESS"))
+
+    def _current(self) -> list[str]:
+        """The folders of the last whole and of all that was added since."""
+        paths = []
+        for commit in self._newest_first():
+            paths.append(commit.path)
+            if commit.is_whole:
+                break
+        return paths

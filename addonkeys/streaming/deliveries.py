@@ -25,7 +25,7 @@ def start_on_new_lines(lines: DataFrame, process: Process, folder: str, every: s
         new = materialize(_unseen(batch, seen)) if seen.exists() else batch
         process(new, commit)
         # This comes last: a replay either finds the same lines new, or all their commits made.
-        seen.add(_merge_bitmaps(new.select("list_id", _block(), _bit().alias("bits"), "sent_at")), commit)
+        seen.add(new.select("list_id", _block(), _bit().alias("bits"), "sent_at"), commit)
 
     return start_commits(lines, process_new, folder, every, lambda batch: batch.distinct())
 

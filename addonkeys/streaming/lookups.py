@@ -57,7 +57,7 @@ class MissRateMonitor:
             counted = asked.join(names, list(KEY), "left").selectExpr(
                 "hour_start", "kind AS input_kind", "n_lines", "IF(is_known, 0, n_lines) AS n_missed"
             )
-            self.hours.add(self._add_up(counted), commit)
+            self.hours.add(counted, commit)
 
         return start_on_new_lines(keyed_as_declared(lines).drop("identifier"), process, self.folder, every)
 
@@ -92,7 +92,7 @@ class WatchList:
 
         def process(guids: DataFrame, commit: int) -> None:
             users = spread_join(edges, guids, ["guid"]).groupBy("user_id").agg(earliest)
-            self.addons.add(self._earliest(spread_join(reachable, users, ["user_id"])), commit)
+            self.addons.add(spread_join(reachable, users, ["user_id"]), commit)
 
         reports = keyed_as_declared(lines, ["guid"]).selectExpr("key AS guid", "sent_at AS first_reached_at")
         return start_commits(reports, process, self.folder, every, lambda batch: batch.groupBy("guid").agg(earliest))

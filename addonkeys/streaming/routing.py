@@ -73,7 +73,7 @@ class ListBatcher:
             periods = classified.groupBy("list_id", period_no("sent_at", self.pause).alias("period")).agg(
                 F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"), *counts_by_kind()
             )
-            self.stretches.add(self._join_stretches(periods), commit)
+            self.stretches.add(periods, commit)
 
         classified = classify(drop_blank(lines)).select("list_id", "line_no", "sent_at", "kind")
         return start_on_new_lines(classified, process, self.folder, every)

@@ -41,7 +41,7 @@ def test_a_replaced_table_leaves_earlier_readers_their_rows(spark, tmp_path):
 
 
 def test_a_commit_counts_once_and_compaction_changes_nothing(spark, tmp_path):
-    stored = totals_table(spark, tmp_path, compact_every=2)
+    stored = totals_table(spark, tmp_path, most_commits=2)
     for commit in (1, 1, 2, 3, 3, 4):
         stored.add(counts(spark, ("a", commit)), commit)
     assert tuples(stored.read()) == [("a", 10)]
