@@ -33,14 +33,14 @@ from addonkeys.sources.lists import inline_or_files
 
 log = logging.getLogger("addonkeys")
 
-_JOB_MODULES = (catalog, conversions, estimates, history, lists, misses, ownership, partitions, requests, steps, streams)
+_PLANS = (catalog, conversions, estimates, history, lists, misses, ownership, partitions, requests, steps, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`addonkeys.plans` that take a data folder, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in _PLANS
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_") and _takes(job, "data_dir")
     }

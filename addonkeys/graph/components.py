@@ -14,7 +14,7 @@ from addonkeys.sources.catalog import Catalog
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for both ends of the undirected links ``a, b``, where ``a != b``.
 
-    The component is named after an arbitrary one of its nodes. This is randomised contraction
+    The component is named after an arbitrary one of its nodes. This is randomized contraction
     (Bögeholz, Brand and Todor 2020): in each step every node merges into the neighbour, or itself,
     that has the smallest hash. The graph shrinks by a constant factor each time, so even a single
     long chain takes a logarithmic number of steps.
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select("a", "b"))
     while not links.isEmpty():
         merges.append(materialize(_choose_leaders(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
+        links = materialize(_between_leaders(links, merges[-1]))
     if not merges:
         return links.toDF("node", "component")
     components = merges.pop()
@@ -55,7 +55,10 @@ def ownership_groups(catalog: Catalog) -> DataFrame:
         .fillna({"n_users": 1})
     )
     return catalog.addons.join(spread_join(placed, groups, ["component"]), "id", "left").selectExpr(
-        "id", "coalesce(group_id, id) AS group_id", "coalesce(n_addons, 1) AS n_addons", "zeroifnull(n_users) AS n_users"
+        "id",
+        "coalesce(group_id, id) AS group_id",
+        "coalesce(n_addons, 1) AS n_addons",
+        "zeroifnull(n_users) AS n_users",
     )
 
 
@@ -69,7 +72,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct links between different leaders."""
     moved = spread_join(links, leaders.toDF("a", "leader_a"), ["a"])
     return (

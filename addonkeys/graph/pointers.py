@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addonkeys.functions.addons import is_live, is_tombstone, tombstone_pointer
 from addonkeys.functions.identifiers import ID_PATTERN, numeric_id
+from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import spread_join
 
@@ -23,7 +22,7 @@ def walk_to_end(pointers: DataFrame) -> DataFrame:
     walking = pointers.selectExpr("node", "target", "1L AS hops", "false AS has_ended")
     ended: list[DataFrame] = []
     while True:
-        onward = reduce(DataFrame.union, ended, walking).toDF("target", "beyond", "more_hops", "ends")
+        onward = union_all(walking, *ended).toDF("target", "beyond", "more_hops", "ends")
         walks = materialize(
             spread_join(walking, onward, ["target"], "left").selectExpr(
                 "node",
@@ -35,8 +34,7 @@ def walk_to_end(pointers: DataFrame) -> DataFrame:
         ended.append(walks.where("has_ended"))
         walking = walks.where("NOT has_ended")
         if walking.isEmpty() or ended[-1].isEmpty():
-            cycling = walking.selectExpr("node", "NULL", "NULL", "has_ended")
-            return reduce(DataFrame.union, [*ended, cycling]).drop("has_ended")
+            return union_all(*ended, walking.select("node")).drop("has_ended")
 
 
 def tombstone_successors(addons: DataFrame) -> DataFrame:
@@ -57,4 +55,4 @@ def tombstone_successors(addons: DataFrame) -> DataFrame:
         "IF(state = 'live', guid, NULL) AS successor_guid",
         "IF(state = 'live', hops, NULL) AS hops",
     )
-    return followed.unionByName(tombstones.where(~is_number).selectExpr("id", "'malformed' AS outcome"), allowMissingColumns=True)
+    return union_all(followed, tombstones.where(~is_number).selectExpr("id", "'malformed' AS outcome"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from addonkeys.graph.distances import shortest_distances
 from addonkeys.operators.matching import live, match
 from addonkeys.operators.owners import seeded_edges
 from addonkeys.operators.ownership import involved_users, ownership_edges
+from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import spread_join
 from addonkeys.sources.catalog import Catalog
@@ -33,7 +32,7 @@ def expand_transitively(ids: DataFrame, catalog: Catalog, kind: str, search_hops
             levels.append(_all_beyond(levels, edges))
             break
         levels.append(materialize(_next_level(levels, edges)))
-    return live(catalog.addons).join(reduce(DataFrame.union, levels), "id").select("id", "guid", "hops")
+    return live(catalog.addons).join(union_all(*levels), "id").select("id", "guid", "hops")
 
 
 def seed_proximity(
@@ -84,7 +83,7 @@ def _owners(addons: DataFrame, edges: DataFrame) -> DataFrame:
 def _next_level(levels: list[DataFrame], edges: DataFrame) -> DataFrame:
     """The add-ons one hop beyond the last level. Only the last two levels can hold its neighbours."""
     near = spread_join(edges, _owners(levels[-1], edges), ["user_id"], "left_semi").select("id").distinct()
-    return near.join(reduce(DataFrame.union, levels[-2:]), "id", "left_anti").selectExpr("id", f"{len(levels)}L AS hops")
+    return near.join(union_all(*levels[-2:]), "id", "left_anti").selectExpr("id", f"{len(levels)}L AS hops")
 
 
 def _all_beyond(levels: list[DataFrame], edges: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def _all_beyond(levels: list[DataFrame], edges: DataFrame) -> DataFrame:
         return F.struct(F.lit(sort).alias("sort"), number.cast("bigint").alias("number"))
 
     origin, user, addon = node("origin", F.lit(0)), node("user", F.col("user_id")), node("addon", F.col("id"))
-    unvisited = spread_join(edges, reduce(DataFrame.union, levels).select("id"), ["id"], "left_anti")
+    unvisited = spread_join(edges, union_all(*levels).select("id"), ["id"], "left_anti")
     links = _owners(levels[-1], edges).select(origin, user).union(unvisited.select(addon, user)).toDF("a", "b")
     return (
         shortest_distances(links.withColumn("length", F.lit(1)), origin)

@@ -16,6 +16,7 @@ from addonkeys.functions.identifiers import FORMATS
 from addonkeys.learning.holdout import split_of
 from addonkeys.operators.matching import addon_names, keyed_by_shape
 from addonkeys.operators.partitioning import drop_blank
+from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import spread_join
 from addonkeys.sources.catalog import Catalog
@@ -58,13 +59,13 @@ def predict_list_kinds(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 def held_out_accuracy(predictions: DataFrame) -> dict[str, float | None]:
     """``n_test`` and the ``accuracy`` on the test lists, which is ``None`` if there are none."""
-    tested = predictions.where("split = 'test'")
-    return tested.selectExpr("count(*) AS n_test", "avg(int(predicted_kind = declared_kind)) AS accuracy").first().asDict()
+    tested = predictions.where("split = 'test'").selectExpr("int(predicted_kind = declared_kind) AS is_right")
+    return tested.selectExpr("count(*) AS n_test", "avg(is_right) AS accuracy").first().asDict()
 
 
 def _count_evidence(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """For each list, how many of its distinct values are of each sort of :data:`EVIDENCE`."""
-    names = addon_names(catalog.addons).unionByName(addon_names(catalog.ownership, ["user_id"]), allowMissingColumns=True)
+    names = union_all(addon_names(catalog.addons), addon_names(catalog.ownership, ["user_id"]))
     known = names.groupBy("key").agg(*[F.bool_or(F.col("kind") == kind).alias(f"is_{kind}") for kind in FORMATS])
     keyed = keyed_by_shape(drop_blank(lines)).select("list_id", "kind", "key")
     return (

@@ -13,6 +13,7 @@ from addonkeys.functions.identifiers import FORMATS, KINDS
 from addonkeys.operators.matching import addon_names, live
 from addonkeys.operators.ownership import PRIMARY_POSITION, with_primary_owner
 from addonkeys.operators.webextensions import flag_webextension
+from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.skew import spread_join
 from addonkeys.sources.catalog import Catalog
 
@@ -79,7 +80,7 @@ def _addon_faults(catalog: Catalog) -> DataFrame:
     owners = catalog.ownership.groupBy("id", "user_id").agg(
         F.count("*").alias("n_rows"), F.bool_or(F.col("position") == PRIMARY_POSITION).alias("is_primary")
     )
-    evidence = addons.unionByName(owners, allowMissingColumns=True).unionByName(catalog.versions, allowMissingColumns=True)
+    evidence = union_all(addons, owners, catalog.versions)
     present = "count(addon) > 0"
     return _faults(
         evidence,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from addonkeys.operators.matching import KEY, addon_names, keyed_as_declared, live
 from addonkeys.operators.partitioning import distinct_lines
+from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.ordered import running
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import spread_join
@@ -61,10 +62,13 @@ def name_periods(addons: DataFrame, changes: DataFrame) -> DataFrame:
     not its end, and an open end is null. Of several changes at one instant only the last counts.
     """
     changed = changed_states(changes)
-    # Each period is reported by the state that ends it, so every add-on gets a final deletion.
-    final = addons.select("id").union(changed.select("id").distinct()).withColumn("deleted", F.lit(True))
-    states = initial_states(addons).union(latest_states(changed, ["id", "changed_at"])).unionByName(final, allowMissingColumns=True)
-
+    touched = changed.select("id").distinct()
+    states = union_all(
+        initial_states(addons.join(touched, "id", "left_semi")),
+        latest_states(changed, ["id", "changed_at"]),
+        # Each period is reported by the state that ends it, so a final deletion closes the last.
+        touched.withColumn("deleted", F.lit(True)),
+    )
     order = [F.col("deleted") & F.col("changed_at").isNull(), "changed_at"]
     names = F.struct("deleted", "guid", "slug")
     turns = running(states, ["id"], order, previous={"before": names}, like=changed)
@@ -77,7 +81,7 @@ def name_periods(addons: DataFrame, changes: DataFrame) -> DataFrame:
         previous={"period": F.struct("deleted", "guid", "slug", "changed_at")},
         like=changed,
     )
-    return ended.where("NOT period.deleted").select(
+    periods = ended.where("NOT period.deleted").select(
         "id",
         (F.col("n_opened") - opens).alias("period_no"),
         "period.guid",
@@ -85,6 +89,7 @@ def name_periods(addons: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("period.changed_at").alias("valid_from"),
         F.col("changed_at").alias("valid_to"),
     )
+    return union_all(periods, addons.join(touched, "id", "left_anti").selectExpr("*", "1L AS period_no"))
 
 
 def resolve_as_of(lines: DataFrame, periods: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def resolve_as_of(lines: DataFrame, periods: DataFrame) -> DataFrame:
     keyed = keyed_as_declared(lines).withColumn("at", F.unix_micros("sent_at"))
     asked = distinct_lines(keyed, *KEY, "at").withColumn("step", F.lit(_AFTER_ALL))
     answered = running(
-        asked.unionByName(always, allowMissingColumns=True).unionByName(from_then, allowMissingColumns=True),
+        union_all(asked, always, from_then),
         KEY,
         ["at", "step", "list_id", "line_no"],
         previous={"fixed": F.col("always"), "passing": F.col("from_then")},
@@ -127,7 +132,7 @@ def resolution_drift(lines: DataFrame, before: DataFrame, after: DataFrame) -> D
     Returns ``input_kind, identifier, id_before, id_after, drift``, where ``drift`` is ``gained``,
     ``lost`` or ``moved``.
     """
-    both = before.selectExpr("*", "id AS id_before").unionByName(after.selectExpr("*", "id AS id_after"), allowMissingColumns=True)
+    both = union_all(before.selectExpr("*", "id AS id_before"), after.selectExpr("*", "id AS id_after"))
     drifted = (
         addon_names(live(both))
         .groupBy(*KEY)

@@ -1,4 +1,4 @@
-"""Finding the add-ons that pasted or mistyped identifiers were meant to name."""
+"""Finding the add-ons that pasted, outdated or mistyped identifiers were meant to name."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import pair_join, shuffle_partitions, spread_join
 from addonkeys.sources.catalog import Catalog
 
+# Positions count from 1, so dropping position 0 leaves a text whole.
 _WHOLE = 0
 
 
@@ -21,24 +22,29 @@ def repair_identifiers(lines: DataFrame, catalog: Catalog) -> DataFrame:
     Cleaning strips padding, quotes and separators from both ends. The cleaned value is matched
     without regard to ASCII case, and a guid is also tried in braces.
     """
-    addons = live(catalog.addons)
-    missed = materialize(
-        keyed_as_declared(lines)
-        .select("identifier", *KEY)
-        .distinct()
-        .join(distinct_names(addons), list(KEY), "left_anti")
-        .withColumn("cleaned", strip_debris(F.col("identifier")))
-        .where(is_filled("cleaned"))
-    )
+    cleaned = _missed_values(lines, catalog).withColumn("cleaned", strip_debris(F.col("identifier")))
+    missed = materialize(cleaned.where(is_filled("cleaned")))
     plain = lookup_key(F.col("kind"), ascii_lower(F.col("cleaned")))
     braced = F.when(F.col("kind") == "guid", F.concat(F.lit("{"), plain, F.lit("}")))
     attempts = missed.withColumn("key", F.explode(F.array(plain, braced))).where(is_filled("key"))
-    names = addon_names(addons).select("kind", ascii_lower(F.col("key")).alias("key"), "id")
+    names = addon_names(live(catalog.addons)).select("kind", ascii_lower(F.col("key")).alias("key"), "id")
     return pair_join(names, attempts, KEY).select(
         F.col("kind").alias("input_kind"), "identifier", "id", "cleaned"
     )
 
 
+def redirect_tombstoned(lines: DataFrame, catalog: Catalog, successors: DataFrame) -> DataFrame:
+    """Missed values that name a tombstone, each with the live add-on that took over its guid.
+
+    ``successors`` comes from :func:`addonkeys.graph.pointers.tombstone_successors`. Returns
+    ``input_kind, identifier, id, successor_id, successor_guid``, where ``id`` is the tombstone's.
+    """
+    retired = catalog.addons.join(successors.where("outcome = 'live'"), "id")
+    return spread_join(addon_names(retired), _missed_values(lines, catalog), KEY).select(
+        F.col("kind").alias("input_kind"), "identifier", "id", "successor_id", "successor_guid"
+    )
+
+
 def suggest_slugs(ids: DataFrame, catalog: Catalog) -> DataFrame:
     """``identifier, id, slug``: every live slug that is one edit away from a slug not found.
 
@@ -64,6 +70,12 @@ def suggest_slugs(ids: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def _missed_values(lines: DataFrame, catalog: Catalog) -> DataFrame:
+    """``kind, key, identifier``: the distinct declared values that name no live add-on."""
+    values = keyed_as_declared(lines).select(*KEY, "identifier").distinct()
+    return values.join(distinct_names(live(catalog.addons)), list(KEY), "left_anti")
+
+
 def _with_possible_partner(rows: DataFrame, text: str, others: DataFrame, other_text: str) -> DataFrame:
     """The rows whose text has a half in common with another text of about the same length.
 

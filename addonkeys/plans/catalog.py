@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addonkeys.operators import audit, webextensions
 from addonkeys.operators.matching import live
+from addonkeys.runtime.frames import union_all
 from addonkeys.sinks.output import JobOutput
 from addonkeys.sinks.snapshot import write_snapshot
 from addonkeys.sources.catalog import CATALOG_TABLES, Catalog
@@ -53,5 +52,5 @@ def _checked_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 
 def _profiles(catalog: Catalog) -> DataFrame:
-    profiles = [audit.profile(catalog.table(name)).select(F.lit(name).alias("table_name"), "*") for name in CATALOG_TABLES]
-    return reduce(DataFrame.union, profiles)
+    profiles = {name: audit.profile(catalog.table(name)) for name in CATALOG_TABLES}
+    return union_all(*[counts.select(F.lit(name).alias("table_name"), "*") for name, counts in profiles.items()])

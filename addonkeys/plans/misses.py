@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from addonkeys.graph.pointers import tombstone_successors
 from addonkeys.operators import misses, repair
 from addonkeys.plans.inputs import lines_declared_as
 from addonkeys.sinks.output import JobOutput
@@ -32,6 +33,12 @@ def repair_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_identifiers(read_lines(spark, data_dir), Catalog.from_parquet(spark, data_dir))
 
 
+def redirect_tombstoned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send identifiers that miss because their add-on was retired on to that add-on's successor."""
+    catalog = Catalog.from_parquet(spark, data_dir)
+    return repair.redirect_tombstoned(read_lines(spark, data_dir), catalog, tombstone_successors(catalog.addons))
+
+
 def slug_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the live slugs that are one typing error away from each slug that was not found."""
     return repair.suggest_slugs(lines_declared_as(spark, data_dir, "slug"), Catalog.from_parquet(spark, data_dir))

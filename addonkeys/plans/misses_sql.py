@@ -3,6 +3,7 @@
 import string
 
 from addonkeys.plans.inputs_sql import WITH_VIEWS, matches, number
+from addonkeys.plans.ownership_sql import WITH_CHAIN_ENDS
 
 _ASCII_CASES = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
 
@@ -53,6 +54,11 @@ SELECT DISTINCT input_kind, raw AS identifier, id, cleaned
 FROM {matches("attempts", "input_kind", "lowered")}
 """
 
+REDIRECT_TOMBSTONED = f"""{WITH_CHAIN_ENDS}
+SELECT DISTINCT input_kind, identifier, start AS id, ends.id AS successor_id, ends.guid AS successor_guid
+FROM hits SEMI JOIN missed USING (list_id, line_no) JOIN ends ON start = hits.id AND outcome = 'live'
+"""
+
 SLUG_SUGGESTIONS = f"""{WITH_VIEWS},
 typed AS (SELECT DISTINCT identifier FROM missed WHERE input_kind = 'slug'),
 typed_gaps AS (

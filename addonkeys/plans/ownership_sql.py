@@ -88,7 +88,7 @@ SELECT id, id IN (SELECT id FROM starts) AS is_seed, sum(IF(step = 20, 1, 0.15)
 FROM spread JOIN live ON is_addon AND id = node GROUP BY id
 """
 
-TOMBSTONE_SUCCESSORS = f"""{WITH_VIEWS},
+WITH_CHAIN_ENDS = f"""{WITH_VIEWS},
 tombstones AS (
     SELECT id, regexp_full_match(guid[19:], '[0-9]+') AS is_number, {number("guid[19:]")} AS target
     FROM addons WHERE starts_with(guid, 'guid-reused-by-pk-')
@@ -105,6 +105,9 @@ ends AS (
         WHEN guid IS NULL THEN 'no_guid' WHEN {IS_LIVE} THEN 'live' ELSE 'malformed' END AS outcome
     FROM walks LEFT JOIN addons ON id = here QUALIFY n = max(n) OVER (PARTITION BY start)
 )
+"""
+
+TOMBSTONE_SUCCESSORS = f"""{WITH_CHAIN_ENDS}
 SELECT start AS id, outcome, IF(outcome = 'live', ends.id, NULL) AS successor_id,
     IF(outcome = 'live', guid, NULL) AS successor_guid, IF(outcome = 'live', n, NULL) AS hops
 FROM ends

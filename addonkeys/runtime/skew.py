@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
-side that was just aggregated on the join key does not, and it judges by bytes read, not by rows
+side that was just aggregated on the join key does not, and it goes by bytes read, not by rows
 produced. So these joins first estimate how many rows each key has, and salt the heavy keys: their
 rows are dealt into *lanes*, and their partners are copied to each lane. Other keys keep one lane.
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from addonkeys.functions.times import micros, period_no
 from addonkeys.operators.matching import KEY, addon_names, distinct_names, keyed_as_declared, live
+from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import pair_join, spread_join
 from addonkeys.sinks.addon_copy import AddonCopy
@@ -62,7 +63,7 @@ class LateMatcher:
         offered = addon_names(live(changes.where("op != 'delete'")), _TEXT_KINDS).selectExpr(
             "change_id", "addon_id", *KEY, "changed_at AS at"
         )
-        return start_commits(asked.unionByName(offered, allowMissingColumns=True), process, self.folder, every)
+        return start_commits(union_all(asked, offered), process, self.folder, every)
 
     def _near(self, events: DataFrame, arrived: DataFrame) -> DataFrame:
         """The events that are close enough in time to repeat or to meet one that has arrived."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from addonkeys.functions.identifiers import KINDS, counts_by_kind, kind_of_list
 from addonkeys.functions.times import micros, period_no, utc_date
 from addonkeys.operators.partitioning import classify, drop_blank, select_kinds
+from addonkeys.runtime.frames import union_all
 from addonkeys.sinks.stored import StoredTable
 from addonkeys.sources.tables import schema_of
 from addonkeys.streaming.deliveries import start_on_new_lines
@@ -36,8 +36,7 @@ class KindRouter:
 
     def lines(self) -> DataFrame:
         """The lines written so far, with their ``kind``."""
-        labelled = [table.read().withColumn("kind", F.lit(kind)) for kind, table in self.tables.items()]
-        return reduce(DataFrame.union, labelled)
+        return union_all(*[table.read().withColumn("kind", F.lit(kind)) for kind, table in self.tables.items()])
 
     def daily_counts(self) -> DataFrame:
         """``sent_date, kind, n_lines, n_lists`` of the lines written so far."""

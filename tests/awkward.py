@@ -69,7 +69,9 @@ def tables(seed=1):
         "addons": addons,
         "addons_users": _ownership(rng, ids),
         "addon_versions": versions,
-        "version_files": [(rng.choice([1000, rng.randrange(995, 1180)]), rng.choice([0, 1, 1, 2, None])) for _ in range(400)],
+        "version_files": [
+            (rng.choice([1000, rng.randrange(995, 1180)]), rng.choice([0, 1, 1, 2, None])) for _ in range(400)
+        ],
         "identifier_lines": _lines(rng, values),
         "lookup_requests": [_request(rng, n, values) for n in range(160)],
         "addon_changes": _changes(rng, ids),
@@ -126,13 +128,16 @@ def _request(rng, request_id, values):
     arguments, stdin_text = rng.choice([(entries, None), (entries, "1"), ([], text), (None, text.rstrip())])
     if request_id % 4 == 0:
         command = rng.choice(["partition"] * 9 + ["Partition"])
-        kinds, by_owner, wx = rng.choice([(None, None, None)] * 7 + [([], None, None), (["id"], None, None), ([], None, False)])
+        kinds, by_owner, wx = rng.choice(
+            [(None, None, None)] * 7 + [([], None, None), (["id"], None, None), ([], None, False)]
+        )
     else:
         command = "convert"
         kinds = rng.choice([[kind]] * 12 + [None, None, [], [None], ["GUID"], [kind, kind]])
         by_owner, wx = rng.choice([None, False, True]), rng.choice([None, False, True])
     outputs = rng.choice(
-        [None, None, [], ["user_id"], ["user_id"], ["slug"], ["slug", "id"], ["guid", "guid"], ["user_id"] * 2, ["id", None]]
+        [None, None, [], ["user_id"], ["user_id"], ["slug"], ["slug", "id"]]
+        + [["guid", "guid"], ["user_id", "user_id"], ["id", None]]
     )
     return (request_id, at(minutes=request_id), command, kinds, outputs, by_owner, wx, arguments, stdin_text)
 

@@ -10,7 +10,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_convert_inline(small_dir, tmp_path):
-    assert main(["convert", "alpha", "nothing", "--to", "id", "--to", "guid", "--data", small_dir, "--out", str(tmp_path)]) == 0
+    options = ["alpha", "nothing", "--to", "id", "--to", "guid"]
+    assert main(["convert", *options, "--data", small_dir, "--out", str(tmp_path)]) == 0
     assert exported_text(tmp_path / "export") == "id,guid\n1,alpha@example.org\n"
     assert report(tmp_path)["not_found"] == 1
 
@@ -27,9 +28,10 @@ def test_a_mixed_list_fails(small_dir, tmp_path):
 
 
 def test_partition(tmp_path):
-    assert main(["partition", "slug", "@guid", "123", "--out", f"{tmp_path}/sections"]) == 0
+    command = ["partition", "slug", "@guid", "123"]
+    assert main([*command, "--out", f"{tmp_path}/sections"]) == 0
     assert exported_text(tmp_path / "sections/export/kind=guid") == "@guid\n"
-    assert main(["partition", "slug", "@guid", "123", "--only", "guid", "--only", "id", "--out", f"{tmp_path}/flat"]) == 0
+    assert main([*command, "--only", "guid", "--only", "id", "--out", f"{tmp_path}/flat"]) == 0
     assert exported_text(tmp_path / "flat/export") == "123\n@guid\n"
     assert report(tmp_path / "flat") == {"n_ids": 1, "n_guids": 1, "n_slugs": 1, "n_blank": 0}
 

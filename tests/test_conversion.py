@@ -11,7 +11,7 @@ EXPAND, WX = {"by_owner": True}, {"wx": True}
 
 # Each case: kind, list, outputs, options, expected rows, expected not-found number.
 CASES = {
-    "shows the primary owner only": ("id", ["1"], "id guid slug user_id", {}, [(1, "alpha@example.org", "alpha", 10)], 0),
+    "shows the primary owner": ("id", ["1"], "id guid slug user_id", {}, [(1, "alpha@example.org", "alpha", 10)], 0),
     "matches slugs": ("slug", ["alpha", "beta"], "id", {}, [(1,), (2,)], 0),
     "keeps the order of the outputs": ("guid", ["@gamma"], "slug id", {}, [("gam,ma", 3)], 0),
     "a repeat counts as not found, a blank does not": ("id", ["1", "1", "", "404"], "id", {}, [(1,)], 2),
@@ -52,7 +52,9 @@ def test_a_mixed_list_is_refused_unless_declared(spark, catalog):
         convert(identifiers_from(spark, ["1", "@gamma"]), catalog)
 
 
-@pytest.mark.parametrize("kind, outputs", [("name", ["id"]), ("id", []), ("id", ["name"]), ("id", ["id", "id"]), ("id", "id")])
+@pytest.mark.parametrize(
+    "kind, outputs", [("name", ["id"]), ("id", []), ("id", ["name"]), ("id", ["id", "id"]), ("id", "id")]
+)
 def test_bad_options_are_refused(spark, catalog, kind, outputs):
     with pytest.raises(ValueError):
         convert(identifiers_from(spark, ["1"]), catalog, kind, outputs)
@@ -100,9 +102,11 @@ def test_filters_reach_the_scans(spark, catalog):
 
 
 def test_a_catalog_can_come_from_a_database_with_other_types(spark):
-    frame(spark, [("x", "@a", "a", 1)], note="string", guid="string", slug="string", id="int").createGlobalTempView("addons")
+    addons = frame(spark, [("x", "@a", "a", 1)], note="string", guid="string", slug="string", id="int")
+    addons.createGlobalTempView("addons")
+    catalog = Catalog.from_database(spark, "global_temp")
     try:
-        result = translate(identifiers_from(spark, ["1"]), Catalog.from_database(spark, "global_temp"), "id", ["id", "guid"])
+        result = translate(identifiers_from(spark, ["1"]), catalog, "id", ["id", "guid"])
         assert result.dtypes == [("id", "bigint"), ("guid", "string")]
         assert tuples(result) == [(1, "@a")]
     finally:

@@ -35,7 +35,8 @@ def test_expansion_sizes_are_within_ten_percent(spark, data_dir):
 
 
 def test_the_guid_filter_is_small_and_never_rules_out_a_live_guid(spark, data_dir, tmp_path):
-    answers = beside_exact(estimates.guid_prefilter(spark, data_dir, str(tmp_path)), estimates_sql.EXACT_LIVE_GUIDS, data_dir)
+    result = estimates.guid_prefilter(spark, data_dir, str(tmp_path))
+    answers = beside_exact(result, estimates_sql.EXACT_LIVE_GUIDS, data_dir)
     others = [maybe_live for maybe_live, is_live in answers if not is_live]
     assert all(maybe_live for maybe_live, is_live in answers if is_live)
     assert sum(others) <= 0.01 * len(others)
@@ -57,6 +58,7 @@ def test_frequent_identifiers_are_all_found(spark, data_dir):
 
 
 def test_frequent_identifiers_survive_more_values_than_the_sketch_holds(spark):
-    value = "CASE WHEN id % 1000 = 1 THEN 'just' WHEN id % 2500 = 2 THEN 'rare' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
+    value = """CASE WHEN id % 1000 = 1 THEN 'just' WHEN id % 2500 = 2 THEN 'rare'
+        WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"""
     ids = spark.range(300_000, numPartitions=6).selectExpr(f"{value} AS identifier")
     assert_frequent(dict(tuples(frequent_identifiers(ids))), dict(tuples(ids.groupBy("identifier").count())))

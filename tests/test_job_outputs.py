@@ -1,6 +1,15 @@
 """What jobs write besides the rows that they return, on the sample tables."""
 
-from addonkeys.plans import conversions, conversions_sql, lists, lists_sql, partitions, partitions_sql, requests, requests_sql
+from addonkeys.plans import (
+    conversions,
+    conversions_sql,
+    lists,
+    lists_sql,
+    partitions,
+    partitions_sql,
+    requests,
+    requests_sql,
+)
 from tests.support import assert_matches_sql, bag, exported_text, report, run_sql, tuples
 
 
@@ -24,7 +33,8 @@ def test_mixed_lists_are_refused_without_stopping_the_others(spark, sample_dir,
 
 
 def test_partitioned_lines_lie_in_one_folder_for_each_kind(spark, sample_dir, tmp_path):
-    assert_matches_sql(partitions.partition_lists(spark, sample_dir, str(tmp_path)), partitions_sql.PARTITION_LISTS, sample_dir)
+    result = partitions.partition_lists(spark, sample_dir, str(tmp_path))
+    assert_matches_sql(result, partitions_sql.PARTITION_LISTS, sample_dir)
     folders = (tmp_path / "result").glob("kind=*")
     assert report(tmp_path) == {f"n_{path.name[5:]}s": spark.read.parquet(str(path)).count() for path in folders}
 

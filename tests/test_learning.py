@@ -17,7 +17,8 @@ def test_list_kinds_are_learned_from_the_train_lists_alone(spark, sample_dir, tm
     assert len(hits) >= 100 and sum(hits) / len(hits) >= 0.9
     assert report(tmp_path) == {"n_test": len(hits), "accuracy": pytest.approx(sum(hits) / len(hits))}
 
-    relabelled = read_lines(spark, sample_dir).withColumn("input_kind", F.expr("IF(list_id % 5 = 0, 'slug', input_kind)"))
+    other_labels = F.expr("IF(list_id % 5 = 0, 'slug', input_kind)")
+    relabelled = read_lines(spark, sample_dir).withColumn("input_kind", other_labels)
     again = predict_list_kinds(relabelled, Catalog.from_parquet(spark, sample_dir))
     assert bag(again.select("list_id", "predicted_kind")) == bag(predictions.select("list_id", "predicted_kind"))
 
@@ -31,18 +32,21 @@ def test_only_lists_with_a_value_and_one_declared_kind_are_labelled(spark, awkwa
 
 @pytest.mark.parametrize("declared, expected", [("auto", list(FORMATS)), ("slug", ["slug"] * 4)])
 def test_list_kinds_without_much_to_learn_from(spark, catalog, declared, expected):
-    lines = table(spark, "identifier_lines", [(n, 1, declared, value, at()) for n, value in enumerate(["1", "@a", "a", "15"])])
+    values = ["1", "@a", "a", "15"]
+    lines = table(spark, "identifier_lines", [(n, 1, declared, value, at()) for n, value in enumerate(values)])
     assert [row[3] for row in sorted(tuples(predict_list_kinds(lines, catalog)))] == expected
 
 
 def test_block_risk_is_learned_from_the_train_verdicts_alone(spark, sample_dir, tmp_path):
     predictions = learn_block_risk(spark, sample_dir, str(tmp_path))
     tested = tuples(predictions.where("split = 'test'").select("blocked", "risk"))
-    wins = [(bad > good) + (bad == good) / 2 for blocked, bad in tested if blocked for other, good in tested if not other]
+    of_blocked, of_cleared = ([risk for blocked, risk in tested if blocked == verdict] for verdict in (True, False))
+    wins = [(bad > good) + (bad == good) / 2 for bad in of_blocked for good in of_cleared]
     assert len(tested) >= 200 and sum(wins) / len(wins) >= 0.72
     assert report(tmp_path) == {"n_test": len(tested), "auc": pytest.approx(sum(wins) / len(wins))}
 
-    flipped = read_table(spark, sample_dir, "addon_verdicts").withColumn("blocked", F.expr("blocked != (addon_id % 5 = 0)"))
+    verdicts = read_table(spark, sample_dir, "addon_verdicts")
+    flipped = verdicts.withColumn("blocked", F.expr("blocked != (addon_id % 5 = 0)"))
     again = predict_block_risk(Catalog.from_parquet(spark, sample_dir), flipped)
     assert bag(again.select("id", "risk")) == bag(predictions.select("id", "risk"))
 
@@ -54,5 +58,6 @@ def test_every_addon_gets_a_risk_however_odd(spark, awkward_dir, as_if_large):
 
 
 def test_one_sided_verdicts_give_one_risk_to_all(spark, catalog):
-    predictions = predict_block_risk(catalog, table(spark, "addon_verdicts", [(1, False), (2, False), (5, True), (99, True)]))
+    verdicts = table(spark, "addon_verdicts", [(1, False), (2, False), (5, True), (99, True)])
+    predictions = predict_block_risk(catalog, verdicts)
     assert bag(predictions.select("risk")) == {(0.25,): 10}

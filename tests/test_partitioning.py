@@ -28,14 +28,22 @@ def test_the_patterns_can_be_replaced(spark):
 
 @pytest.mark.parametrize(
     "values, kind",
-    [(["1", "2"], "id"), (["@a", ""], "guid"), (["a", "2048"], "slug"), ([], "slug"), (["1", "@a"], "mixed"), (["a", "@a"], "mixed")],
+    [
+        (["1", "2"], "id"),
+        (["@a", ""], "guid"),
+        (["a", "2048"], "slug"),
+        ([], "slug"),
+        (["1", "@a"], "mixed"),
+        (["a", "@a"], "mixed"),
+    ],
 )
 def test_a_list_gets_one_kind(spark, values, kind):
     assert detect_kind(identifiers_from(spark, values)).first().detected_kind == kind
 
 
 @pytest.mark.parametrize(
-    "kinds, expected", [(None, ["123", "123", "@guid", "slug"]), (["guid"], ["@guid"]), (["guid", "id"], ["123", "123", "@guid"])]
+    "kinds, expected",
+    [(None, ["123", "123", "@guid", "slug"]), (["guid"], ["@guid"]), (["guid", "id"], ["123", "123", "@guid"])],
 )
 def test_kinds_come_in_a_fixed_order(spark, kinds, expected):
     result = partition(identifiers_from(spark, ["slug", "123", "", "@guid", "123"]), kinds)

@@ -68,7 +68,10 @@ def test_loading_a_catalog_replaces_the_snapshot(spark, awkward_dir, small_dir,
 
 @pytest.mark.parametrize(
     "columns, fault",
-    [({"id": [1], "guid": ["@a"]}, "slug should be string but is missing"), ({"id": ["1"]}, "id should be bigint but is string")],
+    [
+        ({"id": [1], "guid": ["@a"]}, "slug should be string but is missing"),
+        ({"id": ["1"]}, "id should be bigint but is string"),
+    ],
 )
 def test_a_table_of_the_wrong_shape_is_not_loaded(spark, tmp_path, columns, fault):
     pq.write_table(pa.table(columns), tmp_path / "addons.parquet")
@@ -78,16 +81,19 @@ def test_a_table_of_the_wrong_shape_is_not_loaded(spark, tmp_path, columns, faul
 
 
 def test_merging_the_same_changes_again_changes_nothing(spark, awkward_dir, tmp_path):
-    assert bag(catalog_merge(spark, awkward_dir, str(tmp_path))) == bag(catalog_merge(spark, awkward_dir, str(tmp_path)))
+    first, second = (bag(catalog_merge(spark, awkward_dir, str(tmp_path))) for _ in range(2))
+    assert first == second
 
 
 @pytest.fixture
 def four_lists(spark):
-    return table(spark, "identifier_lines", [(n, 1, "id", value, at()) for n, value in enumerate(["404", "1", "2", "3"])])
+    values = ["404", "1", "2", "3"]
+    return table(spark, "identifier_lines", [(n, 1, "id", value, at()) for n, value in enumerate(values)])
 
 
 def renamed(catalog):
-    return Catalog.of(addons=catalog.addons.withColumn("slug", F.lit("renamed")), addons_users=catalog.table("addons_users"))
+    addons = catalog.addons.withColumn("slug", F.lit("renamed"))
+    return Catalog.of(addons=addons, addons_users=catalog.table("addons_users"))
 
 
 def test_a_restart_converts_only_the_unfinished_lists(spark, catalog, four_lists, tmp_path):

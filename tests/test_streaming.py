@@ -55,13 +55,15 @@ def test_a_batch_that_is_replayed_whole_doubles_nothing(spark, awkward_dir, tmp_
     streams.stream_translate(spark, awkward_dir, str(tmp_path))
     for marker in (tmp_path / "checkpoint/commits").iterdir():
         marker.unlink()
-    assert_matches_sql(streams.stream_translate(spark, awkward_dir, str(tmp_path)), streams_sql.STREAM_TRANSLATE, awkward_dir)
+    result = streams.stream_translate(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(result, streams_sql.STREAM_TRANSLATE, awkward_dir)
     misses = f"{WITH_VIEWS} SELECT list_id, line_no, input_kind, identifier, sent_at FROM missed"
     assert_matches_sql(Translator(spark, str(tmp_path)).misses.read(), misses, awkward_dir)
 
 
 def test_a_running_stream_joins_batches_that_a_late_line_bridges(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", identifier_lines=[(1, 1, "auto", "1", at()), (1, 3, "auto", "@a", at(minutes=10))])
+    on_time = [(1, 1, "auto", "1", at()), (1, 3, "auto", "@a", at(minutes=10))]
+    data_dir = write_tables(tmp_path / "data", identifier_lines=on_time)
     batcher = ListBatcher(spark, f"{tmp_path}/out")
     query = batcher.start(stream_table(spark, data_dir, "identifier_lines"), every="100 milliseconds")
     try:
