@@ -11,6 +11,7 @@ from addonkeys.operators.owners import seeded_edges
 from addonkeys.operators.ownership import involved_users, ownership_edges
 from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize
+from addonkeys.runtime.sizes import measured
 from addonkeys.runtime.skew import spread_join
 from addonkeys.sources.catalog import Catalog
 
@@ -77,7 +78,7 @@ def seed_proximity(
 
 
 def _owners(addons: DataFrame, edges: DataFrame) -> DataFrame:
-    return involved_users(spread_join(edges, addons.select("id"), ["id"], "left_semi"))
+    return measured(involved_users(spread_join(edges, addons.select("id"), ["id"], "left_semi")), picked_by=addons)
 
 
 def _next_level(levels: list[DataFrame], edges: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from addonkeys.operators.ownership import (
 )
 from addonkeys.operators.partitioning import detect_kind
 from addonkeys.operators.webextensions import with_webextension
+from addonkeys.runtime.sizes import measured
 from addonkeys.sources.catalog import Catalog
 
 
@@ -90,7 +91,8 @@ def expand(
 ) -> DataFrame:
     """The live add-ons of all users who own an add-on that the list names. One hop only."""
     users = involved_users(owners_of(match(catalog, ids, kind, ignore_case), catalog))
-    reached = catalog.addons.join(one_per_addon(owned_by(users, catalog)), "id")
+    owned = measured(one_per_addon(owned_by(measured(users, picked_by=ids), catalog)), picked_by=ids)
+    reached = measured(catalog.addons.join(owned, "id"), picked_by=owned)
     return project(_eligible(reached, catalog, wx), outputs, expanded=True)
 
 

@@ -15,6 +15,7 @@ from addonkeys.functions.addons import is_live
 from addonkeys.functions.identifiers import FORMATS, KINDS, is_filled, lookup_key, numeric_id
 from addonkeys.operators.ownership import owned_by
 from addonkeys.operators.partitioning import classify, drop_blank
+from addonkeys.runtime.sizes import measured
 from addonkeys.runtime.skew import spread_join
 from addonkeys.sources.catalog import Catalog
 
@@ -59,7 +60,7 @@ def match(catalog: Catalog, ids: DataFrame, kind: str, ignore_case: bool = False
     ``kind`` is one of the four formats, or ``mixed`` to match each value by its own shape. A user
     id names all add-ons that the user owns.
     """
-    return _join_list(catalog, ids, kind, ignore_case, "left_semi")
+    return measured(_join_list(catalog, ids, kind, ignore_case, "left_semi"), picked_by=ids)
 
 
 def flag_seeds(catalog: Catalog, ids: DataFrame, kind: str) -> DataFrame:

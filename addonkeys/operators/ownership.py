@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from addonkeys.runtime.sizes import narrowed
 from addonkeys.runtime.skew import spread_join
 from addonkeys.sources.catalog import Catalog
 
@@ -24,7 +25,7 @@ def one_per_addon(owned: DataFrame) -> DataFrame:
 def with_primary_owner(addons: DataFrame, catalog: Catalog) -> DataFrame:
     """Add each add-on's ``user_id``: its smallest primary owner, or null if it has none."""
     primary = catalog.ownership.where(F.col("position") == PRIMARY_POSITION).drop("position")
-    return addons.join(one_per_addon(primary), "id", "left")
+    return addons.join(one_per_addon(narrowed(primary, addons, ["id"])), "id", "left")
 
 
 def owners_of(addons: DataFrame, catalog: Catalog) -> DataFrame:

@@ -41,7 +41,8 @@ def select_kinds(classified: DataFrame, kinds: Sequence[str] | None = None) -> D
 
 def order_by_kind(classified: DataFrame, within: str = "identifier") -> DataFrame:
     """Sort ids before guids before slugs, and each kind by the column ``within``."""
-    return classified.orderBy(kind_rank(), within)
+    # The last key only breaks ties, so that the repeats of one value can be sorted by many tasks.
+    return classified.orderBy(kind_rank(), within, F.spark_partition_id())
 
 
 def partition(ids: DataFrame, kinds: Sequence[str] | None = None, within: str = "identifier") -> DataFrame:

@@ -9,7 +9,8 @@ from addonkeys.functions.identifiers import ascii_lower, is_filled, lookup_key,
 from addonkeys.operators.matching import KEY, addon_names, distinct_names, keyed_as_declared, live
 from addonkeys.operators.misses import unmatched
 from addonkeys.runtime.scratch import materialize
-from addonkeys.runtime.skew import pair_join, shuffle_partitions, spread_join
+from addonkeys.runtime.sizes import shuffle_partitions
+from addonkeys.runtime.skew import pair_join, spread_join
 from addonkeys.sources.catalog import Catalog
 
 # Positions count from 1, so dropping position 0 leaves a text whole.
@@ -54,10 +55,10 @@ def suggest_slugs(ids: DataFrame, catalog: Catalog) -> DataFrame:
     """
     missed = materialize(unmatched(ids, catalog, "slug"))
     slugs = live(catalog.addons).where(is_filled("slug")).select("id", "slug")
-    slugs = materialize(_with_possible_partner(slugs, "slug", missed, "identifier"))
-    missed = _with_possible_partner(missed, "identifier", slugs, "slug")
-
-    typed, listed = _variants(missed, "identifier"), _variants(slugs, "slug")
+    # The variants are written down because the optimizer would take them for one row a text.
+    listed = materialize(_variants(_with_possible_partner(slugs, "slug", missed, "identifier"), "slug"))
+    kept_slugs = listed.where(F.col("slug_gap") == _WHOLE)
+    typed = materialize(_variants(_with_possible_partner(missed, "identifier", kept_slugs, "slug"), "identifier"))
     same_position = F.col("identifier_gap") == F.col("slug_gap")
     one_is_whole = F.least("identifier_gap", "slug_gap") == _WHOLE
     return (

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FINGERPRINT = ("size", "hash_a", "hash_b")
 
 
-def fingerprints(members: DataFrame, group: str, member: str) -> DataFrame:
+def fingerprints(members: DataFrame, group: str, member: str, *more: Column) -> DataFrame:
     """Each group with its ``size`` and a 128-bit hash of its members, which must be distinct.
 
     The hash does not depend on order and is merged from partial results, so no group is gathered.
+    ``more`` are further aggregates to compute in the same pass.
     """
     return members.groupBy(group).agg(
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64(F.lit("a"), member)).alias("hash_a"),
         F.bit_xor(F.xxhash64(F.lit("b"), member)).alias("hash_b"),
+        *more,
     )
 
 

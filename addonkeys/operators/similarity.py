@@ -1,14 +1,15 @@
 """Finding lists that were submitted again with few changes.
 
-This is an exact set-similarity join (Chaudhuri, Ganti and Kaushik 2006; Wang, Li and Feng 2012).
-Order all identifiers by how many lists hold them. If two lists share most of their identifiers,
-the rarest few that they share must come early in both. So candidates meet only on rare
-identifiers, popular ones never pair lists up, and each candidate is then counted in full.
+This is an exact set-similarity join (Xiao, Wang, Lin and Yu 2008). Order all identifiers by how
+many lists hold them. If two lists share most of their identifiers, the rarest that they share must
+come early in both. So lists meet only on rare identifiers, and popular ones never pair them up.
+Chance meetings are ruled out by a bitmap (Sandes, Teodoro and Melo 2020), and the candidates that
+remain are counted in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addonkeys.operators.partitioning import drop_blank
@@ -17,8 +18,8 @@ from addonkeys.runtime.ordered import numbered
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import pair_join, spread_join
 
-# A candidate pair must meet on this many rare identifiers, which rules out chance meetings.
-_MEETINGS = 3
+# Every identifier of a list flips one bit of these 64-bit words.
+_BITMAP = ("word_0", "word_1", "word_2", "word_3")
 
 
 def similar_lists(lines: DataFrame, min_shared: int = 10, min_percent: int = 70) -> DataFrame:
@@ -30,12 +31,12 @@ def similar_lists(lines: DataFrame, min_shared: int = 10, min_percent: int = 70)
     if min_shared < 1 or not 0 < min_percent <= 100:
         raise ValueError("min_shared must be positive and min_percent between 1 and 100.")
     members = materialize(drop_blank(lines).select("list_id", "identifier").distinct())
-    prints = fingerprints(members, "list_id", "identifier").where(F.col("size") >= min_shared)
+    prints = fingerprints(members, "list_id", "identifier", *_bitmap()).where(F.col("size") >= min_shared)
     originals = one_of_each(prints, "list_id").withColumnRenamed("list_id", "original")
     lists = materialize(spread_join(prints, originals, FINGERPRINT))
     compared = lists.where("list_id = original")
 
-    candidates = _candidates(members, compared.select("list_id", "size"), min_shared, min_percent)
+    candidates = _candidates(members, compared.select("list_id", "size", *_BITMAP), min_shared, min_percent)
     similar = _count_shared(candidates, members).where(
         f"n_shared >= {min_shared} AND 100 * n_shared >= {min_percent} * n_union"
     )
@@ -43,28 +44,40 @@ def similar_lists(lines: DataFrame, min_shared: int = 10, min_percent: int = 70)
     return _for_all_copies(materialize(similar.union(with_itself)), lists)
 
 
-def _candidates(members: DataFrame, sizes: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
-    """``list_a, list_b, size_a, size_b``: a superset of the similar pairs."""
-    meetings = min(_MEETINGS, min_shared)
+def _bitmap() -> list[Column]:
+    place = f"int(pmod(xxhash64(identifier), {64 * len(_BITMAP)}))"
+    return [
+        F.expr(f"bit_xor(IF({place} DIV 64 = {i}, shiftleft(1L, {place} & 63), 0)) AS {word}")
+        for i, word in enumerate(_BITMAP)
+    ]
+
+
+def _candidates(members: DataFrame, lists: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
+    """``list_a, list_b, size_a, size_b``: a superset of the similar pairs, the shorter list first."""
+
+    def is_enough(n_shared: str, sum_of_sizes: str) -> str:
+        return f"{100 + min_percent} * ({n_shared}) >= {min_percent} * ({sum_of_sizes})"
+
     # Identifiers of a single list come first in the order and meet nothing, so they are left out.
     shared = members.groupBy("identifier").agg(F.count("*").alias("n_lists")).where("n_lists > 1")
-    rated = spread_join(spread_join(members, shared, ["identifier"]), sizes, ["list_id"], like=members)
-    # Counting from the popular end tells how many identifiers could be shared from this one on.
-    ranked = numbered(rated, ["list_id"], [-F.col("n_lists"), "identifier"], "n_onward", like=members)
-    rare = materialize(
-        ranked.selectExpr("identifier", "list_id", "size", f"n_onward + {meetings - 1} AS room").where(
-            f"room >= {min_shared} AND 100 * room >= {min_percent} * size"
-        )
-    )
-    first, second = (rare.toDF("identifier", f"list_{side}", f"size_{side}", f"room_{side}") for side in "ab")
-    most_shared = "least(room_a, room_b, size_a, size_b)"
+    rated = spread_join(spread_join(members, shared, ["identifier"]), lists, ["list_id"], like=members)
+    # Counted from the popular end, this is the most that a pair shares if it first meets here.
+    ranked = numbered(rated, ["list_id"], [-F.col("n_lists"), "identifier"], "room", like=members)
+    rare = materialize(ranked.where(f"room >= {min_shared} AND 100 * room >= {min_percent} * size"))
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        own = [F.col(name).alias(f"{name}_{side}") for name in ("size", "room", *_BITMAP)]
+        return rows.select("identifier", F.col("list_id").alias(f"list_{side}"), *own)
+
+    shorter, longer = as_side(rare.where(is_enough("room", "2 * size")), "a"), as_side(rare, "b")
+    fewest_unshared = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _BITMAP)
+    most_shared = f"least(room_a, room_b, (size_a + size_b - ({fewest_unshared})) DIV 2)"
     return (
-        pair_join(first, second, ["identifier"])
-        .where(f"list_a < list_b AND {100 + min_percent} * {most_shared} >= {min_percent} * (size_a + size_b)")
-        .groupBy("list_a", "list_b", "size_a", "size_b")
-        .agg(F.count("*").alias("n_meetings"))
-        .where(F.col("n_meetings") >= meetings)
-        .drop("n_meetings")
+        pair_join(shorter, longer, ["identifier"])
+        .where("size_a < size_b OR (size_a = size_b AND list_a < list_b)")
+        .where(is_enough(most_shared, "size_a + size_b"))
+        .select("list_a", "list_b", "size_a", "size_b")
+        .distinct()
     )
 
 

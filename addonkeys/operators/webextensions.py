@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from addonkeys.runtime.sizes import measured, narrowed
 from addonkeys.sources.catalog import Catalog
 
 
 def with_webextension(addons: DataFrame, catalog: Catalog) -> DataFrame:
     """Keep the add-ons of which any file of any version is a WebExtension."""
-    return addons.join(_webextension_addons(catalog), "id", "left_semi")
+    return addons.join(_webextension_ids(addons, catalog), "id", "left_semi")
 
 
 def flag_webextension(addons: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``has_webextension``: whether :func:`with_webextension` would keep the add-on."""
-    flagged = _webextension_addons(catalog).withColumn("has_webextension", F.lit(True))
+    flagged = _webextension_ids(addons, catalog).withColumn("has_webextension", F.lit(True))
     return addons.join(flagged, "id", "left").fillna({"has_webextension": False})
 
 
@@ -42,6 +43,8 @@ def _is_webextension() -> Column:
     return F.col("is_webextension") == 1
 
 
-def _webextension_addons(catalog: Catalog) -> DataFrame:
-    flagged = catalog.files.where(_is_webextension()).select("version_id").distinct()
-    return catalog.versions.join(flagged, "version_id", "left_semi").select("id").distinct()
+def _webextension_ids(addons: DataFrame, catalog: Catalog) -> DataFrame:
+    """The distinct ids of all WebExtension add-ons, or at least of those among ``addons``."""
+    versions = measured(narrowed(catalog.versions, addons, ["id"]), picked_by=addons)
+    flagged = narrowed(catalog.files.where(_is_webextension()), versions, ["version_id"])
+    return versions.join(flagged.select("version_id").distinct(), "version_id", "left_semi").select("id").distinct()

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from addonkeys.runtime.scratch import materialize
-from addonkeys.runtime.skew import hot_keys, shuffle_partitions, split_hot
+from addonkeys.runtime.sizes import shuffle_partitions
+from addonkeys.runtime.skew import hot_keys, split_hot
 
 
 def running(

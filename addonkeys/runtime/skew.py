@@ -15,9 +15,11 @@ from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from addonkeys.runtime.sizes import can_broadcast, narrowed, reads_little, shuffle_partitions
+
 # A key with more rows than this is split. The setting overrides the default for a session.
 ROWS_PER_LANE_SETTING = "spark.addonkeys.rowsPerLane"
 DEFAULT_ROWS_PER_LANE = 50_000
@@ -51,9 +53,9 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup rows that are copied to lanes.")
     counted = rows if like is None else like
-    lanes = None if _reads_little(counted) or _can_broadcast(lookup) else hot_keys(counted, on)
+    lanes = None if reads_little(counted) or can_broadcast(lookup) else hot_keys(counted, on)
     if lanes is None:
-        return rows.join(lookup, list(on), how)
+        return rows.join(narrowed(lookup, rows, on), list(on), how)
     left, right = _salt(rows, lookup, on, lanes)
     return left.join(right, [*on, *_LANE_COLUMNS], how).drop(*_LANE_COLUMNS)
 
@@ -68,12 +70,12 @@ def pair_join(
     """
     spark = left.sparkSession
     n_partitions = shuffle_partitions(spark)
-    if _can_broadcast(right):
-        if _reads_little(left):
+    if can_broadcast(right):
+        if reads_little(left):
             # A small side is read by a single task, which would then produce all pairs.
             left = left.repartition(min(n_partitions, spark.sparkContext.defaultParallelism), *left.columns)
         return left.join(F.broadcast(right), list(on))
-    if _reads_little(left) and _reads_little(right):
+    if can_broadcast(left) or (reads_little(left) and reads_little(right)):
         return left.join(right, list(on))
     lanes = _plan_lanes(on, left if like is None else like, right)
     if lanes is None:
@@ -88,7 +90,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The lanes of the keys that have too many rows for one, or ``None`` if no key has."""
     known = _counted.setdefault(rows, {})
     if tuple(on) not in known:
-        known[tuple(on)] = None if _reads_little(rows) else _plan_lanes(on, rows)
+        known[tuple(on)] = None if reads_little(rows) else _plan_lanes(on, rows)
     return known[tuple(on)]
 
 
@@ -99,11 +101,6 @@ def split_hot(rows: DataFrame, on: Sequence[str], lanes: DataFrame) -> tuple[Dat
     return rows.join(lanes, is_hot, "left_semi"), rows.join(lanes, is_hot, "left_anti")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
 def _plan_lanes(on: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame | None:
     """``_hash, _left, _right``: how many lanes each side has for each of the heaviest keys."""
     spark = left.sparkSession
@@ -154,20 +151,3 @@ def _salt(
         )
 
     return salted(left, "_left", "_right"), salted(right, "_right", "_left")
-
-
-def _can_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _small_bytes(rows.sparkSession)
-
-
-def _reads_little(rows: DataFrame) -> bool:
-    """Whether every table behind the rows is so small that counting would cost more than skew."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    small = _small_bytes(rows.sparkSession)
-    return all(tables.apply(i).stats().sizeInBytes() <= small for i in range(tables.size()))
-
-
-def _small_bytes(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

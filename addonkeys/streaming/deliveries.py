@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from addonkeys.runtime.scratch import materialize
+from addonkeys.runtime.sizes import narrowed
 from addonkeys.sinks.stored import StoredTable
 from addonkeys.streaming.batches import Process, start_commits
 
@@ -36,7 +37,7 @@ def _unseen(batch: DataFrame, seen: StoredTable) -> DataFrame:
     recent = seen.read(where=F.col("sent_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
     return (
         batch.select("*", _block())
-        .join(recent.drop("sent_at"), ["list_id", "block"], "left")
+        .join(narrowed(recent.drop("sent_at"), batch, ["list_id"]), ["list_id", "block"], "left")
         .where(F.zeroifnull("bits").bitwiseAND(_bit()) == 0)
         .select(*batch.columns)
     )

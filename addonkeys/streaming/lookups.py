@@ -11,6 +11,7 @@ from addonkeys.operators.lists import translations
 from addonkeys.operators.matching import KEY, distinct_names, keyed_as_declared, live
 from addonkeys.operators.ownership import ownership_edges
 from addonkeys.runtime.scratch import materialize
+from addonkeys.runtime.sizes import measured, narrowed
 from addonkeys.runtime.skew import pair_join, spread_join
 from addonkeys.sinks.stored import StoredTable
 from addonkeys.sources.catalog import Catalog
@@ -54,7 +55,7 @@ class MissRateMonitor:
 
         def process(keyed: DataFrame, commit: int) -> None:
             asked = keyed.groupBy(utc_hour("sent_at").alias("hour_start"), *KEY).agg(F.count("*").alias("n_lines"))
-            counted = asked.join(names, list(KEY), "left").selectExpr(
+            counted = asked.join(narrowed(names, keyed, KEY), list(KEY), "left").selectExpr(
                 "hour_start", "kind AS input_kind", "n_lines", "IF(is_known, 0, n_lines) AS n_missed"
             )
             self.hours.add(counted, commit)
@@ -91,7 +92,7 @@ class WatchList:
         earliest = F.min("first_reached_at").alias("first_reached_at")
 
         def process(guids: DataFrame, commit: int) -> None:
-            users = spread_join(edges, guids, ["guid"]).groupBy("user_id").agg(earliest)
+            users = measured(spread_join(edges, guids, ["guid"]).groupBy("user_id").agg(earliest), picked_by=guids)
             self.addons.add(spread_join(reachable, users, ["user_id"]), commit)
 
         reports = keyed_as_declared(lines, ["guid"]).selectExpr("key AS guid", "sent_at AS first_reached_at")

@@ -5,9 +5,8 @@ import os
 import pytest
 
 from addonkeys import Catalog, build_session
-from addonkeys.runtime.skew import ROWS_PER_LANE_SETTING
 from tests import awkward
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,8 +43,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small tables take the paths of large ones: no broadcasts, and hot keys salted."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_LANE_SETTING: "8"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

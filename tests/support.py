@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import json
+import re
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -12,8 +13,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from addonkeys.runtime.skew import ROWS_PER_LANE_SETTING
 from addonkeys.sources.tables import COLUMNS
 
+# These make small tables take the paths of large ones: no broadcasts, and hot keys salted.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_LANE_SETTING: "8"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -53,10 +58,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def tuples(result):
     """The rows of a DataFrame or Arrow table, in order."""
-    result = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*[column.to_pylist() for column in result.columns]))
+    return list(zip(*[column.to_pylist() for column in as_arrow(result).columns]))
 
 
 def bag(result):
@@ -74,7 +82,7 @@ def run_sql(statement, data_dir):
 
 def assert_matches_sql(result, statement, data_dir):
     """The same columns and rows; floating-point values, which come last, to nine digits."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual, expected = as_arrow(result), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
     if not pa.types.is_floating(actual.schema.types[-1]):
         assert bag(actual) == bag(expected)
@@ -97,6 +105,12 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle(result):
+    """The most rows that any shuffle wrote when the DataFrame was computed."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return max(float(n) for n in re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan))
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

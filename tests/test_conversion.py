@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from addonkeys import Catalog, MixedListError, convert, expand, identifiers_from, shortfall, translate, unmatched
-from tests.support import bag, frame, physical_plan, tuples
+from tests.support import bag, frame, largest_shuffle, physical_plan, session_settings, tuples
 
 EXPAND, WX = {"by_owner": True}, {"wx": True}
 
@@ -101,6 +101,17 @@ def test_filters_reach_the_scans(spark, catalog):
         assert pushed in plan
 
 
+@pytest.mark.parametrize("options", [WX, EXPAND | WX])
+def test_a_short_list_does_not_shuffle_a_large_catalog(spark, sample_dir, options):
+    catalog = Catalog.from_parquet(spark, sample_dir)
+    ids = identifiers_from(spark, [row.guid for row in catalog.addons.tail(20)])
+    expected = bag(convert(ids, catalog, "guid", **options))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        result = convert(ids, catalog, "guid", **options)
+        assert bag(result) == expected != bag([])
+    assert largest_shuffle(result) < catalog.addons.count() / 4
+
+
 def test_a_catalog_can_come_from_a_database_with_other_types(spark):
     addons = frame(spark, [("x", "@a", "a", 1)], note="string", guid="string", slug="string", id="int")
     addons.createGlobalTempView("addons")

@@ -1,11 +1,12 @@
 """Every job whose result can be stated exactly, against that statement in DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from addonkeys.cli import jobs
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, session_settings
 
 JOBS = jobs()
 STATEMENTS = {
@@ -14,6 +15,29 @@ STATEMENTS = {
 EXACT = [name for name, statement in STATEMENTS.items() if statement]
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """Each selected job's rows and plan, as a future. Jobs this small mostly wait, so they run side by side."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_selected_jobs(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 def test_only_estimates_and_heuristics_lack_a_statement():
     assert set(JOBS) - set(EXACT) == {
         "approx_distinct_identifiers",
@@ -28,17 +52,18 @@ def test_only_estimates_and_heuristics_lack_a_statement():
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows_and_hot_keys(spark, awkward_dir, as_if_large, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert_matches_sql(result, STATEMENTS[name], awkward_dir)
+def test_on_odd_rows_and_hot_keys(on_awkward_tables, awkward_dir, name):
+    rows, plan = on_awkward_tables[name].result()
+    assert rows.num_rows > 0
+    assert_matches_sql(rows, STATEMENTS[name], awkward_dir)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_step not in physical_plan(result)
+        assert slow_step not in plan
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_on_empty_tables(on_empty_tables, empty_dir, name):
+    rows, _ = on_empty_tables[name].result()
     if STATEMENTS[name]:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+        assert_matches_sql(rows, STATEMENTS[name], empty_dir)
     else:
-        assert result.collect() == []
+        assert rows.num_rows == 0
