@@ -1,4 +1,4 @@
-"""The catalog over time: applying the change feed, and looking names up as of a moment.
+"""The catalog over time: applying the change feed, and tracing what it changed.
 
 ``changes`` has ``change_id, addon_id, op, guid, slug, changed_at``. An add-on's changes apply in
 order of ``changed_at`` and then ``change_id``. The op ``delete`` removes it; any other sets both
@@ -9,20 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addonkeys.operators.matching import KEY, addon_names, keyed_as_declared, live
-from addonkeys.operators.partitioning import distinct_lines
 from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.ordered import running
-from addonkeys.runtime.scratch import materialize
-from addonkeys.runtime.skew import spread_join
 
 STATE_SCHEMA = "id bigint, guid string, slug string, deleted boolean, change_id bigint, changed_at timestamp"
 
-_BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
-
 
 def initial_states(addons: DataFrame) -> DataFrame:
     """The add-ons as states that precede every change."""
@@ -92,40 +87,6 @@ def name_periods(addons: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all(periods, addons.join(touched, "id", "left_anti").selectExpr("*", "1L AS period_no"))
 
 
-def resolve_as_of(lines: DataFrame, periods: DataFrame) -> DataFrame:
-    """``list_id, line_no, n_matches, id``: what each declared line named when it was sent.
-
-    ``periods`` comes from :func:`name_periods` and is read twice. ``id`` is the smallest match.
-    Lines are not joined to periods, which would multiply the lines of a busy name by its periods.
-    They are sorted in among the name's timeline and take over the answer that precedes them.
-    """
-    spans = addon_names(live(periods))
-    unchanged = F.col("valid_from").isNull() & F.col("valid_to").isNull()
-    answer = F.struct("n_matches", "id")
-    always = (
-        spans.where(unchanged)
-        .groupBy(*KEY)
-        .agg(F.count("*").alias("n_matches"), F.min("id").alias("id"))
-        .select(*KEY, F.lit(_BEFORE_ALL).alias("at"), answer.alias("always"))
-    )
-    from_then = _timeline(spans.where(~unchanged)).select(*KEY, "at", "step", answer.alias("from_then"))
-    keyed = keyed_as_declared(lines).withColumn("at", F.unix_micros("sent_at"))
-    asked = distinct_lines(keyed, *KEY, "at").withColumn("step", F.lit(_AFTER_ALL))
-    answered = running(
-        union_all(asked, always, from_then),
-        KEY,
-        ["at", "step", "list_id", "line_no"],
-        previous={"fixed": F.col("always"), "passing": F.col("from_then")},
-        like=keyed.select(*KEY).union(spans.select(*KEY)),
-    )
-    return answered.where("list_id IS NOT NULL").selectExpr(
-        "list_id",
-        "line_no",
-        "zeroifnull(fixed.n_matches) + zeroifnull(passing.n_matches) AS n_matches",
-        "least(fixed.id, passing.id) AS id",
-    )
-
-
 def resolution_drift(lines: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The declared values whose smallest live match differs between two add-on tables.
 
@@ -147,45 +108,3 @@ def resolution_drift(lines: DataFrame, before: DataFrame, after: DataFrame) -> D
         "id_after",
         "CASE WHEN id_before IS NULL THEN 'gained' WHEN id_after IS NULL THEN 'lost' ELSE 'moved' END AS drift",
     )
-
-
-def _timeline(spans: DataFrame) -> DataFrame:
-    """``kind, key, at, step, n_matches, id``: a name's answer after each start or end of a span.
-
-    The number of holders is a running sum over the name's steps. The smallest holder is not, so
-    it comes from a segment tree: a span enters its id in the few aligned blocks of 1, 2, 4, ...
-    steps that cover it, and a step takes the smallest id from the blocks that it lies in.
-    """
-
-    def end(column: str, if_open: int, sign: int) -> Column:
-        at = F.coalesce(F.unix_micros(column), F.lit(if_open))
-        return F.struct(at.alias("at"), F.lit(sign).alias("sign"))
-
-    def levels(up_to: str) -> Column:
-        return F.expr(f"explode(sequence(0, length(bin({up_to})) - 1))")
-
-    both_ends = F.array(end("valid_from", _BEFORE_ALL, 1), end("valid_to", _AFTER_ALL, -1))
-    ends = spans.select(*KEY, "id", "period_no", F.inline(both_ends))
-    totals = {"step": F.lit(1), "n_matches": F.col("sign")}
-    steps = materialize(running(ends, KEY, ["at", "id", "sign"], totals))
-
-    block = [*KEY, "level", "block"]
-    smallest = (
-        steps.groupBy(*KEY, "id", "period_no")
-        .agg(F.min("step").alias("start"), F.max("step").alias("stop"))
-        .withColumn("level", levels("stop - start"))
-        .selectExpr("*", "shiftright(start - 1, level) + 1 AS low", "shiftright(stop, level) - 1 AS high")
-        .where("low <= high")
-        .withColumn("block", F.explode(F.array("low", "high")))
-        .groupBy(*block)
-        .agg(F.min("id").alias("id"))
-    )
-    placed = (
-        steps.select(*KEY, "at", "step", "n_matches", levels("step").alias("level"))
-        .withColumn("block", F.expr("shiftright(step, level)"))
-    )
-    return (
-        spread_join(placed, smallest, block, "left")
-        .groupBy(*KEY, "at", "step", "n_matches")
-        .agg(F.min("id").alias("id"))
-    )

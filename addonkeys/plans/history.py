@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from addonkeys.operators import history
+from addonkeys.operators import as_of, history
 from addonkeys.runtime.scratch import materialize
 from addonkeys.sinks.addon_copy import AddonCopy
 from addonkeys.sinks.output import JobOutput
@@ -29,7 +29,7 @@ def identifier_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 def resolve_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each declared line against the catalog as it stood when the line was sent."""
     periods = materialize(history.name_periods(*_addons_and_changes(spark, data_dir)))
-    return history.resolve_as_of(read_lines(spark, data_dir), periods)
+    return as_of.resolve_as_of(read_lines(spark, data_dir), periods)
 
 
 def resolution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
