@@ -31,7 +31,8 @@ def translations(catalog: Catalog) -> DataFrame:
 
 def convert_declared_lists(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """``list_id, id, guid, slug, user_id``: each list translated as the kind that it declares."""
-    matches = _list_matches(keyed_as_declared(lines), translations(catalog))
+    keyed = keyed_as_declared(lines)
+    matches = _list_matches(keyed, catalog, like=keyed)
     return matches.select("list_id", *FORMATS).distinct()
 
 
@@ -42,7 +43,7 @@ def convert_detected_lists(lines: DataFrame, detected: DataFrame, catalog: Catal
     """
     kinds = detected.select("list_id", F.col("detected_kind").alias("kind")).where("kind != 'mixed'")
     keyed = with_key(spread_join(drop_blank(lines).select("list_id", "identifier"), kinds, ["list_id"]))
-    matches = _list_matches(keyed, translations(catalog))
+    matches = _list_matches(keyed, catalog, like=keyed_by_shape(lines))
     return matches.select("list_id", F.col("kind").alias("detected_kind"), *FORMATS)
 
 
@@ -152,5 +153,5 @@ def repeat_matches(keyed: DataFrame, addons: DataFrame) -> DataFrame:
     )
 
 
-def _list_matches(keyed: DataFrame, names: DataFrame) -> DataFrame:
-    return pair_join(keyed.select("list_id", *KEY).distinct(), names, KEY, like=keyed)
+def _list_matches(keyed: DataFrame, catalog: Catalog, like: DataFrame) -> DataFrame:
+    return pair_join(keyed.select("list_id", *KEY).distinct(), translations(catalog), KEY, like)

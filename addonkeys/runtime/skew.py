@@ -31,6 +31,12 @@ MAX_HOT_KEYS = 20_000
 # Keys are counted on a sample, in which a key that just fills a lane shows up about this often.
 _SAMPLED_PER_LANE = 500
 
+# Tiles fall into shuffle partitions by hash. This many for each partition even out well enough.
+_TILES_PER_PARTITION = 8
+
+# A lookup with at most this many rows for a key cannot unbalance a broadcast join.
+_FEW_ROWS = 64
+
 _LANE_SCHEMA = pa.schema([("_hash", pa.int64()), ("_left", pa.int32()), ("_right", pa.int32())])
 _LANE_COLUMNS = ["_left_lane", "_right_lane"]
 
@@ -60,24 +66,22 @@ def spread_join(
     return left.join(right, [*on, *_LANE_COLUMNS], how).drop(*_LANE_COLUMNS)
 
 
-def pair_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], like: DataFrame | None = None
-) -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Inner join in which a key may have many rows on either side, or on both.
 
-    The pairs of a heavy key are cut into a grid of tiles, so that no task reads all rows of one
-    side or produces all pairs. ``like`` stands in for ``left`` when keys are counted.
+    The pairs of a heavy key are cut into a grid of tiles, so that no task reads all rows of a
+    large side or produces all pairs. ``like`` stands in for ``left`` when keys are counted.
     """
     spark = left.sparkSession
     n_partitions = shuffle_partitions(spark)
-    if can_broadcast(right):
-        if reads_little(left):
-            # A small side is read by a single task, which would then produce all pairs.
-            left = left.repartition(min(n_partitions, spark.sparkContext.defaultParallelism), *left.columns)
-        return left.join(F.broadcast(right), list(on))
-    if can_broadcast(left) or (reads_little(left) and reads_little(right)):
+    if reads_little(left) and reads_little(right):
+        if can_broadcast(right):
+            # A small table is read by a single task, which would then produce all pairs.
+            n_tasks = min(n_partitions, spark.sparkContext.defaultParallelism)
+            left, right = left.repartition(n_tasks, *left.columns), F.broadcast(right)
         return left.join(right, list(on))
-    lanes = _plan_lanes(on, left if like is None else like, right)
+    is_lookup = _is_small_lookup(right, on) or _is_small_lookup(left, on)
+    lanes = None if is_lookup else _plan_lanes(on, left if like is None else like, right)
     if lanes is None:
         return left.join(right, list(on))
     tile = [*on, *_LANE_COLUMNS]
@@ -101,6 +105,11 @@ def split_hot(rows: DataFrame, on: Sequence[str], lanes: DataFrame) -> tuple[Dat
     return rows.join(lanes, is_hot, "left_semi"), rows.join(lanes, is_hot, "left_anti")
 
 
+def _is_small_lookup(side: DataFrame, on: Sequence[str]) -> bool:
+    """Whether Spark will broadcast a side, and no key of it multiplies the other's rows by much."""
+    return can_broadcast(side) and side.groupBy(*on).count().where(F.col("count") > _FEW_ROWS).isEmpty()
+
+
 def _plan_lanes(on: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame | None:
     """``_hash, _left, _right``: how many lanes each side has for each of the heaviest keys."""
     spark = left.sparkSession
@@ -121,13 +130,13 @@ def _plan_lanes(on: Sequence[str], left: DataFrame, right: DataFrame | None = No
     heaviest = counts.where(work > per_lane).orderBy(work.desc()).limit(MAX_HOT_KEYS).collect()
     if not heaviest:
         return None
-    most_tiles = 8 * shuffle_partitions(spark)
+    most_tiles = _TILES_PER_PARTITION * shuffle_partitions(spark)
     lanes = []
     for key_hash, n_left, n_right in heaviest:
         n_tiles = min(math.ceil(n_left * n_right / per_lane), most_tiles)
         # Square tiles need the fewest copies.
-        right = max(1, min(round(math.sqrt(n_tiles * n_right / n_left)), n_right, n_tiles))
-        lanes.append({"_hash": key_hash, "_left": math.ceil(n_tiles / right), "_right": right})
+        across = max(1, min(round(math.sqrt(n_tiles * n_right / n_left)), n_right, n_tiles))
+        lanes.append({"_hash": key_hash, "_left": math.ceil(n_tiles / across), "_right": across})
     return spark.createDataFrame(pa.Table.from_pylist(lanes, _LANE_SCHEMA))
 
 

@@ -36,14 +36,16 @@ class ConvertedLists:
         finished; if a stop falls between the two, the next run upserts the same rows.
         """
         declared = lines.where(F.col("input_kind").isin(*KINDS)).select("list_id", "input_kind", "identifier")
+        finished = self.finished.read()
         with scratch_scope(self.spark):
-            pending = materialize(declared.select("list_id").distinct().join(self.finished.read(), "list_id", "anti"))
+            pending = materialize(declared.select("list_id").distinct().join(finished, "list_id", "left_anti"))
             for in_wave in _waves(pending, n_waves)[:max_waves]:
-                lists = pending.where(in_wave)
-                wave = spread_join(declared.where(in_wave), lists, ["list_id"], "left_semi")
+                wave = declared.where(in_wave)
+                if not finished.where(in_wave).isEmpty():
+                    wave = spread_join(wave, pending.where(in_wave), ["list_id"], "left_semi")
                 commit = F.lit(self.results.next_commit()).cast("bigint")
                 self.results.add(convert_declared_lists(wave, catalog).withColumn("commit", commit))
-                self.finished.add(lists)
+                self.finished.add(pending.where(in_wave))
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
@@ -53,9 +55,10 @@ class ConvertedLists:
 
 def _waves(lists: DataFrame, n_waves: int) -> list[Column]:
     """Ranges of ``list_id`` with about equally many lists. A scan can skip files outside a range."""
-    shares = [(wave + 1) / n_waves for wave in range(n_waves)]
-    ends = lists.agg(F.percentile_approx("list_id", shares)).first()[0]
-    if ends is None:
+    shares = [wave / n_waves for wave in range(n_waves)]
+    first, quantiles = lists.agg(F.min("list_id"), F.percentile_approx("list_id", shares)).first()
+    if first is None:
         return []
-    up_to = [F.lit(False), *[F.col("list_id") <= end for end in sorted(set(ends[:-1]))], F.lit(True)]
-    return [this & ~earlier for earlier, this in pairwise(up_to)]
+    list_id = F.col("list_id")
+    covered = [list_id < first, *[list_id <= end for end in sorted(set(quantiles[1:]))], F.lit(True)]
+    return [after & ~before for before, after in pairwise(covered)]

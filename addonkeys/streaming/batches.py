@@ -19,6 +19,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     A backlog is worked off in micro-batches of about ``batch_bytes``, and of at least one file.
     """
     reader = spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", batch_bytes)
+    # By default, a file is passed over if it was written a week before the newest one.
+    reader = reader.option("maxFileAge", "36500d")
     # The file source takes a path for a folder. As a pattern, the path may be a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -54,7 +54,7 @@ class LateMatcher:
         def process(batch: DataFrame, commit: int) -> None:
             waiting = spread_join(batch.where("change_id IS NULL"), known, KEY, "left_anti")
             arrived = waiting.unionByName(batch.where("change_id IS NOT NULL"))
-            earlier = self._near(self.events.read().where(F.col("commit") < commit), batch).drop("commit")
+            earlier = self._near(self.events.read(where=F.col("commit") < commit), batch).drop("commit")
             new = materialize(arrived.select(*earlier.columns).subtract(earlier))
             self.events.add(new.withColumn("commit", F.lit(commit).cast("bigint")), commit)
             self.answers.add(self._answer(new, earlier.union(new)).union(self._answer(earlier, new)), commit)

@@ -109,6 +109,13 @@ def test_a_restart_converts_only_the_unfinished_lists(spark, catalog, four_lists
     assert stored.results.next_commit() == n_commits
 
 
+def test_new_lists_are_converted_even_between_finished_ones(spark, catalog, four_lists, tmp_path):
+    stored = ConvertedLists(spark, str(tmp_path))
+    stored.convert(four_lists.where("list_id = 2"), catalog)
+    stored.convert(four_lists, renamed(catalog))
+    assert bag(stored.read().select("list_id", "slug")) == bag([(1, "renamed"), (2, "beta"), (3, "renamed")])
+
+
 def test_a_stop_before_lists_are_marked_finished_doubles_no_row(spark, catalog, four_lists, tmp_path):
     def stop(_):
         raise InterruptedError

@@ -1,15 +1,17 @@
 """Streams end up with the batch result, whatever the order of arrival and wherever they stop."""
 
+import os
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from addonkeys import Catalog
 from addonkeys.plans import streams, streams_sql
 from addonkeys.plans.inputs_sql import WITH_VIEWS
 from addonkeys.sinks.stored import StoredTable
 from addonkeys.streaming.batches import stream_table
-from addonkeys.streaming.lookups import Translator
+from addonkeys.streaming.lookups import MissRateMonitor, Translator
 from addonkeys.streaming.routing import ListBatcher
 from tests import awkward
 from tests.support import assert_matches_sql, at, bag, write_tables
@@ -61,6 +63,26 @@ def test_a_batch_that_is_replayed_whole_doubles_nothing(spark, awkward_dir, tmp_
     assert_matches_sql(Translator(spark, str(tmp_path)).misses.read(), misses, awkward_dir)
 
 
+def test_a_backlog_in_many_batches_and_a_file_that_was_written_long_ago(spark, tmp_path, as_if_large):
+    tables = awkward.tables(seed=3)
+    lines, data_dir = tables.pop("identifier_lines"), write_tables(tmp_path / "data", **tables)
+    monitor = MissRateMonitor(spark, f"{tmp_path}/out")
+
+    def catch_up():
+        stream = stream_table(spark, data_dir, "identifier_lines", batch_bytes=1)
+        monitor.start(stream, Catalog.from_parquet(spark, data_dir)).awaitTermination()
+
+    write_tables(data_dir, identifier_lines=lines[:300])
+    write_tables(data_dir, identifier_lines=lines[200:500])
+    catch_up()
+    write_tables(data_dir, identifier_lines=lines[400:])
+    for path in (tmp_path / "data/identifier_lines.parquet").iterdir():
+        os.utime(path, (1, 1))
+    catch_up()
+    assert monitor.hours.next_commit() == 4
+    assert_matches_sql(monitor.rates(), streams_sql.STREAM_MISS_RATE, data_dir)
+
+
 def test_a_running_stream_joins_batches_that_a_late_line_bridges(spark, tmp_path):
     on_time = [(1, 1, "auto", "1", at()), (1, 3, "auto", "@a", at(minutes=10))]
     data_dir = write_tables(tmp_path / "data", identifier_lines=on_time)
