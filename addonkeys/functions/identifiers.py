@@ -45,9 +45,10 @@ def kind_rank(kind: str = "kind") -> Column:
     return F.array_position(F.lit(list(KINDS)), F.col(kind))
 
 
-def counts_by_kind() -> list[Column]:
-    """Aggregates ``n_ids``, ``n_guids`` and ``n_slugs`` over a ``kind`` column."""
-    return [F.count_if(F.col("kind") == kind).alias(f"n_{kind}s") for kind in KINDS]
+def counts_by_kind(weight: str = "1") -> list[Column]:
+    """Aggregates ``n_ids, n_guids, n_slugs, n_blank`` over ``kind``; a row counts ``weight`` times."""
+    tests = {**{f"n_{kind}s": f"kind = '{kind}'" for kind in KINDS}, "n_blank": "kind IS NULL"}
+    return [F.expr(f"zeroifnull(sum(IF({test}, {weight}, 0))) AS {name}") for name, test in tests.items()]
 
 
 def kind_of_list() -> Column:

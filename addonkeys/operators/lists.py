@@ -19,7 +19,7 @@ from addonkeys.operators.matching import (
     with_key,
 )
 from addonkeys.operators.ownership import with_primary_owner
-from addonkeys.operators.partitioning import distinct_lines, drop_blank
+from addonkeys.operators.partitioning import distinct_lines, drop_blank, tally_lines
 from addonkeys.runtime.skew import pair_join, spread_join
 from addonkeys.sources.catalog import Catalog
 
@@ -115,18 +115,17 @@ def most_listed(lines: DataFrame, catalog: Catalog, top: int = 100) -> DataFrame
         counted.unionByName(counted_twice)
         .groupBy("id")
         .agg(F.sum("n_lists").alias("n_lists"), F.sum("n_lines").alias("n_lines"))
-        .join(addons, "id")
         .orderBy(*ranking)
         .limit(top)
     )
     # The window has no partition, but it sees only the leaders.
-    place = F.row_number().over(Window.orderBy(*ranking)).cast("bigint").alias("place")
-    return leaders.select(place, "id", "guid", "slug", "n_lists", "n_lines")
+    place = F.row_number().over(Window.orderBy(*ranking)).cast("bigint")
+    return addons.join(leaders.withColumn("place", place), "id").select("place", *KINDS, "n_lists", "n_lines")
 
 
 def mentions(keyed: DataFrame) -> DataFrame:
     """``list_id, kind, key, n_lines``: on how many lines each list uses each name."""
-    return distinct_lines(keyed, *KEY).groupBy("list_id", *KEY).agg(F.count("*").alias("n_lines"))
+    return tally_lines(keyed, *KEY).groupBy("list_id", *KEY).agg(F.sum("n_lines").alias("n_lines"))
 
 
 def repeat_matches(keyed: DataFrame, addons: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from addonkeys.operators.matching import (
     with_key,
 )
 from addonkeys.operators.ownership import involved_users, owners_of
-from addonkeys.operators.partitioning import distinct_lines, drop_blank
+from addonkeys.operators.partitioning import drop_blank, tally_lines
 from addonkeys.operators.webextensions import flag_webextension, with_webextension
 from addonkeys.runtime.skew import spread_join
 from addonkeys.sources.catalog import Catalog
@@ -58,9 +58,9 @@ def unmatched_in_lists(lines: DataFrame, catalog: Catalog) -> DataFrame:
     keyed = keyed_as_declared(lines).select("list_id", "line_no", "identifier", *KEY)
     missed = spread_join(keyed, distinct_names(live(catalog.addons)), KEY, "left_anti")
     return (
-        distinct_lines(missed, "kind", "identifier")
+        tally_lines(missed, "kind", "identifier")
         .groupBy(F.col("kind").alias("input_kind"), "identifier")
-        .agg(F.count("*").alias("n_lines"), F.count_distinct("list_id").alias("n_lists"))
+        .agg(F.sum("n_lines").alias("n_lines"), F.count_distinct("list_id").alias("n_lists"))
     )
 
 

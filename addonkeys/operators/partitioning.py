@@ -17,6 +17,7 @@ from addonkeys.functions.identifiers import (
     kind_of_list,
     kind_rank,
 )
+from addonkeys.functions.line_numbers import line_bit, line_block
 from addonkeys.runtime.ordered import numbered
 
 
@@ -50,22 +51,22 @@ def partition(ids: DataFrame, kinds: Sequence[str] | None = None, within: str =
     return order_by_kind(select_kinds(classify(drop_blank(ids)), kinds), within)
 
 
-def kind_counts(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_ids, n_guids, n_slugs, n_blank`` for each group; without ``by``, exactly one row."""
-    n_blank = F.count_if(F.col("kind").isNull()).alias("n_blank")
-    return classified.groupBy(*by).agg(*counts_by_kind(), n_blank)
+def kind_counts(classified: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """``n_ids, n_guids, n_slugs, n_blank`` for each group; without ``by``, exactly one row.
+
+    ``weight`` may name a column that says how many identifiers a row stands for.
+    """
+    return classified.groupBy(*by).agg(*counts_by_kind(weight))
 
 
 def detect_kind(ids: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``detected_kind, n_ids, n_guids, n_slugs`` of the whole list, or of each list in ``by``."""
-    return detect_from_kinds(classify(ids), by)
+    return detect_from_counts(kind_counts(classify(ids), by), by)
 
 
-def detect_from_kinds(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`detect_kind` for rows that already have their ``kind``."""
-    return kind_counts(classified, by).select(
-        *by, kind_of_list().alias("detected_kind"), "n_ids", "n_guids", "n_slugs"
-    )
+def detect_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`detect_kind` for lists whose :func:`kind_counts` are known."""
+    return counts.select(*by, kind_of_list().alias("detected_kind"), "n_ids", "n_guids", "n_slugs")
 
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -73,6 +74,15 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.select("list_id", "line_no", *columns).distinct()
 
 
+def tally_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """``list_id``, the given columns and ``n_lines``: partial counts of the :func:`distinct_lines`.
+
+    Their sum is exact. Lines are merged into bitmaps before the shuffle, up to 64 to a row.
+    """
+    n_lines = F.bit_count(F.bit_or(line_bit())).cast("bigint").alias("n_lines")
+    return lines.groupBy("list_id", *columns, line_block()).agg(n_lines).drop("block")
+
+
 def flatten_lists(lines: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
     """``list_id, place, kind, identifier``: each list's lines of the chosen kinds, renumbered.
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from addonkeys.learning.block_risk import held_out_auc, predict_block_risk
 from addonkeys.learning.list_kind import held_out_accuracy, predict_list_kinds
 from addonkeys.operators import sketches
+from addonkeys.operators.owners import explain_expansion
+from addonkeys.plans.inputs import lines_declared_as
 from addonkeys.sinks.output import JobOutput
 from addonkeys.sources.catalog import Catalog
 from addonkeys.sources.tables import read_lines, read_table
@@ -47,3 +49,14 @@ def learn_block_risk(spark: SparkSession, data_dir: str, out_dir: str | None = N
     predictions = predict_block_risk(Catalog.from_parquet(spark, data_dir), verdicts)
     JobOutput(spark, out_dir).report(**held_out_auc(predictions))
     return predictions
+
+
+def expansion_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order the expansion of the guids for review: add-ons without a verdict, the riskiest first.
+
+    Each row also says through which listed add-on and which owner the add-on was reached.
+    """
+    catalog = Catalog.from_parquet(spark, data_dir)
+    undecided = predict_block_risk(catalog, read_table(spark, data_dir, "addon_verdicts")).where("blocked IS NULL")
+    reached = explain_expansion(lines_declared_as(spark, data_dir, "guid"), catalog, "guid")
+    return undecided.select("id", "risk").join(reached, "id").orderBy(["risk", "id"], ascending=[False, True])

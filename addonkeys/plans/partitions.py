@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from addonkeys.operators import partitioning
-from addonkeys.operators.partitioning import classify, distinct_lines, drop_blank
+from addonkeys.operators.partitioning import classify, distinct_lines, drop_blank, tally_lines
 from addonkeys.sinks.exports import write_lines
 from addonkeys.sinks.output import JobOutput
 from addonkeys.sources.tables import read_lines
@@ -30,14 +30,13 @@ def partition_flat(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids, guids, possible slugs and blanks among all lines."""
-    return partitioning.kind_counts(_kinds_of_lines(spark, data_dir))
+    return _count_kinds(read_lines(spark, data_dir), by=[])
 
 
 def detect_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick one kind for each list from the shapes of its values."""
-    return partitioning.detect_from_kinds(_kinds_of_lines(spark, data_dir), by=["list_id"])
+    return partitioning.detect_from_counts(_count_kinds(read_lines(spark, data_dir), by=["list_id"]), by=["list_id"])
 
 
-def _kinds_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Classifying first keeps the text out of the shuffle that removes repeated deliveries.
-    return distinct_lines(classify(read_lines(spark, data_dir)), "kind")
+def _count_kinds(lines: DataFrame, by: list[str]) -> DataFrame:
+    return partitioning.kind_counts(tally_lines(classify(lines), "kind"), by, weight="n_lines")

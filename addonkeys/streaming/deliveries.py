@@ -6,10 +6,11 @@ numbers are consecutive, so a table of bitmaps does the same with one row for up
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from addonkeys.functions.line_numbers import line_bit, line_block
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.sizes import narrowed
 from addonkeys.sinks.stored import StoredTable
@@ -26,7 +27,7 @@ def start_on_new_lines(lines: DataFrame, process: Process, folder: str, every: s
         new = materialize(_unseen(batch, seen)) if seen.exists() else batch
         process(new, commit)
         # This comes last: a replay either finds the same lines new, or all their commits made.
-        seen.add(new.select("list_id", _block(), _bit().alias("bits"), "sent_at"), commit)
+        seen.add(new.select("list_id", line_block(), line_bit().alias("bits"), "sent_at"), commit)
 
     return start_commits(lines, process_new, folder, every, lambda batch: batch.distinct())
 
@@ -36,20 +37,12 @@ def _unseen(batch: DataFrame, seen: StoredTable) -> DataFrame:
     earliest = batch.selectExpr("unix_micros(min(sent_at))").first()[0]
     recent = seen.read(where=F.col("sent_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
     return (
-        batch.select("*", _block())
+        batch.select("*", line_block())
         .join(narrowed(recent.drop("sent_at"), batch, ["list_id"]), ["list_id", "block"], "left")
-        .where(F.zeroifnull("bits").bitwiseAND(_bit()) == 0)
+        .where(F.zeroifnull("bits").bitwiseAND(line_bit()) == 0)
         .select(*batch.columns)
     )
 
 
 def _merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
     return bitmaps.groupBy("list_id", "block").agg(F.bit_or("bits").alias("bits"), F.max("sent_at").alias("sent_at"))
-
-
-def _block() -> Column:
-    return F.shiftright("line_no", 6).alias("block")
-
-
-def _bit() -> Column:
-    return F.expr("shiftleft(1L, int(line_no & 63))")

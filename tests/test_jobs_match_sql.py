@@ -42,6 +42,7 @@ def test_only_estimates_and_heuristics_lack_a_statement():
     assert set(JOBS) - set(EXACT) == {
         "approx_distinct_identifiers",
         "expand_by_community",
+        "expansion_review_queue",
         "expansion_size_estimate",
         "frequent_identifiers",
         "guid_prefilter",

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from addonkeys import FORMATS, Catalog
 from addonkeys.learning.block_risk import predict_block_risk
 from addonkeys.learning.list_kind import predict_list_kinds
-from addonkeys.plans.estimates import learn_block_risk, learn_list_kind
+from addonkeys.plans.estimates import expansion_review_queue, learn_block_risk, learn_list_kind
+from addonkeys.plans.ownership_sql import EXPANSION_PROVENANCE
 from addonkeys.sources.tables import read_lines, read_table
-from tests.support import at, bag, report, table, tuples
+from tests.support import at, bag, report, run_sql, table, tuples
 
 
 def test_list_kinds_are_learned_from_the_train_lists_alone(spark, sample_dir, tmp_path):
@@ -57,6 +58,14 @@ def test_every_addon_gets_a_risk_however_odd(spark, awkward_dir, as_if_large):
     assert all(0 < row[3] < 1 for row in tuples(predictions))
 
 
+def test_the_review_queue_has_all_undecided_addons_of_the_expansion_by_falling_risk(spark, awkward_dir):
+    queue = tuples(expansion_review_queue(spark, awkward_dir))
+    undecided = f"FROM ({EXPANSION_PROVENANCE}) ANTI JOIN addon_verdicts ON addon_id = id AND blocked IS NOT NULL"
+    assert bag([(addon, *reason) for addon, _, *reason in queue]) == bag(run_sql(undecided, awkward_dir))
+    risks = [row[1] for row in queue]
+    assert risks == sorted(risks, reverse=True) and risks[0] > risks[-1]
+
+
 def test_one_sided_verdicts_give_one_risk_to_all(spark, catalog):
     verdicts = table(spark, "addon_verdicts", [(1, False), (2, False), (5, True), (99, True)])
     predictions = predict_block_risk(catalog, verdicts)

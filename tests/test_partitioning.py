@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from addonkeys import KINDS, classify, detect_kind, identifiers_from, kind_counts, partition
-from tests.support import bag, tuples
+from addonkeys.operators.partitioning import tally_lines
+from tests.support import bag, frame, tuples
 
 UUID = "ABCDEF00-0000-4000-8000-00000000000a"
 EXAMPLES = {
@@ -55,6 +56,12 @@ def test_an_unknown_kind_is_refused(spark):
         partition(identifiers_from(spark, ["1"]), ["user_id"])
 
 
+def test_a_tally_counts_each_line_once_in_few_rows(spark):
+    numbers = [*range(-64, 128), 2**63 - 1]
+    lines = frame(spark, [(1, n) for n in numbers * 2], list_id="bigint", line_no="bigint")
+    assert bag(tally_lines(lines)) == {(1, 64): 3, (1, 1): 1}
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(values=st.lists(st.text("01a@.{} \né", max_size=4), min_size=40))
 def test_the_kinds_are_disjoint_and_cover_all_filled_values(spark, values):
