@@ -50,5 +50,5 @@ def ownership_edges(catalog: Catalog, addons: DataFrame | None = None) -> DataFr
     ``addons`` defaults to the ids of the whole catalog. Rows of other add-ons are left out.
     """
     addons = catalog.addons.select("id") if addons is None else addons
-    edges = catalog.ownership.select("id", "user_id").distinct()
-    return spread_join(edges, addons, ["id"], like=catalog.ownership)
+    # Repeats are removed after the join, whose partitioning by add-on then serves both.
+    return spread_join(catalog.ownership.drop("position"), addons, ["id"], like=catalog.ownership).distinct()
