@@ -123,10 +123,17 @@ SELECT request_id, id, header, line FROM formatted
 WHERE mode = 'translate' AND NOT wx AND input_kind IN ('id', 'guid', 'slug')
 """
 
-CONVERT_ENTRY_POINT = f"""{_WITH_REQUESTS}
-SELECT DISTINCT request_id, 1::BIGINT AS line_no, header AS line FROM formatted WHERE header IS NOT NULL
-UNION ALL
-SELECT request_id,
+CONVERT_ENTRY_POINT = f"""{_WITH_REQUESTS},
+balances AS (
+    SELECT request_id, 1 AS n FROM asked WHERE used_kind <> 'mixed'
+    UNION ALL SELECT request_id, -1 FROM answers
+)
+SELECT DISTINCT request_id, 'output' AS channel, 1::BIGINT AS line_no, header AS line
+FROM formatted WHERE header IS NOT NULL
+UNION ALL SELECT request_id, 'output',
     row_number() OVER (PARTITION BY request_id ORDER BY id, user_id) + (header IS NOT NULL)::INT, line
 FROM formatted
+UNION ALL SELECT request_id, 'error', 1, error FROM checked WHERE command = 'convert' AND error IS NOT NULL
+UNION ALL SELECT DISTINCT request_id, 'error', 1, 'mixed_input' FROM asked WHERE used_kind = 'mixed'
+UNION ALL SELECT request_id, 'warning', 1, sum(n) || ' not found' FROM balances GROUP BY 1 HAVING sum(n) > 0
 """
