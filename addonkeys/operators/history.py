@@ -84,7 +84,8 @@ def name_periods(addons: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("period.changed_at").alias("valid_from"),
         F.col("changed_at").alias("valid_to"),
     )
-    return union_all(periods, addons.join(touched, "id", "left_anti").selectExpr("*", "1L AS period_no"))
+    untouched = addons.join(touched, "id", "left_anti")
+    return union_all(periods, untouched.selectExpr("id", "1L AS period_no", "guid", "slug"))
 
 
 def resolution_drift(lines: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from addonkeys.functions.identifiers import ascii_lower, is_filled, lookup_key,
 from addonkeys.operators.matching import KEY, addon_names, distinct_names, keyed_as_declared, live
 from addonkeys.operators.misses import unmatched
 from addonkeys.runtime.scratch import materialize
-from addonkeys.runtime.sizes import shuffle_partitions
 from addonkeys.runtime.skew import pair_join, spread_join
 from addonkeys.sources.catalog import Catalog
 
@@ -51,23 +50,22 @@ def suggest_slugs(ids: DataFrame, catalog: Catalog) -> DataFrame:
 
     An edit inserts, deletes or replaces one code point. Two texts are one edit apart exactly if
     dropping a character from one gives the other, or dropping the same position from both makes
-    them equal. So the search is an equi-join on such variants, and no pair is compared in vain.
+    them equal. So the search is an equi-join on such variants and never compares all pairs.
     """
-    missed = materialize(unmatched(ids, catalog, "slug"))
+    missed = materialize(unmatched(ids, catalog, "slug").withColumn("typed", F.xxhash64("identifier")))
     slugs = live(catalog.addons).where(is_filled("slug")).select("id", "slug")
-    # The variants are written down because the optimizer would take them for one row a text.
-    listed = materialize(_variants(_with_possible_partner(slugs, "slug", missed, "identifier"), "slug"))
-    kept_slugs = listed.where(F.col("slug_gap") == _WHOLE)
-    typed = materialize(_variants(_with_possible_partner(missed, "identifier", kept_slugs, "slug"), "identifier"))
+    slugs = materialize(_with_possible_partner(slugs, "slug", missed, "identifier"))
+    typed = _variants(_with_possible_partner(missed, "identifier", slugs, "slug"), "identifier")
+
     same_position = F.col("identifier_gap") == F.col("slug_gap")
     one_is_whole = F.least("identifier_gap", "slug_gap") == _WHOLE
+    met = pair_join(typed, _variants(slugs, "slug"), ["variant"]).where(same_position | one_is_whole)
+    pairs = met.select("typed", "id").distinct()
+    # So far only hashes were compared, so the pairs are confirmed on their text.
     return (
-        pair_join(typed, listed, ["variant"])
-        .where(same_position | one_is_whole)
-        .select("identifier", "id", "slug")
-        .distinct()
-        # Variants are compared by hash, so the few pairs that remain are confirmed on their text.
+        spread_join(spread_join(pairs, missed, ["typed"]), slugs, ["id"], like=pairs)
         .where(F.levenshtein("identifier", "slug", 1) == 1)
+        .select("identifier", "id", "slug")
     )
 
 
@@ -101,11 +99,11 @@ def _halves(text: str, length: Column) -> Column:
 
 
 def _variants(rows: DataFrame, text: str) -> DataFrame:
-    """Add the hash of the whole text and, in further rows, of the text with one position dropped."""
+    """Replace a text by its hash and, in further rows, by its hash with each position dropped.
+
+    The result is written down, or the optimizer would take it for one row a text and broadcast it.
+    """
     gap = F.col(f"{text}_gap")
     shortened = F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))
-    return (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
-        .withColumn(f"{text}_gap", F.explode(F.sequence(F.lit(_WHOLE), F.length(text))))
-        .withColumn("variant", F.xxhash64(shortened))
-    )
+    gaps = F.explode(F.sequence(F.lit(_WHOLE), F.length(text)))
+    return materialize(rows.withColumn(f"{text}_gap", gaps).withColumn("variant", F.xxhash64(shortened)).drop(text))

@@ -28,7 +28,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def write_by_kind(classified: DataFrame, path: str) -> None:
     """Export bare identifiers into one folder for each kind that has any, such as ``kind=id``."""
-    classified.select("identifier", "kind").write.partitionBy("kind").text(path)
+    classified.select("identifier", "kind").dropna().write.partitionBy("kind").text(path)
 
 
 def read_by_kind(spark: SparkSession, path: str) -> DataFrame:

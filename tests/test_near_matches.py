@@ -38,6 +38,13 @@ def test_all_slugs_one_edit_away_are_suggested(spark):
     assert bag(suggest_slugs(identifiers_from(spark, [*typed, None]), catalog)) == bag(expected)
 
 
+def test_long_slugs_are_compared_to_their_last_character(spark):
+    long = "ab" * 2000
+    catalog = Catalog.of(addons=table(spark, "addons", [(1, "@a", long + "cd")]))
+    typed = identifiers_from(spark, [long + "c", long + "dc", "z" * 500_000])
+    assert bag(suggest_slugs(typed, catalog)) == bag([(long + "c", 1, long + "cd")])
+
+
 @pytest.mark.parametrize("min_shared, min_percent", [(10, 70), (1, 30)])
 def test_all_similar_lists_are_found(spark, min_shared, min_percent):
     rng = random.Random(9)

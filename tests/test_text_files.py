@@ -42,7 +42,7 @@ def test_many_writers_give_one_header_at_the_top(spark, tmp_path):
 
 
 def test_a_kind_without_values_gets_no_folder(spark, tmp_path):
-    write_by_kind(classify(identifiers_from(spark, ["1", "a", "2"])), f"{tmp_path}/out")
+    write_by_kind(classify(identifiers_from(spark, ["1", "a", "", "2"])), f"{tmp_path}/out")
     folders = {path.name: exported_text(path) for path in (tmp_path / "out").glob("kind=*")}
     assert folders == {"kind=id": "1\n2\n", "kind=slug": "a\n"}
 
