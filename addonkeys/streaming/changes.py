@@ -12,6 +12,7 @@ from addonkeys.functions.times import micros, period_no
 from addonkeys.operators.matching import KEY, addon_names, distinct_names, keyed_as_declared, live
 from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize
+from addonkeys.runtime.sizes import narrowed
 from addonkeys.runtime.skew import pair_join, spread_join
 from addonkeys.sinks.addon_copy import AddonCopy
 from addonkeys.sinks.stored import StoredTable
@@ -19,6 +20,9 @@ from addonkeys.streaming.batches import start_commits
 
 _TEXT_KINDS = ("guid", "slug")
 
+# Every micro-batch reads the stored events, so their folders are merged from time to time.
+_BATCHES_PER_COMPACTION = 256
+
 
 def follow_changes(changes: DataFrame, copy: AddonCopy, every: str | None = None) -> StreamingQuery:
     """Start merging a stream of changes into a stored copy of the add-on table.
@@ -53,11 +57,14 @@ class LateMatcher:
 
         def process(batch: DataFrame, commit: int) -> None:
             waiting = spread_join(batch.where("change_id IS NULL"), known, KEY, "left_anti")
-            arrived = waiting.unionByName(batch.where("change_id IS NOT NULL"))
-            earlier = self._near(self.events.read(where=F.col("commit") < commit), batch).drop("commit")
+            arrived = union_all(waiting, batch.where("change_id IS NOT NULL"))
+            # A replayed batch must not take its own events for earlier ones.
+            earlier = self._near(self.events.read(where=F.col("commit") < commit).drop("commit"), batch)
             new = materialize(arrived.select(*earlier.columns).subtract(earlier))
             self.events.add(new.withColumn("commit", F.lit(commit).cast("bigint")), commit)
             self.answers.add(self._answer(new, earlier.union(new)).union(self._answer(earlier, new)), commit)
+            if commit % _BATCHES_PER_COMPACTION == 0:
+                self.events.compact()
 
         asked = keyed_as_declared(lines, _TEXT_KINDS).selectExpr("list_id", "line_no", *KEY, "sent_at AS at")
         offered = addon_names(live(changes.where("op != 'delete'")), _TEXT_KINDS).selectExpr(
@@ -66,12 +73,13 @@ class LateMatcher:
         return start_commits(union_all(asked, offered), process, self.folder, every)
 
     def _near(self, events: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The events that are close enough in time to repeat or to meet one that has arrived."""
+        """Leave out the events that, by time or by name, can neither repeat nor meet a new one."""
         first, last = arrived.selectExpr("unix_micros(min(at))", "unix_micros(max(at))").first()
         if first is None:
             return events.limit(0)
         since, until = first - micros(self.patience), last + micros(self.patience)
-        return events.where(f"at BETWEEN timestamp_micros({since}L) AND timestamp_micros({until}L)")
+        in_time = events.where(f"at BETWEEN timestamp_micros({since}L) AND timestamp_micros({until}L)")
+        return narrowed(in_time, arrived, KEY)
 
     def _answer(self, line_events: DataFrame, change_events: DataFrame) -> DataFrame:
         """Pair waiting lines with changes. A change can answer only its own period and the one before."""

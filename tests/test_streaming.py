@@ -11,6 +11,7 @@ from addonkeys.plans import streams, streams_sql
 from addonkeys.plans.inputs_sql import WITH_VIEWS
 from addonkeys.sinks.stored import StoredTable
 from addonkeys.streaming.batches import stream_table
+from addonkeys.streaming.changes import LateMatcher
 from addonkeys.streaming.lookups import MissRateMonitor, Translator
 from addonkeys.streaming.routing import ListBatcher
 from tests import awkward
@@ -83,6 +84,26 @@ def test_a_backlog_in_many_batches_and_a_file_that_was_written_long_ago(spark, t
     assert_matches_sql(monitor.rates(), streams_sql.STREAM_MISS_RATE, data_dir)
 
 
+def test_a_change_answers_within_a_day_whichever_side_arrives_first(spark, tmp_path):
+    def line(line_no, **offset):
+        return (1, line_no, "guid", "@new", at(**offset))
+
+    def change(change_id, **offset):
+        return (change_id, 7, "insert", "@new", None, at(**offset))
+
+    out_dir = f"{tmp_path}/out"
+    data_dir = write_tables(tmp_path / "data", addons=[], identifier_lines=[line(1)], addon_changes=[change(1)])
+    assert streams.stream_late_matches(spark, data_dir, out_dir).isEmpty()
+
+    write_tables(data_dir, addon_changes=[change(2, days=1), change(3, days=1, microseconds=1)])
+    streams.stream_late_matches(spark, data_dir, out_dir)
+    LateMatcher(spark, out_dir).events.compact()
+
+    write_tables(data_dir, identifier_lines=[line(1), line(2, microseconds=-1)])
+    answers = streams.stream_late_matches(spark, data_dir, out_dir)
+    assert bag(answers) == bag([(1, 1, 2, 7, at(days=1)), (1, 2, 1, 7, at())])
+
+
 def test_a_running_stream_joins_batches_that_a_late_line_bridges(spark, tmp_path):
     on_time = [(1, 1, "auto", "1", at()), (1, 3, "auto", "@a", at(minutes=10))]
     data_dir = write_tables(tmp_path / "data", identifier_lines=on_time)
