@@ -1,8 +1,8 @@
 """Splitting ownership families into teams that a widely shared account does not hold together.
 
-A *team* is a set of users who own much of what they own together. An account that co-owns the
-add-ons of many unrelated teams has a weak tie to each, even if it is on every add-on of a team,
-because ties are measured against both portfolios. It therefore joins none of them.
+A *team* is a set of users who own much of what they own together. Ties are measured against both
+users' portfolios. So an account that co-owns the add-ons of several teams is tied to each more
+weakly than its members are to one another, even if it is on every one of their add-ons.
 """
 
 from __future__ import annotations
@@ -18,14 +18,17 @@ from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import pair_join, spread_join
 from addonkeys.sources.catalog import Catalog
 
+# A user does not follow a tie that has less than this share of the strength of their best one.
+_SHARE_OF_BEST_TIE = 0.75
+
 
 def ownership_communities(catalog: Catalog, min_strength: float = 0.25) -> DataFrame:
     """``id, community_id, lead_user_id, n_addons``: the team that each add-on belongs to.
 
     Each user follows the more prolific co-owner to whom they have the strongest tie, if it reaches
-    ``min_strength``. The user at the end of that chain leads the team. An add-on goes to the team
-    that has most of its owners, and between equals to the one with the least prolific owner.
-    Owners of nothing else count only if there are no others.
+    ``min_strength`` and is nearly as strong as any tie they have. The user at the end of that chain
+    leads the team. An add-on goes to the team that has most of its owners, and between equals to the
+    one with the least prolific owner. Owners of nothing else count only if there are no others.
 
     A community is named by its smallest add-on and never spans two ownership groups. An add-on
     without owners is a community of its own, without a lead.
@@ -76,11 +79,20 @@ def _strongest_ties(edges: DataFrame, min_strength: float) -> DataFrame:
     )
     owned = edges.select("user_id", "id")
     to_check = pair_join(materialize(ties), owned, ["user_id"])
-    return (
+    strengths = (
         spread_join(to_check, owned.toDF("target", "id"), ["target", "id"], "left_semi")
         .groupBy("user_id", "target", "scale")
         .agg(F.expr("count(*) / scale AS strength"))
         .where(F.col("strength") >= min_strength)
-        .groupBy(F.col("user_id").alias("node"))
-        .agg(F.expr("min_by(target, struct(-strength, target)) AS target"))
+    )
+    # A tie counts toward the best of both its users, but only the less prolific one can follow it.
+    return (
+        strengths.selectExpr("stack(2, user_id, target, target, NULL) AS (node, target)", "strength")
+        .groupBy("node")
+        .agg(
+            F.expr("max(IF(target IS NULL, NULL, struct(strength, target))) AS upward"),
+            F.max("strength").alias("best"),
+        )
+        .where(F.col("upward.strength") >= _SHARE_OF_BEST_TIE * F.col("best"))
+        .select("node", "upward.target")
     )

@@ -32,7 +32,7 @@ def convert_lists_resumable(spark: SparkSession, data_dir: str, out_dir: str | N
     folder = JobOutput(spark, out_dir).folder
     ConvertedLists(spark, folder).convert(lines, catalog, n_waves=2, max_waves=1)
     resumed = ConvertedLists(spark, folder)
-    resumed.convert(lines, catalog, n_waves=2)
+    resumed.convert(lines, catalog)
     return resumed.read()
 
 

@@ -31,9 +31,9 @@ class ConvertedLists:
     def convert(self, lines: DataFrame, catalog: Catalog, n_waves: int = 1, max_waves: int | None = None) -> None:
         """Convert the declared lists that are not finished yet.
 
-        They are done in ``n_waves`` waves, so a stop loses one wave at most, and ``max_waves`` ends
-        the run early to fit a time slot. A wave's results are stored before its lists are marked as
-        finished; if a stop falls between the two, the next run upserts the same rows.
+        They are done in ``n_waves`` waves. Each costs a pass over the catalog, and a stop loses one
+        at most; ``max_waves`` ends the run early to fit a time slot. A wave's results are stored
+        before its lists are marked as finished, so after a stop between the two they are upserted.
         """
         declared = lines.where(F.col("input_kind").isin(*KINDS)).select("list_id", "input_kind", "identifier")
         finished = self.finished.read()

@@ -114,3 +114,14 @@ def test_a_shared_account_does_not_merge_teams(spark, tmp_path, as_if_large):
     assert bag(communities.drop("lead_user_id")) == bag([(n, min(team), len(team)) for team in expected for n in team])
     assert expand(seed, catalog, "id").count() > 80
     assert {row.id for row in expand_by_community(seed, catalog, "id", communities).collect()} == teams[4]
+
+
+def test_an_account_on_only_a_few_tight_teams_does_not_merge_them(spark, tmp_path):
+    teams = [frozenset(range(10 * n, 10 * n + 3)) for n in range(1, 8)]
+    owners = {n: [min(team), min(team) + 1] for team in teams for n in team}
+    for team in teams[:4]:
+        owners[min(team)].append(998)
+    for addon in frozenset().union(*teams[4:]):
+        owners[addon].append(999)
+    communities = ownership_communities(owned_catalog(spark, tmp_path, owners))
+    assert grouped(tuples(communities.select("id", "community_id"))) == set(teams)
