@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addonkeys.operators.ownership import one_per_addon, ownership_edges
-from addonkeys.runtime.scratch import materialize
+from addonkeys.runtime.scratch import materialize, release
 from addonkeys.runtime.skew import spread_join
 from addonkeys.sources.catalog import Catalog
 
@@ -22,16 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     links = materialize(links.select("a", "b"))
     while not links.isEmpty():
-        merges.append(materialize(_choose_leaders(links, seed=len(merges))))
-        links = materialize(_between_leaders(links, merges[-1]))
-    if not merges:
-        return links.toDF("node", "component")
-    components = merges.pop()
-    for leaders in reversed(merges):
-        components = spread_join(leaders, components.toDF("leader", "final"), ["leader"], "left").selectExpr(
-            "node", "coalesce(final, leader) AS leader"
-        )
-    return components.toDF("node", "component")
+        merges.append(materialize(choose_leaders(links, seed=len(merges))))
+        spent, links = links, materialize(between_leaders(links, merges[-1]))
+        release(spent)
+    return (final_leaders(merges) if merges else links).toDF("node", "component")
 
 
 def ownership_groups(catalog: Catalog) -> DataFrame:
@@ -62,7 +58,7 @@ def ownership_groups(catalog: Catalog) -> DataFrame:
     )
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+def choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """``node, leader``: the node with the smallest hash among each node and its neighbours."""
     smaller = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
     return (
@@ -72,7 +68,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct links between different leaders."""
     moved = spread_join(links, leaders.toDF("a", "leader_a"), ["a"])
     return (
@@ -81,3 +77,13 @@ def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )
+
+
+def final_leaders(merges: Sequence[DataFrame]) -> DataFrame:
+    """``node, leader``: where the nodes of the first merge end up after all of them."""
+    final = merges[-1]
+    for leaders in reversed(merges[:-1]):
+        final = spread_join(leaders, final.toDF("leader", "final"), ["leader"], "left").selectExpr(
+            "node", "coalesce(final, leader) AS leader"
+        )
+    return final

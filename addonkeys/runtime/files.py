@@ -28,9 +28,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create one small UTF-8 file. Fails if it exists."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create one small file. Fails if it exists."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(data)
     finally:
         stream.close()

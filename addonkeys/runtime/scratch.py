@@ -8,12 +8,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from addonkeys.runtime.files import locate
 
+_DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,18 +42,28 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     This cuts lineage in a way that survives the loss of executors. Unlike ``checkpoint()``, a
     Parquet table also tells the optimizer its true size and lets readers skip columns. The table
-    is removed when the application, or the enclosing :func:`scratch_scope`, ends.
+    is removed by :func:`release`, or when the application or the enclosing :func:`scratch_scope` ends.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    with _dropping_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     made = _made_in_scope.get()
     if made is None:
         file_system, location = locate(spark, path)
         file_system.deleteOnExit(location)
     else:
         made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        file_system, location = locate(table.sparkSession, _paths.pop(table))
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -64,3 +78,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in made:
             file_system, location = locate(spark, path)
             file_system.delete(location, True)
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each query in the block when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_DROP_SHUFFLES_SETTING)
+    spark.conf.set(_DROP_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES_SETTING, before)
