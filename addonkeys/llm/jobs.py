@@ -12,10 +12,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addonkeys.llm.credentials import STRONG_KINDS, scan_secrets
+from addonkeys.llm.descent import build_graph
+from addonkeys.llm.graph_search import nearest_neighbours
+from addonkeys.llm.grid_join import embedding_groups
 from addonkeys.llm.language import LanguageModel, fit_languages
 from addonkeys.llm.mixing import Mix, mix_sources
 from addonkeys.llm.packing import pack_documents
+from addonkeys.llm.quality import fit_quality, score_quality, text_statistics
+from addonkeys.llm.repeats import remove_repeats
 from addonkeys.llm.simhash import simhash_groups
+from addonkeys.llm.urls import ALLOW, BLOCK, Rule, filter_urls
+from addonkeys.runtime.scratch import materialize
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
+MIN_COSINE = 0.9
+
+QUERY_EVERY = 20
+N_NEIGHBOURS = 20
+
+MIN_QUALITY = 0.3
+
+PASSAGE_BYTES = 400
 
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
@@ -28,9 +52,36 @@ END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 
 # The number of folds, and the one that a model does not learn from.
+QUALITY_FOLD = (5, 0)
 LANGUAGE_FOLD = (4, 2)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_id, host, path, rule, verdict, blocked_alias``: whether each page is allowed or blocked, and why."""
+    return filter_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id, n_links, component_id, kept``: each vector's group of near copies."""
+    return embedding_groups(read(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``query_id, rank, vec_id, score, recall``: the nearest of all vectors to each whose id is a multiple of 20."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), N_NEIGHBOURS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted``: how likely each document is to be of good quality."""
+    statistics = materialize(text_statistics(read(spark, data_dir, "documents")))
+    model = fit_quality(statistics, read(spark, data_dir, "labels").where(~held_out(*QUALITY_FOLD)))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return score_quality(statistics, model).select(
+        "doc_id", held_out(*QUALITY_FOLD).alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, n_assign, n_access, n_hex, base_sha256, spans``: the secrets in each document.
 
@@ -62,6 +113,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mix(read(spark, data_dir, "documents")).usage()
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``: each document without any copy of a repeated passage."""
+    return remove_repeats(read(spark, data_dir, "documents"), PASSAGE_BYTES, keep_first=False).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, fingerprint, component_id``: each document's SimHash in hex, and its group of near copies."""
     groups = simhash_groups(read(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
