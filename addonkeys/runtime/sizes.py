@@ -1,29 +1,51 @@
 """Checks of size, and ways to keep large tables out of shuffles when the other side is small.
 
-"Small" is ``spark.sql.autoBroadcastJoinThreshold``. No check runs a job: they use the sizes of
-the input files and the optimizer's estimates, which count on no filter and no join to drop rows.
+"Small" is both few bytes, by ``spark.sql.autoBroadcastJoinThreshold``, and few rows. Bytes alone
+mislead, since the rows of a hot key compress best. Rows are counted only where the bytes are few.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addonkeys.runtime.scratch import materialize
 
+# A key with more rows than this is split. The setting overrides the default for a session.
+ROWS_PER_LANE_SETTING = "spark.addonkeys.rowsPerLane"
+DEFAULT_ROWS_PER_LANE = 50_000
+
+# A table has few rows if they fill at most this many lanes.
+_FEW_LANES = 10
+
+# A step of a plan that makes a number of rows that depends on the data.
+_EXPLODES = re.compile(r"Generate (?!stack\(|\w+\(array\()")
+
 
 def can_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are estimated to be small."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _small_bytes(rows.sparkSession)
+    """Whether the rows are small. The estimate of their bytes counts on no filter or join to drop any."""
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()
+    if plan.stats().sizeInBytes() > _few_bytes(spark):
+        return False
+    if reads_little(rows) and not _EXPLODES.search(plan.toString()):
+        return True
+    return rows.limit(_few_rows(spark) + 1).count() <= _few_rows(spark)
 
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether every table behind the rows is small, so that any tuning costs more than it saves."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    small = _small_bytes(rows.sparkSession)
-    return all(tables.apply(i).stats().sizeInBytes() <= small for i in range(tables.size()))
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    plans = map(leaves.apply, range(leaves.size()))
+    tables = {_Table(spark, plan.semanticHash(), plan.stats().sizeInBytes(), plan) for plan in plans}
+    if max(table.n_bytes for table in tables) > _few_bytes(spark):
+        return False
+    return max(map(_count, tables)) <= _few_rows(spark)
 
 
 def measured(rows: DataFrame, picked_by: DataFrame) -> DataFrame:
@@ -44,5 +66,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
-def _small_bytes(spark: SparkSession) -> int:
+def rows_per_lane(spark: SparkSession) -> int:
+    """The most rows of one key that the session leaves to one task."""
+    return int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+
+
+@dataclass(frozen=True)
+class _Table:
+    """An input of a plan. Reading the same files again gives an equal one."""
+
+    spark: SparkSession
+    identity: int
+    n_bytes: int
+    plan: JavaObject = field(compare=False)
+
+
+@lru_cache(maxsize=256)
+def _count(table: _Table) -> int:
+    """The rows of a table. For Parquet files this reads only their footers."""
+    dataset = getattr(table.spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    rows = DataFrame(dataset.ofRows(table.spark._jsparkSession, table.plan), table.spark)
+    return rows.select()._jdf.queryExecution().toRdd().count()
+
+
+def _few_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _few_rows(spark: SparkSession) -> int:
+    return _FEW_LANES * rows_per_lane(spark)

@@ -18,11 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addonkeys.runtime.sizes import can_broadcast, narrowed, reads_little, shuffle_partitions
-
-# A key with more rows than this is split. The setting overrides the default for a session.
-ROWS_PER_LANE_SETTING = "spark.addonkeys.rowsPerLane"
-DEFAULT_ROWS_PER_LANE = 50_000
+from addonkeys.runtime.sizes import can_broadcast, narrowed, reads_little, rows_per_lane, shuffle_partitions
 
 # Only this many of the heaviest keys get lanes. That bounds the broadcast table of lanes at 16
 # bytes a key, and any key left with one lane holds less than 1/20,000 of the work.
@@ -54,7 +50,7 @@ def spread_join(
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows for each key.
 
     ``like`` is a table that has the same hot keys as ``rows`` and is cheaper to count, such as
-    the scan that ``rows`` derives from.
+    the scan that ``rows`` derives from. The salt hashes whole rows, so filter and prune them first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup rows that are copied to lanes.")
@@ -113,7 +109,7 @@ def _is_small_lookup(side: DataFrame, on: Sequence[str]) -> bool:
 def _plan_lanes(on: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame | None:
     """``_hash, _left, _right``: how many lanes each side has for each of the heaviest keys."""
     spark = left.sparkSession
-    per_lane = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+    per_lane = rows_per_lane(spark)
     one_in = max(1, per_lane // _SAMPLED_PER_LANE)
 
     def hashes(side: DataFrame, is_left: bool) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from addonkeys.runtime.skew import ROWS_PER_LANE_SETTING
+from addonkeys.runtime.sizes import ROWS_PER_LANE_SETTING
 from addonkeys.sources.tables import COLUMNS
 
 # These make small tables take the paths of large ones: no broadcasts, and hot keys salted.

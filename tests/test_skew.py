@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from addonkeys.runtime.ordered import numbered, running
-from addonkeys.runtime.skew import ROWS_PER_LANE_SETTING, hot_keys, pair_join, spread_join
+from addonkeys.runtime.scratch import materialize
+from addonkeys.runtime.sizes import ROWS_PER_LANE_SETTING, can_broadcast
+from addonkeys.runtime.skew import hot_keys, pair_join, spread_join
 from tests.support import bag, frame, physical_plan, session_settings, tuples
 
 
@@ -84,3 +86,14 @@ def test_running_columns_carry_over_between_slices(spark, as_if_large):
     rows = frame(spark, shuffled, key="string", position="bigint", amount="bigint", mark="bigint")
     result = running(rows, ["key"], ["position"], {"total": F.col("amount")}, {"last_mark": F.col("mark")})
     assert bag(result) == bag(expected)
+
+
+def test_a_hot_key_is_split_however_well_it_compresses(spark):
+    rows = materialize(spark.range(5_000_000).selectExpr("7L AS key"))
+    assert hot_keys(rows, ["key"]) is not None
+    assert not can_broadcast(rows)
+
+
+def test_rows_that_are_exploded_from_a_small_table_are_counted_before_a_broadcast(spark):
+    few, many = (materialize(spark.range(n, n + 1)).selectExpr("explode(sequence(1, id))") for n in (10, 1_000_000))
+    assert can_broadcast(few) and not can_broadcast(many)
