@@ -75,10 +75,10 @@ def predict_block_risk(catalog: Catalog, verdicts: DataFrame) -> DataFrame:
 
 
 def held_out_auc(predictions: DataFrame) -> dict[str, float | None]:
-    """``n_test`` and the area under the ROC curve, ``auc``, which needs both verdicts to occur."""
+    """``n_test`` and the exact area under the ROC curve, ``auc``, which needs both verdicts to occur."""
     tested = predictions.where("split = 'test'").selectExpr("double(blocked) AS label", "risk")
     n_test, n_blocked = tested.selectExpr("count(*)", "count_if(label = 1)").first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
     return {"n_test": n_test, "auc": evaluator.evaluate(tested) if 0 < n_blocked < n_test else None}
 
 

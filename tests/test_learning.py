@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from addonkeys import FORMATS, Catalog
-from addonkeys.learning.block_risk import predict_block_risk
+from addonkeys.learning.block_risk import held_out_auc, predict_block_risk
 from addonkeys.learning.list_kind import predict_list_kinds
 from addonkeys.plans.estimates import expansion_review_queue, learn_block_risk, learn_list_kind
 from addonkeys.plans.ownership_sql import EXPANSION_PROVENANCE
@@ -70,3 +70,10 @@ def test_one_sided_verdicts_give_one_risk_to_all(spark, catalog):
     verdicts = table(spark, "addon_verdicts", [(1, False), (2, False), (5, True), (99, True)])
     predictions = predict_block_risk(catalog, verdicts)
     assert bag(predictions.select("risk")) == {(0.25,): 10}
+
+
+def test_the_area_under_the_curve_is_exact_for_many_distinct_scores(spark):
+    tested = spark.range(6_000).selectExpr("'test' AS split", "pmod(hash(id), 6000) < id AS blocked", "id / 6000 AS risk")
+    ranks = [rank for rank, (_, blocked, _) in enumerate(tuples(tested)) if blocked]
+    wins = sum(ranks) - sum(range(len(ranks)))
+    assert held_out_auc(tested)["auc"] == pytest.approx(wins / (len(ranks) * (6_000 - len(ranks))), rel=1e-12)
