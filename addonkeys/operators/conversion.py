@@ -70,7 +70,9 @@ def translate(
     ignore_case: bool = False,
 ) -> DataFrame:
     """The live add-ons that the list names, in the chosen formats."""
-    addons = _eligible(match(catalog, ids, kind, ignore_case), catalog, wx)
+    addons = match(catalog, ids, kind, ignore_case, outputs, only_live=True)
+    if wx:
+        addons = with_webextension(addons, catalog)
     if "user_id" in outputs:
         addons = with_primary_owner(addons, catalog)
     return project(addons, outputs)
@@ -78,7 +80,7 @@ def translate(
 
 def list_owners(ids: DataFrame, catalog: Catalog, kind: str, ignore_case: bool = False) -> DataFrame:
     """The ``user_id`` of every ownership row of every add-on that the list names."""
-    return owners_of(match(catalog, ids, kind, ignore_case), catalog).select("user_id")
+    return owners_of(match(catalog, ids, kind, ignore_case, ["id"]), catalog).select("user_id")
 
 
 def expand(
@@ -90,23 +92,20 @@ def expand(
     ignore_case: bool = False,
 ) -> DataFrame:
     """The live add-ons of all users who own an add-on that the list names. One hop only."""
-    users = involved_users(owners_of(match(catalog, ids, kind, ignore_case), catalog))
+    users = involved_users(owners_of(match(catalog, ids, kind, ignore_case, ["id"]), catalog))
     owned = measured(one_per_addon(owned_by(measured(users, picked_by=ids), catalog)), picked_by=ids)
-    reached = measured(catalog.addons.join(owned, "id"), picked_by=owned)
-    return project(_eligible(reached, catalog, wx), outputs, expanded=True)
+    addons = live(catalog.addons).drop(*{"guid", "slug"} - set(outputs))
+    reached = measured(addons.join(owned, "id"), picked_by=owned)
+    return project(with_webextension(reached, catalog) if wx else reached, outputs, expanded=True)
 
 
 def project(addons: DataFrame, outputs: Sequence[str], expanded: bool = False) -> DataFrame:
-    """The chosen formats in the chosen order. An expansion to several also shows ``user_id``."""
+    """The chosen formats in the chosen order, repeats included. An expansion to several also shows ``user_id``."""
     _check_outputs(outputs)
     shows_owner = expanded and len(outputs) > 1 and "user_id" not in outputs
     return addons.select(*outputs, "user_id") if shows_owner else addons.select(*outputs)
 
 
-def _eligible(addons: DataFrame, catalog: Catalog, wx: bool) -> DataFrame:
-    return with_webextension(live(addons), catalog) if wx else live(addons)
-
-
 def _check_outputs(outputs: Sequence[str]) -> None:
-    if not outputs or not set(outputs) <= set(FORMATS) or len(set(outputs)) < len(outputs):
-        raise ValueError(f"Outputs must be one or more different formats of {FORMATS}, not {outputs!r}.")
+    if not outputs or not set(outputs) <= set(FORMATS):
+        raise ValueError(f"Outputs must be one or more of {FORMATS}, not {outputs!r}.")

@@ -54,19 +54,34 @@ def keyed_by_shape(ids: DataFrame) -> DataFrame:
     return with_key(classify(ids))
 
 
-def match(catalog: Catalog, ids: DataFrame, kind: str, ignore_case: bool = False) -> DataFrame:
-    """The add-ons, live or not, that a list names; each once, however often it is named.
+def match(
+    catalog: Catalog,
+    ids: DataFrame,
+    kind: str,
+    ignore_case: bool = False,
+    formats: Sequence[str] = KINDS,
+    only_live: bool = False,
+) -> DataFrame:
+    """``id`` and the other ``formats`` of the add-ons that a list names; each once, however often it is named.
 
     ``kind`` is one of the four formats, or ``mixed`` to match each value by its own shape. A user
     id names all add-ons that the user owns.
     """
-    return measured(_join_list(catalog, ids, kind, ignore_case, "left_semi"), picked_by=ids)
+    shown = [name for name in KINDS if name == "id" or name in formats]
+    addons = live(catalog.addons) if only_live else catalog.addons
+    # Nothing is pushed through a salted join, and blanks, which never match, would be its hottest keys.
+    if kind in ("guid", "slug"):
+        addons = addons.where(is_filled(kind))
+    addons = addons.select(*[name for name in KINDS if name in (*shown, kind)])
+    return measured(_join_list(addons, catalog, ids, kind, ignore_case, "left_semi").select(*shown), picked_by=ids)
 
 
 def flag_seeds(catalog: Catalog, ids: DataFrame, kind: str) -> DataFrame:
-    """All add-ons, with ``is_seed`` saying whether :func:`match` finds them."""
-    flagged = _join_list(catalog, ids, kind, False, "left")
-    return flagged.withColumn("is_seed", F.col("is_seed").isNotNull())
+    """``id, is_seed, is_live`` for all add-ons; ``is_seed`` says whether :func:`match` finds them."""
+    addons = catalog.addons.select("id", is_live().alias("is_live"), *{kind} & {"guid", "slug"})
+    return _join_list(addons, catalog, ids, kind, False, "left").selectExpr(
+        "id", "is_seed IS NOT NULL AS is_seed", "is_live"
+    )
 
 
 def match_any_case(keyed: DataFrame, addons: DataFrame) -> DataFrame:
@@ -81,7 +96,9 @@ def match_any_case(keyed: DataFrame, addons: DataFrame) -> DataFrame:
     )
 
 
-def _join_list(catalog: Catalog, ids: DataFrame, kind: str, ignore_case: bool, how: str) -> DataFrame:
+def _join_list(
+    addons: DataFrame, catalog: Catalog, ids: DataFrame, kind: str, ignore_case: bool, how: str
+) -> DataFrame:
     """Join the add-ons to the distinct values of a list; an outer join adds ``is_seed`` or null."""
 
     def comparable(text: str) -> Column:
@@ -103,4 +120,7 @@ def _join_list(catalog: Catalog, ids: DataFrame, kind: str, ignore_case: bool, h
     else:
         raise ValueError(f"The input kind must be 'mixed' or among {FORMATS}, not {kind!r}.")
     listed = values.toDF("value").distinct().withColumn("is_seed", F.lit(True))
-    return spread_join(catalog.addons.withColumn("value", compared), listed, ["value"], how).drop("value")
+    addons = addons.withColumn("value", compared)
+    # Ids are unique, so only a guid or a slug can be a hot key.
+    joined = spread_join(addons, listed, ["value"], how) if kind in ("guid", "slug") else addons.join(listed, "value", how)
+    return joined.drop("value")

@@ -17,8 +17,7 @@ from addonkeys.sources.catalog import Catalog
 
 def seeded_edges(ids: DataFrame, catalog: Catalog, kind: str) -> DataFrame:
     """``id, user_id, is_seed, is_live``: all ownership edges, with the list's add-ons marked."""
-    addons = flag_seeds(catalog, ids, kind).select("id", "is_seed", is_live().alias("is_live"))
-    return ownership_edges(catalog, addons)
+    return ownership_edges(catalog, flag_seeds(catalog, ids, kind))
 
 
 def involvement(ids: DataFrame, catalog: Catalog, kind: str) -> DataFrame:
@@ -77,7 +76,7 @@ def portfolios(catalog: Catalog) -> DataFrame:
         F.count_if("is_live").alias("n_live"),
         F.count_if(F.col("is_live") & F.col("has_webextension")).alias("n_live_wx"),
     )
-    co_owners = _count_co_owners(materialize(_teams(holdings.where(exists).select("id", "user_id"))))
+    co_owners = _count_co_owners(materialize(distinct_teams(holdings.where(exists).select("id", "user_id"))))
     return counts.join(co_owners, "user_id", "left").fillna({"n_co_owners": 0})
 
 
@@ -89,7 +88,7 @@ def co_owner_pairs(catalog: Catalog) -> DataFrame:
     """
     edges = materialize(ownership_edges(catalog))
     n_owned = edges.groupBy("user_id").agg(F.count("*").alias("n_owned"))
-    teams = materialize(spread_join(_teams(edges), n_owned, ["user_id"], like=edges))
+    teams = materialize(spread_join(distinct_teams(edges), n_owned, ["user_id"], like=edges))
     first = teams.selectExpr("id", "n_copies", "user_id AS user_a", "n_owned AS n_a")
     second = teams.selectExpr("id", "user_id AS user_b", "n_owned AS n_b")
     return (
@@ -101,7 +100,7 @@ def co_owner_pairs(catalog: Catalog) -> DataFrame:
     )
 
 
-def _teams(edges: DataFrame) -> DataFrame:
+def distinct_teams(edges: DataFrame) -> DataFrame:
     """``id, user_id, size, n_copies``: the members of each distinct set of two or more owners."""
     teams = one_of_each(fingerprints(edges, "id", "user_id").where("size > 1"), "id")
     return spread_join(edges, teams.select("id", "size", "n_copies"), ["id"])

@@ -94,7 +94,8 @@ def convert_files(
 
 def publish_conversion(ids: DataFrame, converted: DataFrame, output: JobOutput) -> DataFrame:
     """Write a conversion as the table ``result`` and the text ``export``, and report its shortfall."""
-    result = output.write(converted)
+    # A format may be shown twice, but a table has each column once.
+    result = output.write(converted.select(*dict.fromkeys(converted.columns))).select(*converted.columns)
     write_lines(result, output.path("export"))
     counts = shortfall(ids, result).first()
     output.report(**counts.asDict())

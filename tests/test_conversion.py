@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from addonkeys import Catalog, MixedListError, convert, expand, identifiers_from, shortfall, translate, unmatched
-from tests.support import bag, frame, largest_shuffle, physical_plan, session_settings, tuples
+from tests.support import bag, frame, largest_shuffle, physical_plan, session_settings, tuples, write_tables
 
 EXPAND, WX = {"by_owner": True}, {"wx": True}
 
@@ -28,6 +28,7 @@ CASES = {
     "a seed without owners vanishes": ("id", ["6"], "id", EXPAND, [], 1),
     "expanding goes before listing owners": ("id", ["1"], "user_id", EXPAND, [(10,), (10,), (20,)], 0),
     "an expansion shows the owner once": ("id", ["0"], "id user_id", EXPAND, [(0, 60)], 0),
+    "shows a format as often as it is chosen": ("id", ["1"], "user_id user_id", {}, [(10, 10)], 0),
     "a user id matches at any position": ("user_id", ["20"], "id user_id", {}, [(1, 10), (2, 20)], 0),
     "ids are digits only": ("id", ["001", "3abc", " 2", "99999999999999999999"], "id", {}, [(1,)], 3),
     "case counts": ("slug", ["ALPHA", "2048"], "id", {}, [(7,)], 1),
@@ -53,7 +54,7 @@ def test_a_mixed_list_is_refused_unless_declared(spark, catalog):
 
 
 @pytest.mark.parametrize(
-    "kind, outputs", [("name", ["id"]), ("id", []), ("id", ["name"]), ("id", ["id", "id"]), ("id", "id")]
+    "kind, outputs", [("name", ["id"]), ("id", []), ("id", ["name"]), ("id", "id")]
 )
 def test_bad_options_are_refused(spark, catalog, kind, outputs):
     with pytest.raises(ValueError):
@@ -101,6 +102,18 @@ def test_filters_reach_the_scans(spark, catalog):
         assert pushed in plan
 
 
+@pytest.mark.parametrize("kind, read", [("guid", "id:bigint,guid:string"), ("slug", "id:bigint,guid:string,slug:string")])
+@pytest.mark.parametrize("common_name", [None, "@hot"])
+def test_filters_and_pruning_reach_the_scans_of_a_large_catalog(spark, tmp_path, as_if_large, kind, read, common_name):
+    addons = [(n, *[common_name if n % 2 else f"@{n}"] * 2) for n in range(200)]
+    catalog = Catalog.from_parquet(spark, write_tables(tmp_path, addons=addons))
+    result = translate(identifiers_from(spark, ["@4", "@hot"]), catalog, kind, ["id"])
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(result)
+    assert f"ReadSchema: struct<{read}>" in plan and "Not(StringStartsWith(guid" in plan
+    assert ("_lane" in plan, result.count()) == ((True, 101) if common_name else (False, 1))
+
+
 @pytest.mark.parametrize("options", [WX, EXPAND | WX])
 def test_a_short_list_does_not_shuffle_a_large_catalog(spark, sample_dir, options):
     catalog = Catalog.from_parquet(spark, sample_dir)
