@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from addonkeys.graph.pointers import walk_to_end
 from addonkeys.operators.matching import live, match
+from addonkeys.operators.owners import distinct_teams
 from addonkeys.operators.ownership import ownership_edges
 from addonkeys.runtime.ordered import running
 from addonkeys.runtime.scratch import materialize
@@ -27,8 +28,8 @@ def ownership_communities(catalog: Catalog, min_strength: float = 0.25) -> DataF
 
     Each user follows the more prolific co-owner to whom they have the strongest tie, if it reaches
     ``min_strength`` and is nearly as strong as any tie they have. The user at the end of that chain
-    leads the team. An add-on goes to the team that has most of its owners, and between equals to the
-    one with the least prolific owner. Owners of nothing else count only if there are no others.
+    leads the team. Each user has one vote, shared equally among all that they own, and an add-on
+    goes to the team that gives it the most. So a prolific account outvotes nobody.
 
     A community is named by its smallest add-on and never spans two ownership groups. An add-on
     without owners is a community of its own, without a lead.
@@ -36,15 +37,15 @@ def ownership_communities(catalog: Catalog, min_strength: float = 0.25) -> DataF
     edges = materialize(ownership_edges(catalog))
     n_owned = edges.groupBy("user_id").agg(F.count("*").alias("n_owned"))
     edges = materialize(spread_join(edges, n_owned, ["user_id"]))
-    follows = materialize(_strongest_ties(edges.where("n_owned > 1"), min_strength))
+    follows = materialize(_strongest_ties(edges, min_strength))
     leads = walk_to_end(follows).selectExpr("node AS user_id", "target AS lead")
 
     placed = materialize(
         spread_join(edges, leads, ["user_id"], "left")
         .groupBy("id", F.coalesce("lead", "user_id").alias("lead_user_id"))
-        .agg(F.expr("count_if(n_owned > 1) AS n_owners"), F.min("n_owned").alias("n_owned"))
+        .agg(F.expr("sum(CAST(1 / n_owned AS decimal(28, 18))) AS votes"))
         .groupBy("id")
-        .agg(F.expr("min_by(lead_user_id, struct(-n_owners, n_owned, lead_user_id)) AS lead_user_id"))
+        .agg(F.expr("min_by(lead_user_id, struct(-votes, lead_user_id)) AS lead_user_id"))
     )
     teams = placed.groupBy("lead_user_id").agg(F.min("id").alias("community_id"), F.count("*").alias("n_addons"))
     return catalog.addons.join(spread_join(placed, teams, ["lead_user_id"]), "id", "left").selectExpr(
@@ -56,7 +57,7 @@ def expand_by_community(ids: DataFrame, catalog: Catalog, kind: str, communities
     """``id, guid, slug, community_id, n_seeds``: the live add-ons of the listed add-ons' teams."""
     members = communities.select("id", "community_id")
     seeded = (
-        members.join(match(catalog, ids, kind), "id", "left_semi")
+        members.join(match(catalog, ids, kind, formats=["id"]), "id", "left_semi")
         .groupBy("community_id")
         .agg(F.count("*").alias("n_seeds"))
     )
@@ -66,33 +67,47 @@ def expand_by_community(ids: DataFrame, catalog: Catalog, kind: str, communities
 def _strongest_ties(edges: DataFrame, min_strength: float) -> DataFrame:
     """``node, target``: for each user who has one, the more prolific co-owner to follow.
 
-    The strength of a tie is the cosine of the two portfolios. An add-on's owners are lined up by
-    portfolio size and only neighbours in that line are tried, so an add-on with many owners gives
-    as many ties and not their square. Shared add-ons are counted from the smaller portfolio.
+    The strength of a tie is the cosine of the two portfolios. Of users with equally many add-ons,
+    the one with the smaller id counts as more prolific, so that no chain is a cycle.
     """
-    ahead = {"ahead": F.struct("user_id", "n_owned")}
-    ties = (
-        running(edges, ["id"], [-F.col("n_owned"), "user_id"], previous=ahead)
-        .where("ahead IS NOT NULL")
-        .selectExpr("user_id", "ahead.user_id AS target", "sqrt(double(n_owned) * ahead.n_owned) AS scale")
-        .distinct()
-    )
-    owned = edges.select("user_id", "id")
-    to_check = pair_join(materialize(ties), owned, ["user_id"])
-    strengths = (
-        spread_join(to_check, owned.toDF("target", "id"), ["target", "id"], "left_semi")
-        .groupBy("user_id", "target", "scale")
-        .agg(F.expr("count(*) / scale AS strength"))
-        .where(F.col("strength") >= min_strength)
-    )
-    # A tie counts toward the best of both its users, but only the less prolific one can follow it.
+    is_upward = "(n_theirs, user_id) > (n_owned AS n_theirs, partner AS user_id)"
     return (
-        strengths.selectExpr("stack(2, user_id, target, target, NULL) AS (node, target)", "strength")
-        .groupBy("node")
-        .agg(
-            F.expr("max(IF(target IS NULL, NULL, struct(strength, target))) AS upward"),
-            F.max("strength").alias("best"),
-        )
+        _ties(edges)
+        .withColumn("strength", F.expr("n_shared / sqrt(double(n_owned) * n_theirs)"))
+        .where(F.col("strength") >= min_strength)
+        .groupBy("user_id")
+        .agg(F.expr(f"max(IF({is_upward}, struct(strength, partner), NULL)) AS upward"), F.max("strength").alias("best"))
         .where(F.col("upward.strength") >= _SHARE_OF_BEST_TIE * F.col("best"))
-        .select("node", "upward.target")
+        .selectExpr("user_id AS node", "upward.partner AS target")
+    )
+
+
+def _ties(edges: DataFrame) -> DataFrame:
+    """``user_id, n_owned, partner, n_theirs, n_shared`` with exact counts, for every tie that may be a user's strongest.
+
+    Add-ons with the same owners are one *crew*. A user meets everyone in all their crews but the
+    largest. Those who share only the largest share equally much, so two of them are enough: the
+    least prolific of all, and the least prolific above the user. A huge crew is never paired up.
+    """
+    crews = materialize(distinct_teams(edges))
+    largest = crews.groupBy("user_id").agg(F.max_by("id", F.struct("size", "id")).alias("largest"))
+    seats = materialize(spread_join(crews, largest, ["user_id"]))
+    members = crews.selectExpr("id", "user_id AS partner", "n_owned AS n_theirs")
+    user = ["user_id", "n_owned", "largest"]
+    met = pair_join(seats.where("id != largest"), members, ["id"]).select(*user, "partner", "n_theirs", "n_copies")
+
+    member, line = F.expr("struct(user_id AS partner, n_owned AS n_theirs)"), [-F.col("n_owned"), F.col("user_id")]
+    last_in_line = crews.groupBy("id").agg(F.max_by(member, F.struct(*line)).alias("last"))
+    lined_up = running(seats, ["id"], line, previous={"ahead": member}).where("id = largest")
+    nearest = spread_join(lined_up, last_in_line, ["id"], like=seats).selectExpr(*user, "inline(array(ahead, last))", "0L")
+
+    counted = (
+        met.union(nearest)
+        .where("partner != user_id")
+        .groupBy(*user, "partner", "n_theirs")
+        .agg(F.sum("n_copies").alias("n_met"))
+    )
+    in_largest = crews.selectExpr("id AS largest", "user_id AS partner", "n_copies")
+    return spread_join(materialize(counted), in_largest, ["largest", "partner"], "left").withColumn(
+        "n_shared", F.col("n_met") + F.zeroifnull("n_copies")
     )

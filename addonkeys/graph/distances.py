@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addonkeys.runtime.scratch import materialize
+from addonkeys.runtime.scratch import materialize, release
 from addonkeys.runtime.skew import spread_join
 
 # Nodes with more neighbours stay in the graph, which bounds the shortcuts that a removal adds.
@@ -25,7 +25,8 @@ def shortest_distances(links: DataFrame, origin: Column) -> DataFrame:
     removals: list[DataFrame] = []
     while not (removed := materialize(_removable(arcs, origin, seed=len(removals)))).isEmpty():
         removals.append(removed)
-        arcs = materialize(_bypass(arcs, removed))
+        spent, arcs = arcs, materialize(_bypass(arcs, removed))
+        release(spent)
 
     start = links.sparkSession.range(1).select(origin.alias("node"), F.col("id").alias("distance"))
     distances = _search(arcs, start)

@@ -1,4 +1,4 @@
-"""How far, and how strongly, a list reaches into the catalog through shared owners."""
+"""How far a list reaches into the catalog through shared owners."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from addonkeys.graph.distances import shortest_distances
 from addonkeys.operators.matching import live, match
-from addonkeys.operators.owners import seeded_edges
 from addonkeys.operators.ownership import involved_users, ownership_edges
 from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize
@@ -15,9 +14,6 @@ from addonkeys.runtime.sizes import measured
 from addonkeys.runtime.skew import spread_join
 from addonkeys.sources.catalog import Catalog
 
-# Steps within one plan share their shuffles of the edges, but long plans are slow to optimize.
-_STEPS_PER_WRITE = 2
-
 
 def expand_transitively(ids: DataFrame, catalog: Catalog, kind: str, search_hops: int = 24) -> DataFrame:
     """``id, guid, hops``: every live add-on that a chain of shared owners links to the list.
@@ -27,7 +23,7 @@ def expand_transitively(ids: DataFrame, catalog: Catalog, kind: str, search_hops
     ``search_hops``. Whatever lies beyond is left to :func:`shortest_distances`.
     """
     edges = materialize(ownership_edges(catalog))
-    levels = [materialize(match(catalog, ids, kind).selectExpr("id", "0L AS hops"))]
+    levels = [materialize(match(catalog, ids, kind, formats=["id"]).selectExpr("id", "0L AS hops"))]
     while not levels[-1].isEmpty():
         if len(levels) > search_hops:
             levels.append(_all_beyond(levels, edges))
@@ -36,47 +32,6 @@ def expand_transitively(ids: DataFrame, catalog: Catalog, kind: str, search_hops
     return live(catalog.addons).join(union_all(*levels), "id").select("id", "guid", "hops")
 
 
-def seed_proximity(
-    ids: DataFrame, catalog: Catalog, kind: str, iterations: int = 20, damping: float = 0.85
-) -> DataFrame:
-    """``id, is_seed, score``: personalized PageRank of the live add-ons, where it is positive.
-
-    Listed add-ons start at 1. In each iteration every add-on and user hands ``damping`` of its
-    score in equal parts to its neighbours, and each listed add-on gains ``1 - damping``.
-
-    Scores only ever cross between add-ons and users. After an even number of iterations the
-    add-ons therefore depend on just one of the two sides of each iteration, and only that side is
-    computed.
-    """
-    if iterations < 2 or iterations % 2:
-        raise ValueError("The number of iterations must be even and positive.")
-    edges = materialize(seeded_edges(ids, catalog, kind))
-    base, received = F.bool_or("is_seed").cast("double"), damping * F.zeroifnull(F.sum("part"))
-    n_edges = F.count("*")
-
-    def offered(parts: DataFrame, node: str) -> DataFrame:
-        """All edges, with the part of its score that the node on one end sends along each."""
-        return spread_join(edges, parts.select(node, "part").where("part > 0"), [node], "left")
-
-    addons = edges.groupBy("id").agg((base / n_edges).alias("part"))
-    for step in range(1, iterations // 2 + 1):
-        users = offered(addons, "id").groupBy("user_id").agg((received / n_edges).alias("part"))
-        score = (1 - damping) * base + received
-        addons = (
-            offered(users, "user_id")
-            .groupBy("id")
-            .agg(
-                F.bool_or("is_seed").alias("is_seed"),
-                F.bool_or("is_live").alias("is_live"),
-                score.alias("score"),
-                (score / n_edges).alias("part"),
-            )
-        )
-        if step % _STEPS_PER_WRITE == 0:
-            addons = materialize(addons)
-    return addons.where("is_live AND score > 0").select("id", "is_seed", "score")
-
-
 def _owners(addons: DataFrame, edges: DataFrame) -> DataFrame:
     return measured(involved_users(spread_join(edges, addons.select("id"), ["id"], "left_semi")), picked_by=addons)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from addonkeys.graph import communities, components, pointers, reach
+from addonkeys.graph import communities, components, pointers, proximity, reach
 from addonkeys.operators import owners
 from addonkeys.plans.inputs import lines_declared_as
 from addonkeys.runtime.scratch import materialize
@@ -38,7 +38,7 @@ def expand_transitive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score add-ons by how closely ownership ties them to the guids, to review an expansion in order."""
-    return reach.seed_proximity(*_guids_and_catalog(spark, data_dir), "guid")
+    return proximity.seed_proximity(*_guids_and_catalog(spark, data_dir), "guid")
 
 
 def ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from addonkeys.graph.communities import expand_by_community, ownership_communiti
 from addonkeys.graph.components import connected_components
 from addonkeys.graph.distances import shortest_distances
 from addonkeys.graph.pointers import walk_to_end
-from addonkeys.graph.reach import expand_transitively, seed_proximity
+from addonkeys.graph.proximity import seed_proximity
+from addonkeys.graph.reach import expand_transitively
 from addonkeys.runtime.scratch import materialize
 from tests.support import bag, frame, tuples, write_tables
 
@@ -125,3 +126,21 @@ def test_an_account_on_only_a_few_tight_teams_does_not_merge_them(spark, tmp_pat
         owners[addon].append(999)
     communities = ownership_communities(owned_catalog(spark, tmp_path, owners))
     assert grouped(tuples(communities.select("id", "community_id"))) == set(teams)
+
+
+def test_an_account_shared_by_lone_developers_does_not_merge_them(spark, tmp_path):
+    catalog = owned_catalog(spark, tmp_path, {n: [n, 9999] for n in range(200)})
+    communities = materialize(ownership_communities(catalog))
+    assert bag(communities) == bag([(n, n, n, 1) for n in range(200)])
+    assert [row.id for row in expand_by_community(identifiers_from(spark, [7]), catalog, "id", communities).collect()] == [7]
+
+
+def test_the_strongest_tie_counts_wherever_guests_sort(spark, tmp_path):
+    owners, teams = {}, []
+    for base, guest_portfolio in [(1000, 1), (2000, 5), (3000, 8)]:
+        first, second, guests = base, base + 99, range(base + 1, base + 5)
+        team = {guest: [first, second, guest] for guest in guests} | {base + 5: [first], base + 6: [first], base + 7: [second]}
+        owners |= team | {guest + 100 * n: [guest] for guest in guests for n in range(1, guest_portfolio)}
+        teams.append(frozenset(team))
+    communities = ownership_communities(owned_catalog(spark, tmp_path, owners))
+    assert set(teams) <= grouped(tuples(communities.select("id", "community_id")))
