@@ -11,7 +11,7 @@ from addonkeys.runtime.frames import union_all
 from addonkeys.sinks.output import JobOutput
 from addonkeys.sinks.snapshot import write_snapshot
 from addonkeys.sources.catalog import CATALOG_TABLES, Catalog
-from addonkeys.sources.tables import check_table
+from addonkeys.sources.schema_check import check_table
 
 
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,14 +38,18 @@ COLUMNS = {
         "slug": "string",
         "changed_at": "timestamp",
     },
+    "ownership_changes": {
+        "change_id": "bigint",
+        "addon_id": "bigint",
+        "user_id": "bigint",
+        "op": "string",
+        "position": "int",
+        "changed_at": "timestamp",
+    },
     "addon_verdicts": {"addon_id": "bigint", "blocked": "boolean"},
 }
 
 
-class SchemaError(ValueError):
-    """A table lacks a declared column or has it with another type."""
-
-
 def schema_of(name: str) -> str:
     """The declared schema of a table, as DDL."""
     return ", ".join(f"{column} {data_type}" for column, data_type in COLUMNS[name].items())
@@ -59,19 +63,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the submitted lists, one row for each delivered line."""
     return read_table(spark, data_dir, "identifier_lines")
-
-
-def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise :class:`SchemaError` unless the table's files have all declared columns and types.
-
-    Reading with a declared schema is no such check: it fills a missing column with nulls.
-    """
-    stored = spark.read.option("mergeSchema", True).parquet(f"{data_dir}/{name}.parquet")
-    found = dict(stored.dtypes)
-    faults = [
-        f"{column} should be {data_type} but is {found.get(column, 'missing')}"
-        for column, data_type in COLUMNS[name].items()
-        if found.get(column) != data_type
-    ]
-    if faults:
-        raise SchemaError(f"Table {name}: {'; '.join(faults)}.")
