@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Where times are compared as microseconds, these stand in for open ends.
+BEFORE_ALL, AFTER_ALL = -(2**63), 2**63 - 1
+
 
 def micros(length: timedelta) -> int:
     """A length of time in microseconds, the unit of Spark's timestamps."""
@@ -24,6 +27,11 @@ def utc_date(column: str) -> Column:
     return F.date_from_unix_date(period_no(column, timedelta(days=1)).cast("int"))
 
 
+def utc_days(rows: DataFrame, column: str) -> set[date]:
+    """The UTC dates on which a column's timestamps fall."""
+    return {day for (day,) in rows.select(utc_date(column)).distinct().collect()}
+
+
 def utc_hour(column: str) -> Column:
     """The first instant of the UTC hour that holds a timestamp."""
     hour = timedelta(hours=1)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from addonkeys.functions.times import AFTER_ALL
+from addonkeys.operators.history import with_interval
 from addonkeys.operators.matching import KEY, addon_names, keyed_as_declared, live
 from addonkeys.operators.partitioning import distinct_lines
 from addonkeys.runtime.frames import union_all
@@ -18,9 +20,6 @@ from addonkeys.runtime.ordered import running
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import spread_join
 
-# Times are compared as microseconds, with these in place of open ends.
-_BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
-
 _RESULT = ("list_id", "line_no", "n_matches", "id")
 
 
@@ -31,27 +30,22 @@ def resolve_as_of(lines: DataFrame, periods: DataFrame, busy_above: int = 32) ->
     repeatedly, so it should be a stored table. A name counts as busy if more than ``busy_above``
     of its spans have a start or an end; this changes the plan and not the result.
     """
-    spans = addon_names(live(periods)).select(
-        *KEY,
-        "id",
-        F.coalesce(F.unix_micros("valid_from"), F.lit(_BEFORE_ALL)).alias("since"),
-        F.coalesce(F.unix_micros("valid_to"), F.lit(_AFTER_ALL)).alias("until"),
-        F.expr("valid_from IS NULL AND valid_to IS NULL AS is_endless"),
+    spans = addon_names(with_interval(live(periods))).selectExpr(
+        *KEY, "id", "since", "until", "valid_from IS NULL AND valid_to IS NULL AS is_endless"
     )
     keyed = keyed_as_declared(lines).withColumn("at", F.unix_micros("sent_at"))
     passing = spans.where("NOT is_endless")
-    busy = passing.groupBy(*KEY).count().where(F.col("count") > busy_above).select(*KEY)
+    busy = materialize(passing.groupBy(*KEY).count().where(F.col("count") > busy_above).select(*KEY))
     if busy.isEmpty():
         return _from_gathered_spans(keyed, spans).select(*_RESULT)
 
-    busy = materialize(busy)
-    few_spans = union_all(spans.where("is_endless"), spread_join(passing, busy, KEY, "left_anti"))
-    answered = materialize(_from_gathered_spans(keyed, few_spans))
-    timeline = materialize(_timeline(spread_join(passing, busy, KEY, "left_semi")))
-    return union_all(
-        spread_join(answered, busy, KEY, "left_anti").select(*_RESULT),
-        _add_timeline(spread_join(answered, busy, KEY, "left_semi"), timeline),
-    )
+    def of_names(rows: DataFrame, are_busy: bool) -> DataFrame:
+        return spread_join(rows, busy, KEY, "left_semi" if are_busy else "left_anti")
+
+    keyed = keyed.select("list_id", "line_no", *KEY, "at")
+    ordinary = _from_gathered_spans(of_names(keyed, False), of_names(spans, False))
+    begun = _from_gathered_spans(materialize(of_names(keyed, True)), of_names(spans.where("is_endless"), True))
+    return union_all(ordinary.select(*_RESULT), _add_timeline(begun, materialize(_timeline(of_names(passing, True)))))
 
 
 def _from_gathered_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
@@ -75,7 +69,7 @@ def _add_timeline(answered: DataFrame, timeline: DataFrame) -> DataFrame:
     """Add to each line's matches those of the last step of the timeline at or before its time."""
     steps = timeline.select(*KEY, "at", "step", F.struct("n_matches", "id").alias("from_here"))
     in_order = running(
-        union_all(answered.withColumn("step", F.lit(_AFTER_ALL)), steps),
+        union_all(answered.withColumn("step", F.lit(AFTER_ALL)), steps),
         KEY,
         ["at", "step", "list_id", "line_no"],
         previous={"more": F.col("from_here")},

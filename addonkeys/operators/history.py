@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from addonkeys.functions.times import AFTER_ALL, BEFORE_ALL
 from addonkeys.operators.matching import KEY, addon_names, keyed_as_declared, live
 from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.ordered import running
@@ -88,6 +89,16 @@ def name_periods(addons: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all(periods, untouched.selectExpr("id", "1L AS period_no", "guid", "slug"))
 
 
+def with_interval(periods: DataFrame) -> DataFrame:
+    """Add ``since, until`` to :func:`name_periods`: their bounds in microseconds, never null."""
+    return periods.withColumns(
+        {
+            "since": F.coalesce(F.unix_micros("valid_from"), F.lit(BEFORE_ALL)),
+            "until": F.coalesce(F.unix_micros("valid_to"), F.lit(AFTER_ALL)),
+        }
+    )
+
+
 def resolution_drift(lines: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The declared values whose smallest live match differs between two add-on tables.
 

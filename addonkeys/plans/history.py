@@ -1,25 +1,42 @@
-"""Jobs that apply the change feed to the catalog."""
+"""Jobs that apply the change feeds to the catalog."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from addonkeys.operators import as_of, history
+from addonkeys.operators import as_of, expansion_as_of, history, owner_history
+from addonkeys.operators.lists import convert_declared_lists
 from addonkeys.runtime.scratch import materialize
 from addonkeys.sinks.addon_copy import AddonCopy
+from addonkeys.sinks.current_catalog import CurrentCatalog
 from addonkeys.sinks.output import JobOutput
+from addonkeys.sources.catalog import Catalog
 from addonkeys.sources.tables import read_lines, read_table
 
 
 def catalog_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the changes into a stored copy of the add-on table. Safe to run again at any point."""
     addons, changes = _addons_and_changes(spark, data_dir)
-    copy = AddonCopy(JobOutput(spark, out_dir).folder, addons)
+    copy = AddonCopy(spark, JobOutput(spark, out_dir).folder)
+    copy.load(addons)
     copy.merge(changes)
-    copy.compact()
     return copy.current()
 
 
+def convert_current_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring a stored catalog up to date from both change feeds, and convert each declared list against it.
+
+    The lists are published as the table ``converted``. The catalog stays in the folder ``catalog``,
+    where :class:`CurrentCatalog` and the command line open it for later conversions.
+    """
+    output = JobOutput(spark, out_dir)
+    current = CurrentCatalog(spark, output.path("catalog"))
+    current.load(Catalog.from_parquet(spark, data_dir))
+    current.merge(read_table(spark, data_dir, "addon_changes"), read_table(spark, data_dir, "ownership_changes"))
+    current.compact()
+    return output.publish(convert_declared_lists(read_lines(spark, data_dir), current.open()), "converted")
+
+
 def identifier_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the table ``history``: which guid and slug each add-on had, and when."""
     periods = history.name_periods(*_addons_and_changes(spark, data_dir))
@@ -32,6 +49,20 @@ def resolve_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_of.resolve_as_of(read_lines(spark, data_dir), periods)
 
 
+def expand_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expand the declared lines by the owners that their add-ons had when each line was sent."""
+    periods = materialize(history.name_periods(*_addons_and_changes(spark, data_dir)))
+    ownership = Catalog.from_parquet(spark, data_dir).ownership
+    tenures = materialize(owner_history.tenures(ownership, read_table(spark, data_dir, "ownership_changes")))
+    return expansion_as_of.expand_as_of(read_lines(spark, data_dir), periods, tenures)
+
+
+def ownership_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the add-ons that changed hands entirely, and how many each new owner has collected."""
+    changes = read_table(spark, data_dir, "ownership_changes")
+    return owner_history.handovers(Catalog.from_parquet(spark, data_dir), changes)
+
+
 def resolution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the identifiers whose answer the changes alter, so that stored results can be renewed."""
     addons, changes = _addons_and_changes(spark, data_dir)

@@ -54,7 +54,8 @@ def stream_expand(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a stored copy of the add-on table current from changes that come late and repeat."""
-    copy = AddonCopy(JobOutput(spark, out_dir).folder, read_table(spark, data_dir, "addons"))
+    copy = AddonCopy(spark, JobOutput(spark, out_dir).folder)
+    copy.load(read_table(spark, data_dir, "addons"))
     follow_changes(_changes(spark, data_dir), copy).awaitTermination()
     return copy.states()
 

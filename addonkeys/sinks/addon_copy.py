@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from addonkeys.operators.history import STATE_SCHEMA, changed_states, initial_states, latest_states
 from addonkeys.sinks.stored import StoredTable
 
 
 class AddonCopy:
-    """Opens the copy in ``folder``, and fills it from ``addons`` if there is none yet.
+    """The copy in ``folder``.
 
     Each row remembers the change that wrote it, and a deleted add-on stays as a marker. So changes
     may be merged in any order and any number of times: an older one never undoes a newer one.
     """
 
-    def __init__(self, folder: str, addons: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._table = StoredTable(addons.sparkSession, f"{folder}/addons", STATE_SCHEMA, latest_states)
+        self._table = StoredTable(spark, f"{folder}/addons", STATE_SCHEMA, latest_states, key=["id"])
+
+    def load(self, addons: DataFrame) -> None:
+        """Fill the copy from ``addons``, unless there is one already."""
         if not self._table.exists():
             self._table.replace(initial_states(addons))
 

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
+from datetime import date
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from addonkeys.runtime.files import exists, names_in
+from addonkeys.functions.times import utc_date
+from addonkeys.runtime.files import exists, locate, names_in
+from addonkeys.runtime.skew import spread_join
 
-_COMMIT_FOLDER = re.compile(r"(?P<number>\d+)-(?P<extent>added|whole)-[0-9a-f]+")
+_COMMIT_FOLDER = re.compile(r"(?P<number>\d+)-(?:added|(?P<whole>whole)|tier(?P<tier>\d+)from(?P<first>\d+))-[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
+    """A folder that stands for the commits from ``first`` to ``number``."""
+
     number: int
-    is_whole: bool
+    # 0 for rows as they were added, one more for each time they were merged, infinite for a whole table.
+    tier: float
+    first: int
     path: str
 
 
@@ -27,9 +36,16 @@ class StoredTable:
     A commit is one Spark write into a new folder and counts once Spark has marked it complete, so
     a stopped job leaves nothing to repair. A table has one writer at a time.
 
-    ``merge`` turns added rows into upserts: it reduces any number of rows to one for each key. It
-    is applied within a commit on writing and across commits on reading, so a write costs only
-    what it adds. Once a read would merge more than ``most_commits``, the table is compacted.
+    ``merge`` turns added rows into upserts: it reduces any number of rows to those that count. It
+    is applied within a commit on writing and across commits on reading. If it never looks beyond
+    rows that are equal in the columns ``key``, a read merges only the keys that were added to.
+
+    With ``dated_by``, a timestamp column, each commit has a folder for each UTC day.
+
+    Adding never rewrites the table. When there are more than ``most_commits`` recent folders of
+    one tier, just those are merged into one of the next. So both the folders to read and the times
+    a row is rewritten grow with the logarithm of the commits. Folders that this object wrote and
+    merged are removed at its next merge, which leaves running readers time to finish.
     """
 
     def __init__(
@@ -38,13 +54,19 @@ class StoredTable:
         path: str,
         schema: str | StructType,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        most_commits: int = 32,
+        most_commits: int = 16,
+        key: Sequence[str] = (),
+        dated_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge = merge
+        self._merge = merge or (lambda rows: rows)
         self._most_commits = most_commits
+        self._key = key
+        self._dated_by = dated_by
+        self._written: set[str] = set()
+        self._retiring: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -52,20 +74,11 @@ class StoredTable:
 
     def next_commit(self) -> int:
         """The number after that of the last commit; 0 for a new table."""
-        return next((commit.number + 1 for commit in self._newest_first()), 0)
+        return next((commit.number + 1 for commit in self._current()), 0)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The table as it is now; later commits do not change the returned DataFrame.
-
-        ``where`` picks the committed rows to read, before any are merged.
-        """
-        paths = self._current()
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        if where is not None:
-            rows = rows.where(where)
-        return self._merge(rows) if self._merge and len(paths) > 1 else rows
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The table as it is now, or only some ``days`` of a dated one. Later commits do not change the result."""
+        return self._read(list(self._current()), days)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -80,37 +93,76 @@ class StoredTable:
         commit = following if commit is None else commit
         if commit < following:
             return
-        self._write(self._merge(rows) if self._merge else rows, commit, "added")
-        if self._merge and len(self._current()) > self._most_commits:
-            self.compact()
+        self._write(self._merge(rows), commit, "added")
+        if merged := self._merge_full_tiers():
+            self._retire(merged)
 
     def compact(self) -> None:
         """Store the table as one whole, so that reads need not merge. This uses up no number."""
-        if len(self._current()) > 1:
-            self._write(self.read(), self.next_commit() - 1, "whole")
+        if len(commits := list(self._current())) > 1:
+            self._write(self._read(commits), commits[0].number, "whole")
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to remove."""
-        commits = list(self._newest_first())
-        last_whole = next((commit for commit in commits if commit.is_whole), None)
-        return [commit.path for commit in commits if last_whole and commit < last_whole]
+        current = list(self._current())
+        return [commit.path for commit in self._begun() if current and commit < current[0] and commit not in current]
+
+    def _merge_full_tiers(self) -> set[str]:
+        merged: set[str] = set()
+        tier = 0
+        while len(recent := list(takewhile(lambda commit: commit.tier <= tier, self._current()))) > self._most_commits:
+            tier += 1
+            self._write(self._read(recent), recent[0].number, f"tier{tier}from{recent[-1].first}")
+            merged.update(commit.path for commit in recent)
+        return merged
+
+    def _retire(self, merged: set[str]) -> None:
+        for path in self._retiring:
+            file_system, location = locate(self.spark, path)
+            file_system.delete(location, True)
+        self._retiring, self._written = self._written & merged, self._written - merged
+
+    def _read(self, commits: list[_Commit], days: Collection[date] | None = None) -> DataFrame:
+        if len(commits) <= 1:
+            return self._scan(commits, days)
+        if not self._key or commits[-1].tier < math.inf:
+            return self._merge(self._scan(commits, days))
+        added, whole = self._scan(commits[:-1], days), self._scan(commits[-1:], days)
+        keys = added.select(*self._key).distinct()
+        touched, untouched = (spread_join(whole, keys, self._key, how) for how in ("left_semi", "left_anti"))
+        return self._merge(added.unionByName(touched)).unionByName(untouched)
+
+    def _scan(self, commits: list[_Commit], days: Collection[date] | None) -> DataFrame:
+        paths = [commit.path for commit in commits]
+        if days is not None:
+            paths = [folder for path in paths for day in days if exists(self.spark, folder := f"{path}/day={day}")]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, commit: int, extent: str) -> None:
         folder = f"{self.path}/{commit:010d}-{extent}-{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names).write
+        rows = rows.select(*self.schema.names)
+        if self._dated_by:
+            writer = rows.withColumn("day", utc_date(self._dated_by)).hint("rebalance", "day").write.partitionBy("day")
+        else:
+            writer = rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-
-    def _newest_first(self) -> Iterator[_Commit]:
-        """The complete commits. Each is checked only when it is reached."""
-        folders = filter(None, map(_COMMIT_FOLDER.fullmatch, names_in(self.spark, self.path)))
-        begun = [_Commit(int(name["number"]), name["extent"] == "whole", f"{self.path}/{name[0]}") for name in folders]
-        return (commit for commit in sorted(begun, reverse=True) if exists(self.spark, f"{commit.path}/_SUCCESS"))
-
-    def _current(self) -> list[str]:
-        """The folders of the last whole and of all that was added since."""
-        paths = []
-        for commit in self._newest_first():
-            paths.append(commit.path)
-            if commit.is_whole:
-                break
-        return paths
+        self._written.add(folder)
+
+    def _begun(self) -> list[_Commit]:
+        """All commit folders, complete or not, the newest first."""
+        commits = []
+        for name in filter(None, map(_COMMIT_FOLDER.fullmatch, names_in(self.spark, self.path))):
+            number = int(name["number"])
+            tier, first = (math.inf, 0) if name["whole"] else (int(name["tier"] or 0), int(name["first"] or number))
+            commits.append(_Commit(number, tier, first, f"{self.path}/{name[0]}"))
+        return sorted(commits, reverse=True)
+
+    def _current(self) -> Iterator[_Commit]:
+        """The complete folders that no other one stands for, the newest first."""
+        covered_from = math.inf
+        for commit in self._begun():
+            if commit.number < covered_from and exists(self.spark, f"{commit.path}/_SUCCESS"):
+                covered_from = commit.first
+                yield commit

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from addonkeys.functions.times import micros, period_no
+from addonkeys.functions.times import micros, period_no, utc_days
 from addonkeys.operators.matching import KEY, addon_names, distinct_names, keyed_as_declared, live
 from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize
@@ -20,9 +21,6 @@ from addonkeys.streaming.batches import start_commits
 
 _TEXT_KINDS = ("guid", "slug")
 
-# Every micro-batch reads the stored events, so their folders are merged from time to time.
-_BATCHES_PER_COMPACTION = 256
-
 
 def follow_changes(changes: DataFrame, copy: AddonCopy, every: str | None = None) -> StreamingQuery:
     """Start merging a stream of changes into a stored copy of the add-on table.
@@ -47,7 +45,7 @@ class LateMatcher:
         answer = "list_id bigint, line_no bigint, change_id bigint, addon_id bigint"
         self.answers = StoredTable(spark, f"{folder}/answers", f"{answer}, changed_at timestamp")
         event = f"{answer}, kind string, key string, at timestamp, commit bigint"
-        self.events = StoredTable(spark, f"{folder}/events", event)
+        self.events = StoredTable(spark, f"{folder}/events", event, dated_by="at")
 
     def start(
         self, lines: DataFrame, changes: DataFrame, addons: DataFrame, every: str | None = None
@@ -59,12 +57,10 @@ class LateMatcher:
             waiting = spread_join(batch.where("change_id IS NULL"), known, KEY, "left_anti")
             arrived = union_all(waiting, batch.where("change_id IS NOT NULL"))
             # A replayed batch must not take its own events for earlier ones.
-            earlier = self._near(self.events.read(where=F.col("commit") < commit).drop("commit"), batch)
+            earlier = self._near(batch).where(F.col("commit") < commit).drop("commit")
             new = materialize(arrived.select(*earlier.columns).subtract(earlier))
             self.events.add(new.withColumn("commit", F.lit(commit).cast("bigint")), commit)
             self.answers.add(self._answer(new, earlier.union(new)).union(self._answer(earlier, new)), commit)
-            if commit % _BATCHES_PER_COMPACTION == 0:
-                self.events.compact()
 
         asked = keyed_as_declared(lines, _TEXT_KINDS).selectExpr("list_id", "line_no", *KEY, "sent_at AS at")
         offered = addon_names(live(changes.where("op != 'delete'")), _TEXT_KINDS).selectExpr(
@@ -72,14 +68,11 @@ class LateMatcher:
         )
         return start_commits(union_all(asked, offered), process, self.folder, every)
 
-    def _near(self, events: DataFrame, arrived: DataFrame) -> DataFrame:
-        """Leave out the events that, by time or by name, can neither repeat nor meet a new one."""
-        first, last = arrived.selectExpr("unix_micros(min(at))", "unix_micros(max(at))").first()
-        if first is None:
-            return events.limit(0)
-        since, until = first - micros(self.patience), last + micros(self.patience)
-        in_time = events.where(f"at BETWEEN timestamp_micros({since}L) AND timestamp_micros({until}L)")
-        return narrowed(in_time, arrived, KEY)
+    def _near(self, arrived: DataFrame) -> DataFrame:
+        """The stored events, without those that by their day or name can neither repeat nor meet a new one."""
+        reach = math.ceil(self.patience / timedelta(days=1))
+        days = {day + timedelta(days=shift) for day in utc_days(arrived, "at") for shift in range(-reach, reach + 1)}
+        return narrowed(self.events.read(days), arrived, KEY)
 
     def _answer(self, line_events: DataFrame, change_events: DataFrame) -> DataFrame:
         """Pair waiting lines with changes. A change can answer only its own period and the one before."""

@@ -6,11 +6,12 @@ numbers are consecutive, so a table of bitmaps does the same with one row for up
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from addonkeys.functions.line_numbers import line_bit, line_block
+from addonkeys.functions.times import utc_date, utc_days
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.sizes import narrowed
 from addonkeys.sinks.stored import StoredTable
@@ -21,7 +22,7 @@ _SEEN_SCHEMA = "list_id bigint, block bigint, bits bigint, sent_at timestamp"
 
 def start_on_new_lines(lines: DataFrame, process: Process, folder: str, every: str | None) -> StreamingQuery:
     """Like :func:`start_commits`, but ``process`` gets only the first delivery of each line."""
-    seen = StoredTable(lines.sparkSession, f"{folder}/seen", _SEEN_SCHEMA, _merge_bitmaps)
+    seen = StoredTable(lines.sparkSession, f"{folder}/seen", _SEEN_SCHEMA, _merge_bitmaps, dated_by="sent_at")
 
     def process_new(batch: DataFrame, commit: int) -> None:
         new = materialize(_unseen(batch, seen)) if seen.exists() else batch
@@ -33,16 +34,20 @@ def start_on_new_lines(lines: DataFrame, process: Process, folder: str, every: s
 
 
 def _unseen(batch: DataFrame, seen: StoredTable) -> DataFrame:
-    # A repeat has the time of its original, so bitmaps that end before the batch need not be read.
-    earliest = batch.selectExpr("unix_micros(min(sent_at))").first()[0]
-    recent = seen.read(where=F.col("sent_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    # A repeat has the time of its original, so only the bitmaps of the batch's own days are read.
+    bitmaps = seen.read(utc_days(batch, "sent_at")).select("list_id", "block", _day(), "bits")
     return (
-        batch.select("*", line_block())
-        .join(narrowed(recent.drop("sent_at"), batch, ["list_id"]), ["list_id", "block"], "left")
+        batch.select("*", line_block(), _day())
+        .join(narrowed(bitmaps, batch, ["list_id"]), ["list_id", "block", "day"], "left")
         .where(F.zeroifnull("bits").bitwiseAND(line_bit()) == 0)
         .select(*batch.columns)
     )
 
 
 def _merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
-    return bitmaps.groupBy("list_id", "block").agg(F.bit_or("bits").alias("bits"), F.max("sent_at").alias("sent_at"))
+    merged = [F.bit_or("bits").alias("bits"), F.max("sent_at").alias("sent_at")]
+    return bitmaps.groupBy("list_id", "block", _day()).agg(*merged).drop("day")
+
+
+def _day() -> Column:
+    return utc_date("sent_at").alias("day")

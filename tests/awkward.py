@@ -65,9 +65,10 @@ def tables(seed=1):
     }
     values["auto"] = values["id"] + values["guid"] + values["slug"]
     versions = [(1000 + n, HOT_ADDON if n % 3 == 0 else rng.choice([*ids, 999])) for n in range(180)]
+    ownership = _ownership(rng, ids)
     return {
         "addons": addons,
-        "addons_users": _ownership(rng, ids),
+        "addons_users": ownership,
         "addon_versions": versions,
         "version_files": [
             (rng.choice([1000, rng.randrange(995, 1180)]), rng.choice([0, 1, 1, 2, None])) for _ in range(400)
@@ -76,6 +77,7 @@ def tables(seed=1):
         "lookup_requests": [_request(rng, n, values) for n in range(160)],
         "addon_changes": _changes(rng, ids),
         "addon_verdicts": [(n, rng.choice([True, False, False, None])) for n in [*ids[::2], 999]],
+        "ownership_changes": _ownership_changes(rng, ownership),
     }
 
 
@@ -157,3 +159,14 @@ def _changes(rng, ids):
         for change_id in range(150)
     ]
     return _with_repeats(rng, rows)
+
+
+def _ownership_changes(rng, ownership):
+    pairs = [row[:2] for row in ownership]
+    pairs += [(rng.choice([addon, addon, 404]), rng.choice([HOT_USER, 400, 401, 402])) for addon, _ in pairs]
+    rows = []
+    for change_id in range(500):
+        op = rng.choice(["insert", "update", "delete", "delete"])
+        moment = at(minutes=rng.choice([0, 1440]) + rng.randrange(0, 60, 10))
+        rows.append((change_id, *rng.choice(pairs), op, None if op == "delete" else rng.randrange(2), moment))
+    return _with_repeats(rng, rows)

@@ -1,5 +1,8 @@
 """Stored tables, snapshots, resumable conversions and the scratch folder."""
 
+import re
+import shutil
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,12 +15,13 @@ from pyspark.sql import functions as F
 from addonkeys import Catalog
 from addonkeys.plans.catalog import catalog_load
 from addonkeys.plans.history import catalog_merge
-from addonkeys.runtime.scratch import materialize, scratch_scope, shared_folder
+from addonkeys.runtime.scratch import materialize, release, scratch_scope, shared_folder
+from addonkeys.sinks.addon_copy import AddonCopy
 from addonkeys.sinks.converted_lists import ConvertedLists
 from addonkeys.sinks.snapshot import read_snapshot
 from addonkeys.sinks.stored import StoredTable
-from addonkeys.sources.tables import SchemaError
-from tests.support import at, bag, frame, table, tuples
+from addonkeys.sources.schema_check import SchemaError, check_table
+from tests.support import at, bag, frame, largest_shuffle, table, tuples, write_tables
 
 
 def counts(spark, *records):
@@ -49,6 +53,30 @@ def test_a_commit_counts_once_and_compaction_changes_nothing(spark, tmp_path):
     assert not any(old in path for old in stored.superseded() for path in stored.read().inputFiles())
 
 
+def test_folders_stay_few_and_merging_them_touches_only_recent_days(spark, tmp_path):
+    def opened():
+        return StoredTable(spark, str(tmp_path), "n bigint, at timestamp", most_commits=2, dated_by="at")
+
+    def add(stored, n):
+        stored.add(frame(spark, [(n, at(days=n // 9))], n="bigint", at="timestamp"))
+
+    add(opened(), 0)
+    [of_earlier_run] = tmp_path.iterdir()
+    stored = opened()
+    for n in range(1, 12):
+        add(stored, n)
+    first_day = set(tmp_path.glob("*/day=2024-03-01/*.parquet"))
+    for n in range(12, 25):
+        add(stored, n)
+        assert len(list(tmp_path.iterdir())) <= 11
+    assert set(tmp_path.glob("*/day=2024-03-01/*.parquet")) == first_day
+    assert of_earlier_run.exists()
+    assert sorted(n for n, _ in tuples(opened().read())) == list(range(25))
+    last_day = stored.read([date(2024, 3, 3), date(2024, 3, 9)])
+    assert sorted(n for n, _ in tuples(last_day)) == list(range(18, 25))
+    assert set(re.findall("day=([0-9-]+)", str(last_day.inputFiles()))) == {"2024-03-03"}
+
+
 def test_a_write_that_did_not_finish_is_ignored(spark, tmp_path):
     stored = totals_table(spark, tmp_path)
     stored.add(counts(spark, ("a", 100)), 1)
@@ -80,6 +108,41 @@ def test_a_table_of_the_wrong_shape_is_not_loaded(spark, tmp_path, columns, faul
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "columns, fault",
+    [
+        ({"id": [50], "slug": ["a"]}, "guid should be string but is missing"),
+        ({"guid": ["@a"], "slug": ["a"]}, "id should be bigint but is missing"),
+        ({"id": pa.array([50], pa.int32()), "guid": ["@a"], "slug": ["a"]}, "id should be bigint but is int"),
+    ],
+)
+def test_one_bad_file_among_good_ones_leaves_the_earlier_snapshot(spark, small_dir, catalog, tmp_path, columns, fault):
+    data_dir, out_dir = shutil.copytree(small_dir, f"{tmp_path}/new data"), f"{tmp_path}/out"
+    catalog_load(spark, data_dir, out_dir)
+    pq.write_table(pa.table(columns), f"{data_dir}/addons.parquet/bad.parquet")
+    with pytest.raises(SchemaError, match=f"bad.parquet, {fault}"):
+        catalog_load(spark, data_dir, out_dir)
+    assert bag(read_snapshot(spark, out_dir).addons) == bag(catalog.addons)
+
+
+def test_extreme_values_and_extra_columns_are_no_faults(spark, tmp_path):
+    write_tables(tmp_path, addons=[(-(2**63), None, "\U0010ffff")])
+    for note in (1, "one"):
+        columns = {"id": [1], "guid": ["@a"], "slug": ["a"], "note": [note]}
+        pq.write_table(pa.table(columns), tmp_path / f"addons.parquet/{note}.parquet")
+    check_table(spark, str(tmp_path), "addons")
+
+
+def test_a_few_changes_do_not_shuffle_the_stored_catalog(spark, tmp_path):
+    copy = AddonCopy(spark, str(tmp_path))
+    copy.load(spark.range(20_000).selectExpr("id", "'@' || id AS guid", "string(id) AS slug"))
+    copy.merge(table(spark, "addon_changes", [(1, 5, "update", "@new", None, at()), (2, 6, "delete", None, None, at())]))
+    current = copy.current()
+    rows = tuples(current)
+    assert len(rows) == 19_999 and (5, "@new", None, 1) in rows
+    assert largest_shuffle(current) <= 4
+
+
 def test_merging_the_same_changes_again_changes_nothing(spark, awkward_dir, tmp_path):
     first, second = (bag(catalog_merge(spark, awkward_dir, str(tmp_path))) for _ in range(2))
     assert first == second
@@ -140,6 +203,15 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_only_scratch_tables_can_be_released(spark, catalog):
+    scratch = materialize(spark.range(3))
+    file = Path(urlparse(scratch.inputFiles()[0]).path)
+    release(scratch)
+    assert not file.exists()
+    with pytest.raises(KeyError):
+        release(catalog.addons)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
