@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from addonkeys.functions.formatting import on_one_line
 from addonkeys.functions.identifiers import FORMATS, KINDS
 from addonkeys.operators.conversion import MixedListError, convert
-from addonkeys.operators.partitioning import classify, drop_blank, kind_counts, partition
+from addonkeys.operators.partitioning import classify, kind_counts, partition
 from addonkeys.plans import (
     catalog,
     conversions,
@@ -26,8 +27,10 @@ from addonkeys.plans import (
     streams,
 )
 from addonkeys.session import build_session
+from addonkeys.sinks.current_catalog import CurrentCatalog
 from addonkeys.sinks.exports import write_by_kind, write_lines
 from addonkeys.sinks.output import JobOutput
+from addonkeys.sinks.snapshot import read_snapshot
 from addonkeys.sources.catalog import Catalog
 from addonkeys.sources.lists import inline_or_files
 
@@ -48,12 +51,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command is _convert and not (options.data or options.snapshot or (options.current and not options.wx)):
+        parser.error("convert needs --data or --snapshot; without --wx, --current is enough")
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
     try:
         options.command(SparkSession.getActiveSession() or build_session(), options)
-    except MixedListError as error:
+    except (MixedListError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -63,9 +69,9 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     ids = inline_or_files(spark, options.identifiers, options.files)
     converted = convert(
         ids,
-        Catalog.from_parquet(spark, options.data),
+        _catalog(spark, options),
         options.kind,
-        list(dict.fromkeys(options.formats or FORMATS)),
+        options.formats or FORMATS,
         by_owner=options.by_owner,
         wx=options.wx,
         ignore_case=options.ignore_case,
@@ -73,12 +79,22 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     conversions.publish_conversion(ids, converted, JobOutput(spark, options.out))
 
 
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
+    """The snapshot or the data folder, with the add-ons and owners of the current catalog if one is given."""
+    if options.snapshot:
+        tables = read_snapshot(spark, options.snapshot)
+    else:
+        tables = options.data and Catalog.from_parquet(spark, options.data)
+    return CurrentCatalog(spark, options.current).open(tables) if options.current else tables
+
+
 def _partition(spark: SparkSession, options: argparse.Namespace) -> None:
     ids, output = inline_or_files(spark, options.identifiers, options.files), JobOutput(spark, options.out)
+    parts = partition(ids, options.kinds)
     if options.kinds:
-        write_lines(partition(ids, options.kinds).select("identifier"), output.path("export"))
+        write_lines(parts.select(on_one_line(parts.identifier).alias("line")), output.path("export"))
     else:
-        write_by_kind(classify(drop_blank(ids)), output.path("export"))
+        write_by_kind(parts, output.path("export"))
     output.report(**kind_counts(classify(ids)).first().asDict())
 
 
@@ -95,8 +111,6 @@ def _takes(job: Callable[..., DataFrame], parameter: str) -> bool:
 def _parser() -> argparse.ArgumentParser:
     out = argparse.ArgumentParser(add_help=False)
     out.add_argument("--out", required=True, help="folder to write to")
-    data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="folder of the Parquet tables")
     one_list = argparse.ArgumentParser(add_help=False)
     one_list.add_argument("identifiers", nargs="*", help="the list, inline")
     one_list.add_argument("--files", help="text files to read if no list is given inline")
@@ -104,7 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="addonkeys", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    command = commands.add_parser("convert", parents=[one_list, data, out], help="convert a list")
+    command = commands.add_parser("convert", parents=[one_list, out], help="convert a list")
+    tables = command.add_mutually_exclusive_group()
+    tables.add_argument("--data", help="folder of the Parquet tables")
+    tables.add_argument("--snapshot", help="folder that catalog_load wrote")
+    command.add_argument("--current", help="catalog that convert_current_catalog keeps; --wx also needs the tables")
     command.add_argument("--kind", choices=[*FORMATS, "auto", "mixed"], default="auto")
     command.add_argument("--to", dest="formats", action="append", choices=FORMATS, help="repeatable")
     command.add_argument("--by-owner", action="store_true", help="add the owners' other add-ons")
@@ -116,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--only", dest="kinds", action="append", choices=KINDS, help="repeatable")
     command.set_defaults(command=_partition)
 
-    command = commands.add_parser("run", parents=[data, out], help="run a job over whole tables")
+    command = commands.add_parser("run", parents=[out], help="run a job over whole tables")
+    command.add_argument("--data", required=True, help="folder of the Parquet tables")
     command.add_argument("job", choices=sorted(jobs()), metavar="JOB", help="one of %(choices)s")
     command.set_defaults(command=_run)
     return parser

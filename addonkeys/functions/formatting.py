@@ -17,6 +17,9 @@ ESCAPED_SEPARATOR = "\\,"
 # Titles of the sections of a list that is split by kind.
 SECTION_TITLES = {"id": "IDs:", "guid": "GUIDs:", "slug": "Slugs:"}
 
+# What a reader of text lines would cut at or drop, each with the escape that stands for it.
+_ESCAPES = {"\n": "\\n", "\r": "\\r", "\N{ZERO WIDTH NO-BREAK SPACE}": "\\ufeff"}
+
 
 def text_line(columns: Sequence[str]) -> Column:
     """The export line of a row, for columns that are known in advance."""
@@ -37,6 +40,25 @@ def chosen_header(chosen: Column) -> Column:
     return F.when(F.size(chosen) > 1, F.array_join(chosen, SEPARATOR))
 
 
+def on_one_line(value: Column) -> Column:
+    """A value with backslashes doubled and with line breaks and byte order marks escaped."""
+    value = F.replace(value, F.lit("\\"), F.lit("\\\\"))
+    for character, escape in _ESCAPES.items():
+        value = F.replace(value, F.lit(character), F.lit(escape))
+    return value
+
+
+def from_one_line(line: Column) -> Column:
+    """The value that :func:`on_one_line` made a line of."""
+
+    def unescaped(part: Column) -> Column:
+        for character, escape in _ESCAPES.items():
+            part = F.replace(part, F.lit(escape), F.lit(character))
+        return part
+
+    return F.array_join(F.transform(F.split(line, r"\\\\"), unescaped), "\\")
+
+
 def _cell(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

@@ -19,6 +19,7 @@ from addonkeys.functions.identifiers import (
 )
 from addonkeys.functions.line_numbers import line_bit, line_block
 from addonkeys.runtime.ordered import numbered
+from addonkeys.runtime.scratch import materialize
 
 
 def drop_blank(ids: DataFrame) -> DataFrame:
@@ -46,9 +47,17 @@ def order_by_kind(classified: DataFrame, within: str = "identifier") -> DataFram
     return classified.orderBy(kind_rank(), within, F.spark_partition_id())
 
 
-def partition(ids: DataFrame, kinds: Sequence[str] | None = None, within: str = "identifier") -> DataFrame:
-    """Split a mixed list: its non-blank rows of the chosen kinds, labelled and sorted by kind."""
-    return order_by_kind(select_kinds(classify(drop_blank(ids)), kinds), within)
+def partition(ids: DataFrame, kinds: Sequence[str] | None = None, within: str | None = None) -> DataFrame:
+    """Split a mixed list: its non-blank rows of the chosen kinds, labelled and sorted by kind.
+
+    Each kind is sorted by the column ``within``, or else keeps the order in which the rows are
+    given; that of files is by name.
+    """
+    if within:
+        return order_by_kind(select_kinds(classify(drop_blank(ids)), kinds), within)
+    place = F.expr("struct(input_file_name(), input_file_block_start(), monotonically_increasing_id())")
+    # The places are written down, so that a retried task cannot number its rows differently.
+    return partition(materialize(ids.withColumn("_place", place)), kinds, "_place").drop("_place")
 
 
 def kind_counts(classified: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:

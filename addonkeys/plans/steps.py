@@ -45,9 +45,10 @@ def order_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The undeclared lines as one mixed list, split into ids, guids and slugs."""
+    """The undeclared lines as one mixed list, split into ids, guids and slugs, each in the order sent."""
     lines = distinct_lines(lines_declared_as(spark, data_dir, "auto"), "identifier")
-    return partitioning.partition(lines.select("identifier"))
+    placed = lines.selectExpr("identifier", "struct(list_id, line_no) AS place")
+    return partitioning.partition(placed, within="place").drop("place")
 
 
 def live_addons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def export_delimited(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def export_by_kind(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the distinct non-blank values as text, one folder for each kind, and return the lines."""
+    """Export the distinct non-blank values as text, one folder for each kind, and read them back."""
     path = JobOutput(spark, out_dir).path("export")
     write_by_kind(partitioning.drop_blank(classify(spark, data_dir)), path)
     return read_by_kind(spark, path)

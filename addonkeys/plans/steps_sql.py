@@ -48,6 +48,4 @@ SELECT DISTINCT 'id,guid,slug,user_id' AS line FROM records
 UNION ALL SELECT {read_back(delimited("id", "guid", "slug", "user_id"))} FROM records
 """
 
-EXPORT_BY_KIND = f"""{WITH_VIEWS}
-SELECT {read_back("identifier")} AS line, kind FROM (SELECT DISTINCT identifier, kind FROM lines)
-"""
+EXPORT_BY_KIND = f"{WITH_VIEWS} SELECT DISTINCT identifier AS line, kind FROM lines"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addonkeys.functions.formatting import SEPARATOR, text_line
+from addonkeys.functions.formatting import SEPARATOR, from_one_line, on_one_line, text_line
 
 
 def write_lines(rows: DataFrame, path: str) -> None:
@@ -27,12 +27,16 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_by_kind(classified: DataFrame, path: str) -> None:
-    """Export bare identifiers into one folder for each kind that has any, such as ``kind=id``."""
-    classified.select("identifier", "kind").dropna().write.partitionBy("kind").text(path)
+    """Export identifiers into one folder for each kind that has any, such as ``kind=id``.
+
+    Each takes one line: backslashes and line breaks are escaped. The rows of a kind keep their order.
+    """
+    lines = classified.select(on_one_line(F.col("identifier")).alias("line"), "kind").dropna()
+    lines.sortWithinPartitions("kind", F.monotonically_increasing_id()).write.partitionBy("kind").text(path)
 
 
 def read_by_kind(spark: SparkSession, path: str) -> DataFrame:
-    """``line, kind``: the lines of an export by kind."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    """``line, kind``: the values of an export by kind, as they were given."""
+    lines = spark.read.text(path).withColumn("value", from_one_line(F.col("value"))).withColumnRenamed("value", "line")
     # An empty export has no folder that the column could come from.
     return lines if "kind" in lines.columns else lines.withColumn("kind", F.lit(None).cast("string"))

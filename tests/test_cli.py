@@ -40,3 +40,26 @@ def test_run_stores_the_result_of_a_job(spark, small_dir, tmp_path):
     for _ in range(2):
         assert main(["run", "live_addons", "--data", small_dir, "--out", str(tmp_path)]) == 0
     assert StoredTable(spark, f"{tmp_path}/live_addons", "id bigint").read().count() == 8
+
+
+def test_partition_keeps_the_order_of_inline_values_and_of_files(tmp_path):
+    assert main(["partition", "9", "z\n", "10", "a", "9", "--out", f"{tmp_path}/inline"]) == 0
+    assert exported_text(tmp_path / "inline/export/kind=id") == "9\n10\n9\n"
+    assert exported_text(tmp_path / "inline/export/kind=slug") == "z\\n\na\n"
+    (tmp_path / "a.txt").write_text("9\n")
+    (tmp_path / "b.txt").write_text("slug\n30\n100\n")
+    assert main(["partition", "--files", f"{tmp_path}/*.txt", "--only", "id", "--out", f"{tmp_path}/files"]) == 0
+    assert exported_text(tmp_path / "files/export") == "9\n30\n100\n"
+
+
+def test_convert_against_a_snapshot_with_a_format_shown_twice(small_dir, tmp_path):
+    assert main(["run", "catalog_load", "--data", small_dir, "--out", f"{tmp_path}/snapshot"]) == 0
+    options = ["alpha", "--to", "id", "--to", "slug", "--to", "id", "--wx"]
+    assert main(["convert", *options, "--snapshot", f"{tmp_path}/snapshot", "--out", f"{tmp_path}/out"]) == 0
+    assert exported_text(tmp_path / "out/export") == "id,slug,id\n1,alpha,1\n"
+
+
+def test_convert_needs_a_catalog(tmp_path):
+    assert main(["convert", "1", "--current", f"{tmp_path}/none", "--out", str(tmp_path)]) == 1
+    with pytest.raises(SystemExit):
+        main(["convert", "1", "--out", str(tmp_path)])

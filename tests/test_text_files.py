@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from addonkeys import classify, identifiers_from, read_identifiers, write_by_kind, write_lines
+from addonkeys.plans.conversions import convert_files
+from addonkeys.sinks.exports import read_by_kind
 from addonkeys.sources.lists import inline_or_files
-from tests.support import exported_text, frame, tuples
+from tests.support import bag, exported_text, frame, report, tuples
 
 
 def test_lines_are_read_as_they_are(spark, tmp_path):
@@ -52,3 +54,20 @@ def test_an_export_never_replaces_what_is_there(spark, tmp_path):
     with pytest.raises(AnalysisException):
         write_lines(identifiers_from(spark, ["1"]), str(tmp_path))
     assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+@pytest.mark.parametrize("values", [["12\n", "\r\n", "a\r@b", "12", "\\n", "\\\n", "a\\\\", "@b"], ["\ufeff12"]])
+def test_values_with_line_breaks_are_read_back_whole_under_their_kind(spark, tmp_path, values):
+    classified = classify(identifiers_from(spark, values))
+    write_by_kind(classified, f"{tmp_path}/out")
+    assert bag(read_by_kind(spark, f"{tmp_path}/out")) == bag(classified)
+    assert "" not in exported_text(tmp_path / "out/kind=slug").splitlines()
+
+
+def test_files_are_converted_to_an_export(catalog, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"@gamma\r\n\r\n@gamma\r\n")
+    (tmp_path / "b.txt").write_bytes(b"guid-reused-by-pk-1\norphan@example.org")
+    lines = convert_files(f"{tmp_path}/*.txt", catalog, "guid", ["id", "slug"], f"{tmp_path}/out")
+    assert bag(lines) == bag([("id,slug",), ("3,gam\\,ma",), ("6,",)])
+    assert exported_text(tmp_path / "out/export").startswith("id,slug\n")
+    assert report(tmp_path / "out") == {"n_inputs": 4, "n_results": 2, "not_found": 2}
