@@ -19,7 +19,7 @@ from addonkeys.operators.matching import (
     with_key,
 )
 from addonkeys.operators.ownership import with_primary_owner
-from addonkeys.operators.partitioning import distinct_lines, drop_blank, tally_lines
+from addonkeys.operators.partitioning import classify, distinct_lines, drop_blank, tally_lines
 from addonkeys.runtime.skew import pair_join, spread_join
 from addonkeys.sources.catalog import Catalog
 
@@ -32,18 +32,23 @@ def translations(catalog: Catalog) -> DataFrame:
 def convert_declared_lists(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """``list_id, id, guid, slug, user_id``: each list translated as the kind that it declares."""
     keyed = keyed_as_declared(lines)
-    matches = _list_matches(keyed, catalog, like=keyed)
+    matches = pair_join(keyed.select("list_id", *KEY).distinct(), translations(catalog), KEY, like=keyed)
     return matches.select("list_id", *FORMATS).distinct()
 
 
-def convert_detected_lists(lines: DataFrame, detected: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each list translated as the ``detected_kind`` that ``detected`` gives its ``list_id``.
+def distinct_values(lines: DataFrame) -> DataFrame:
+    """``list_id, identifier, n_rows, kind``: each list's non-blank values, once, with their shape."""
+    return classify(drop_blank(lines).groupBy("list_id", "identifier").agg(F.count("*").alias("n_rows")))
+
+
+def convert_detected_lists(values: DataFrame, detected: DataFrame, catalog: Catalog) -> DataFrame:
+    """The :func:`distinct_values` of each list translated as the ``detected_kind`` that ``detected`` gives it.
 
     Returns ``list_id, detected_kind, id, guid, slug, user_id``. Mixed lists give no rows.
     """
     kinds = detected.select("list_id", F.col("detected_kind").alias("kind")).where("kind != 'mixed'")
-    keyed = with_key(spread_join(drop_blank(lines).select("list_id", "identifier"), kinds, ["list_id"]))
-    matches = _list_matches(keyed, catalog, like=keyed_by_shape(lines))
+    keyed = with_key(spread_join(values.select("list_id", "identifier"), kinds, ["list_id"])).drop("identifier")
+    matches = pair_join(keyed.distinct(), translations(catalog), KEY, like=with_key(values))
     return matches.select("list_id", F.col("kind").alias("detected_kind"), *FORMATS)
 
 
@@ -150,7 +155,3 @@ def repeat_matches(keyed: DataFrame, addons: DataFrame) -> DataFrame:
         .agg((F.count("*") - 1).alias("n_repeats"))
         .where("n_repeats > 0")
     )
-
-
-def _list_matches(keyed: DataFrame, catalog: Catalog, like: DataFrame) -> DataFrame:
-    return pair_join(keyed.select("list_id", *KEY).distinct(), translations(catalog), KEY, like)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from addonkeys.operators import lists, similarity
-from addonkeys.operators.partitioning import detect_kind
+from addonkeys.operators.partitioning import detect_from_counts, kind_counts
 from addonkeys.plans.inputs import lines_declared_as
+from addonkeys.runtime.scratch import materialize
 from addonkeys.sinks.converted_lists import ConvertedLists
 from addonkeys.sinks.output import JobOutput
 from addonkeys.sources.catalog import Catalog
@@ -15,25 +16,23 @@ from addonkeys.sources.tables import read_lines
 
 def convert_auto(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert each undeclared list as its detected kind. Mixed lists go to the table ``refused``."""
-    lines, output = lines_declared_as(spark, data_dir, "auto"), JobOutput(spark, out_dir)
-    detected = output.write(detect_kind(lines, by=["list_id"]), "detected")
+    output = JobOutput(spark, out_dir)
+    values = materialize(lists.distinct_values(lines_declared_as(spark, data_dir, "auto")))
+    detected = output.write(detect_from_counts(kind_counts(values, ["list_id"], "n_rows"), ["list_id"]), "detected")
     refused = output.write(detected.where("detected_kind = 'mixed'"), "refused")
     output.report(n_refused=refused.count())
-    return output.write(lists.convert_detected_lists(lines, detected, Catalog.from_parquet(spark, data_dir)))
+    return output.write(lists.convert_detected_lists(values, detected, Catalog.from_parquet(spark, data_dir)))
 
 
 def convert_lists_resumable(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Convert all declared lists into one stored table, in two sittings that share only the folder.
+    """Convert all declared lists into one stored table.
 
-    The first sitting stops after half the lists and the second does the rest. Run again with the
-    same ``out_dir``, the job converts only the lists that are not finished.
+    Run again with the same ``out_dir``, after a stop or when lists have been added, the job
+    converts only the lists that are not finished.
     """
-    lines, catalog = read_lines(spark, data_dir), Catalog.from_parquet(spark, data_dir)
-    folder = JobOutput(spark, out_dir).folder
-    ConvertedLists(spark, folder).convert(lines, catalog, n_waves=2, max_waves=1)
-    resumed = ConvertedLists(spark, folder)
-    resumed.convert(lines, catalog)
-    return resumed.read()
+    stored = ConvertedLists(spark, JobOutput(spark, out_dir).folder)
+    stored.convert(read_lines(spark, data_dir), Catalog.from_parquet(spark, data_dir))
+    return stored.read()
 
 
 def resolve_mixed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
