@@ -5,10 +5,10 @@ on their first ``length`` bytes matter, and those have the same minimizer. So th
 buckets, one for each minimizer:
 
 1. Texts are cut into *segments*, runs of suffixes with the same minimizer. Only their places and
-   digests are shuffled. A segment that is alone in its bucket, as most are, repeats nothing.
+   digests are shuffled. Most are alone in their bucket, and repeat nothing unless they are periodic.
 2. Equal segments are aggregated, and the first stands for all. That absorbs groups of copies.
-3. Where a bucket has several distinct segments, their bytes are fetched and their suffixes sorted.
-   The longest previous factor of a suffix tells whether an earlier copy exists.
+3. Where a bucket has several distinct segments, or a periodic one, their bytes are fetched and
+   their suffixes sorted. The longest previous factor of a suffix tells whether it has an earlier copy.
 4. A bucket that is too large for a task holds a passage in very many contexts. Its segments go
    through the same steps again with a narrower minimizer, in the end the hash of the whole string.
 """
@@ -22,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -36,7 +36,7 @@ from addonkeys.runtime.skew import spread_join
 # A document is named by its id and a hash of its text; a stretch of it also by the offset it begins at.
 _DOCUMENT = ["doc", "tag"]
 _STRETCH = [*_DOCUMENT, "base"]
-_SEGMENT = "doc bigint, tag bigint, base int, start int, n_suffixes int, bucket bigint, digest bigint"
+_SEGMENT = "doc bigint, tag bigint, base int, start int, n_suffixes int, bucket bigint, digest bigint, periodic boolean"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 _NARROWING = 16
@@ -92,18 +92,19 @@ def _widths(length: int) -> Iterator[int]:
 
 
 def _segments_with_company(stretches: DataFrame, length: int, width: int) -> DataFrame:
-    """The segments that are not alone in their bucket."""
+    """The segments that are periodic or not alone in their bucket."""
     segments = materialize(map_batches(stretches, partial(_cut, length=length, width=width), _SEGMENT))
-    shared = materialize(segments.groupBy("bucket").count().where("count > 1").select("bucket"))
+    shared = materialize(segments.groupBy("bucket").agg(_may_repeat()).where("may_repeat").select("bucket"))
     accompanied = materialize(spread_join(segments, shared, ["bucket"], "left_semi"))
     release(segments, shared)
     return accompanied
 
 
 def _distinct_segments(segments: DataFrame) -> DataFrame:
-    """``bucket, digest, n_copies, first``, where ``first`` is the place of the earliest copy."""
+    """``bucket, digest, periodic, n_copies, first``, where ``first`` is the place of the earliest copy."""
     place = F.struct(*_DOCUMENT, "start", "base", "n_suffixes")
-    return segments.groupBy("bucket", "digest").agg(F.count("*").alias("n_copies"), F.min(place).alias("first"))
+    equal = segments.groupBy("bucket", "digest", "periodic")
+    return equal.agg(F.count("*").alias("n_copies"), F.min(place).alias("first"))
 
 
 def _whole_copies(segments: DataFrame, distinct: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -115,9 +116,15 @@ def _whole_copies(segments: DataFrame, distinct: DataFrame, length: int, keep_fi
 
 
 def _in_varied_buckets(distinct: DataFrame) -> DataFrame:
-    """The first copy of each segment that shares its bucket with a different one, and that bucket's suffixes."""
-    sizes = distinct.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("first.n_suffixes").alias("bucket_size"))
-    return spread_join(distinct, materialize(sizes.where("n > 1")), ["bucket"]).select("bucket", "bucket_size", "first.*")
+    """The first copy of each segment that may match in part, and the number of suffixes in its bucket."""
+    sizes = distinct.groupBy("bucket").agg(_may_repeat(), F.sum("first.n_suffixes").alias("bucket_size"))
+    sized = spread_join(distinct, materialize(sizes.where("may_repeat")), ["bucket"])
+    return sized.select("bucket", "bucket_size", "first.*")
+
+
+def _may_repeat() -> Column:
+    """Whether the segments of a bucket can hold the same string twice."""
+    return F.expr("count(*) > 1 OR bool_or(periodic) AS may_repeat")
 
 
 def _with_bytes(segments: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
@@ -160,29 +167,38 @@ def _with_copy_number(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _cut(batches: Batches, length: int, width: int) -> Batches:
-    """The segments of each stretch. None has over ``2 * width`` suffixes, however periodic the text."""
     for batch in batches:
-        parts = []
-        for row, text in enumerate(batch["data"]):
-            whole = text.as_py()
-            for offset in range(0, len(whole) - length + 1, _BYTES_AT_ONCE):
-                data = whole[offset : offset + _BYTES_AT_ONCE + length - 1]
-                buckets = minimizers(np.frombuffer(data, np.uint8), length, width)
-                runs = pairwise(run_bounds(buckets).tolist())
-                bounds = [*(start for run in runs for start in range(*run, 2 * width)), len(buckets)]
-                digests = [xxh3_64_intdigest(data[start : end + length - 1]) - 2**63 for start, end in pairwise(bounds)]
-                starts = np.array(bounds[:-1])
-                parts.append(np.array([[row] * len(starts), starts + offset, bounds[1:] - starts, buckets[starts], digests]))
-        rows, starts, n_suffixes, buckets, digests = np.concatenate(parts, axis=1)
+        parts = [np.fromiter(_segments(text.as_py(), length, width), (np.int64, 5)) for text in batch["data"]]
+        rows = np.repeat(np.arange(len(parts)), list(map(len, parts)))
+        starts, n_suffixes, buckets, digests, periodic = np.concatenate(parts).T
         yield batch_of(
             **{name: batch[name].take(rows) for name in _STRETCH},
             start=(values(batch, "base")[rows] + starts).astype(np.int32),
             n_suffixes=n_suffixes.astype(np.int32),
             bucket=buckets,
             digest=digests,
+            periodic=periodic.astype(bool),
         )
 
 
+def _segments(text: bytes, length: int, width: int) -> Iterator[tuple[int, int, int, int, bool]]:
+    """``start, n_suffixes, bucket, digest, periodic`` for the segments of one text.
+
+    None has over ``width`` suffixes, so the strings of a segment all cover the same core. If two of
+    them are equal, the core occurs again further on; ``periodic`` says whether it does.
+    """
+    for offset in range(0, len(text) - length + 1, _BYTES_AT_ONCE):
+        data = text[offset : offset + _BYTES_AT_ONCE + length - 1]
+        buckets = minimizers(np.frombuffer(data, np.uint8), length, width)
+        bounds = run_bounds(buckets)
+        for bucket, (run_start, run_end) in zip(buckets[bounds[:-1]].tolist(), pairwise(bounds.tolist())):
+            for start in range(run_start, run_end, width):
+                n_suffixes = min(width, run_end - start)
+                segment = data[start : start + n_suffixes + length - 1]
+                periodic = segment.find(segment[n_suffixes - 1 : length], n_suffixes) >= 0
+                yield offset + start, n_suffixes, bucket, xxh3_64_intdigest(segment) - 2**63, periodic
+
+
 def _matching_runs(segments: pa.RecordBatch, length: int, keep_first: bool) -> pa.RecordBatch:
     """Build the suffix array of some whole buckets. In corpus order, a suffix's number serves as its position."""
     segments = segments.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])

@@ -77,5 +77,12 @@ def test_a_passage_in_very_many_contexts_is_split_further(spark, keep_first):
     assert_matches_brute_force(spark, records, 60, keep_first, bucket_suffixes=2)
 
 
+def test_a_text_that_only_overlaps_itself_is_found(spark):
+    chance = random.Random(2)
+    units = ["".join(chance.choices("abcdefgh", k=period)) for period in range(3, 500, 7)]
+    records = [(i, (unit * 200)[: 399 + len(unit) + i % 3 * 9]) for i, unit in enumerate(units)]
+    assert_matches_brute_force(spark, records, 400, keep_first=False)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
