@@ -35,7 +35,8 @@ class Kind:
 _IS = r"""["']? *+[:=] *+["']?"""
 _ASSIGNMENT = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}[a-z0-9+/_.=-]+"
 _ACCOUNT = rf"(?i)(?:user(?:_?name)?|login|(?:client|account|access_?key)_?id|account_?name){_IS}[\w.@-]{{3,}}"
-_ADDRESS = rf"""(?i)(?<![a-z])[a-z][a-z0-9+]{{1,15}}+://[^\s"'<>]+|(?:host(?:name)?|server|endpoint){_IS}[\w.:/-]{{3,}}"""
+_URL = r"""(?<![a-z])[a-z][a-z0-9+]{1,15}+://[^\s"'<>]+"""
+_ADDRESS = rf"(?i){_URL}|(?:host(?:name)?|server|endpoint){_IS}[\w.:/-]{{3,}}"
 KINDS = (
     Kind("assign", SECRET, True, _ASSIGNMENT, rf"\A\w+{_IS}+.{{12}}"),
     Kind("access", IDENTIFIER, True, r"AKIA[A-Z0-9]{14,}"),
@@ -80,17 +81,17 @@ def redact_secrets(docs: DataFrame, reach: int = 200, marker: str = "[REDACTED]"
     gaps = (
         _reported(docs, reach)
         .withColumn("covered", F.max("end").over(before))
+        .withColumn("gap", F.expr("IF(start > ifnull(covered, -1), struct(zeroifnull(covered), start), NULL)"))
         .groupBy("key")
-        .agg(
-            F.expr("collect_list(struct(zeroifnull(covered), start)) FILTER (WHERE start > ifnull(covered, -1)) AS gaps"),
-            F.max("end").alias("tail"),
-        )
+        .agg(F.collect_list("gap").alias("gaps"), F.max("end").alias("tail"))
         .selectExpr("key", "sort_array(CAST(gaps AS array<struct<start: int, end: int>>)) AS gaps", "int(tail) AS tail")
     )
 
     def join_gaps(characters: Column) -> Column:
-        clear = F.transform("gaps", lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), ""))
-        return F.concat_ws(marker, clear, F.substr("row.text", F.col("tail") + 1))
+        def clear(gap: Column) -> Column:
+            return F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), "")
+
+        return F.concat_ws(marker, F.transform("gaps", clear), F.substr("row.text", F.col("tail") + 1))
 
     # Binding the characters to a lambda's argument splits the text once, not once for each gap.
     redacted = F.transform(F.array(F.split("row.text", "")), join_gaps)[0]

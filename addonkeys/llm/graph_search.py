@@ -65,9 +65,8 @@ def nearest_neighbours(
         beams = _walk(graph, queries, reopened, beam)
     if recall < min_recall:
         warnings.warn(f"Recall is only {recall:.3f} with a beam of {beam}; build the graph with a higher degree.")
-    found = beams.selectExpr("owner", f"posexplode(slice(arrays_zip(nodes, scores), 1, {k})) AS (place, entry)").selectExpr(
-        "owner AS query_id", "place + 1 AS rank", "entry.nodes AS node", "entry.scores AS score"
-    )
+    best = beams.selectExpr("owner", f"posexplode(slice(arrays_zip(nodes, scores), 1, {k})) AS (place, entry)")
+    found = best.selectExpr("owner AS query_id", "place + 1 AS rank", "entry.nodes AS node", "entry.scores AS score")
     named = spread_join(found, nodes.table.select("node", "vec_id"), ["node"])
     return named.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("recall"))
 
@@ -76,7 +75,8 @@ def _enter(graph: NeighbourGraph, queries: DataFrame, beam: int, n_entries: int)
     """The first beams: pseudorandom nodes, and the links of the query's own node if it has one."""
     count = graph.nodes.count
     stride = max(1, count // n_entries)
-    entries = f"transform(sequence(1L, {n_entries}), i -> pmod(shiftright(xxhash64(owner), 1) + i * {stride}, {count or 1}))"
+    entry = f"pmod(shiftright(xxhash64(owner), 1) + i * {stride}, {count or 1})"
+    entries = f"transform(sequence(1L, {n_entries}), i -> {entry})"
     starts = (
         queries.where(F.lit(count > 0))
         .join(graph.links.withColumnRenamed("node", "own"), "own", "left")

@@ -68,9 +68,9 @@ def embedding_groups(
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     links = found.selectExpr("node AS a", "root AS b").where("a != b").distinct()
-    groups = smallest_reachable(sequence.select("node", "id", "digest", "n_copies"), links).join(degrees, "node", "left")
+    groups = smallest_reachable(sequence.select("node", "id", "digest", "n_copies"), links)
     return (
-        spread_join(rows.drop("embedding"), materialize(groups), ["digest"], "left")
+        spread_join(rows.drop("embedding"), materialize(groups.join(degrees, "node", "left")), ["digest"], "left")
         .selectExpr(
             "vec_id",
             "zeroifnull(n_links) + zeroifnull(n_copies - 1) AS n_links",
@@ -90,7 +90,8 @@ def close_intervals(blocks: DataFrame, n_blocks: int, n_axes: int, reach: float)
     while span := span // _FAN_OUT:
         boxes = blocks.groupBy(F.expr(f"block div {span}")).agg(*_box("low", "high", n_axes))
         for side in "ab":
-            parts = pairs.withColumn(side, F.expr(f"explode(sequence({side} * {_FAN_OUT}, ({side} + 1) * {_FAN_OUT} - 1))"))
+            first = F.col(side) * _FAN_OUT
+            parts = pairs.withColumn(side, F.explode(F.sequence(first, first + _FAN_OUT - 1)))
             pairs = parts.join(boxes.toDF(side, f"low_{side}", f"high_{side}"), side)
         pairs = pairs.where("a <= b").where(F.expr(gaps) <= reach**2).select("a", "b")
     return pairs
@@ -163,9 +164,10 @@ def _box(low: str, high: str, n_axes: int) -> list[Column]:
 def _join_blocks(pairs: DataFrame, blocks: DataFrame, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Bring the one or two blocks of each pair to a task."""
     n_partitions = shuffle_partitions(pairs.sparkSession)
-    wanted = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block").repartition(n_partitions, "block")
+    wanted = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
     return (
-        wanted.join(blocks.select("block", "members").hint("merge"), "block")
+        wanted.repartition(n_partitions, "block")
+        .join(blocks.select("block", "members").hint("merge"), "block")
         .repartition(n_partitions, "a", "b")
         .groupBy("a", "b")
         .applyInArrow(link, "node bigint, root bigint, n_links bigint")

@@ -73,7 +73,8 @@ class Mix:
         )
 
         def join_runs(words: Column) -> Column:
-            return F.array_join(F.flatten(F.transform("runs", lambda r: F.slice(words, r.first_word + 1, r.n_words))), "")
+            parts = F.transform("runs", lambda run: F.slice(words, run.first_word + 1, run.n_words))
+            return F.array_join(F.flatten(parts), "")
 
         # Binding the words to a lambda's argument splits the text once, not once for each run.
         cut = F.transform(F.array(F.regexp_extract_all("row.text", F.lit(_WORD_AND_SPACE), 0)), join_runs)[0]
@@ -163,7 +164,8 @@ def _targets(
     capped = F.zeroifnull(F.sum("cap").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     capped_weight = F.zeroifnull(F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     whole = Window.partitionBy()
-    per_weight = F.try_divide(F.sum("source_size").over(whole) * share - capped, F.sum("weight").over(whole) - capped_weight)
+    words_left = F.sum("source_size").over(whole) * share - capped
+    per_weight = F.try_divide(words_left, F.sum("weight").over(whole) - capped_weight)
     return sources.withColumn("per_weight", F.when(F.col("weight") > 0, per_weight).otherwise(0.0)).select(
         "origin", "source_size", F.least("cap", F.col("weight") * F.max("per_weight").over(whole)).alias("target")
     )

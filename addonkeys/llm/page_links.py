@@ -26,7 +26,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     """
     tags = F.filter(F.regexp_extract_all("html", F.lit(_MARKUP), 0), lambda tag: tag.rlike(_MAY_NAME_ALIAS))
     # A generator keeps the filter from being pushed down, which would scan each page twice.
-    heads = pages.where(F.col("url").isNotNull()).select("url", F.explode(F.array(F.array_join(tags, ""))).alias("tags"))
+    heads = pages.select("url", F.explode(F.array(F.array_join(tags, ""))).alias("tags")).dropna()
     targets = map_batches(heads.where("tags != ''"), _resolve, "url string, targets array<string>")
     return targets.select("url", F.explode("targets").alias("target"))
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from addonkeys.llm.rules import RuleEnsemble, fit_rules
 from addonkeys.llm.tasks import per_text, values
 
-_ASCII_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?", "#$%&*+<=>@[\\]^_{}~", "|")
+# The characters behind the statistics from lower_share to bar_share.
+_SYMBOLS = "#$%&*+<=>@[\\]^_{}~"
+_ASCII_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?", _SYMBOLS, "|")
 _IN_CLASS = np.array([[chr(byte) in members for byte in range(256)] for members in _ASCII_CLASSES], float)
 _SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 
@@ -52,7 +54,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     are ignored, and no rows give no rows.
     """
     result = pa.struct([(name, pa.float64()) for name in Statistics._fields])
-    return docs.select("doc_id", per_text(docs.sparkSession, lambda: measure, result).alias("s")).select("doc_id", "s.*")
+    statistics = per_text(docs.sparkSession, lambda: measure, result)
+    return docs.select("doc_id", statistics.alias("statistics")).select("doc_id", "statistics.*")
 
 
 def fit_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> RuleEnsemble:

@@ -158,7 +158,8 @@ def _without_spans(corpus: DataFrame, spans: DataFrame, length: int) -> DataFram
     marked = _with_copy_number(corpus.join(gathered, _DOCUMENT, "left"), _DOCUMENT).selectExpr(
         "doc_id", "data", f"IF(copy > 1 AND length(data) >= {length}, {everything}, spans) AS spans"
     )
-    return map_batches(marked, _excise, "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary")
+    schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
+    return map_batches(marked, _excise, schema)
 
 
 def _with_copy_number(rows: DataFrame, key: list[str]) -> DataFrame:

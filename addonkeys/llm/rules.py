@@ -63,7 +63,12 @@ class RuleEnsemble:
 
 
 def fit_rules(
-    features: np.ndarray, labels: np.ndarray, names: Sequence[str], n_trees: int = 40, depth: int = 3, penalty: float = 0.1
+    features: np.ndarray,
+    labels: np.ndarray,
+    names: Sequence[str],
+    n_trees: int = 40,
+    depth: int = 3,
+    penalty: float = 0.1,
 ) -> RuleEnsemble:
     """Fit an ensemble to rows of ``features`` with labels 0 and 1.
 
@@ -94,7 +99,8 @@ def _boosted_rules(
             return
         column, threshold = split
         for above in (False, True):
-            child = (*rule, Condition(names[column], above, threshold)), holds & ((features[:, column] > threshold) == above)
+            on_this_side = (features[:, column] > threshold) == above
+            child = (*rule, Condition(names[column], above, threshold)), holds & on_this_side
             yield child
             yield from grow(*child)
 

@@ -9,7 +9,7 @@ from tests.support import bag, physical_plan, tuples
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 BLOB = "MadeUp0Key" * 4
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 
 
 def strong_spans(text):
@@ -28,9 +28,10 @@ def findings(spark, texts, **options):
 
 def test_strong_spans_match_plain_regular_expressions(spark):
     chance = random.Random(0)
-    bits = ["token", "PassWord", "api_key", "toKen", "=", "=", " : ", '"', "'", " ", "\n\n", "😀", "é", "AKIA", "0123ABCD", "deadbeef"]
+    bits = [*"token PassWord api_key toKen = = 😀 é AKIA 0123ABCD deadbeef".split(), " : ", '"', "'", " ", "\n\n"]
     records = [(i, "".join(chance.choices(bits, k=120))) for i in range(300)]
-    records += [(None, ACCESS), (None, None), (1, ""), (2, ACCESS), (2, ACCESS), (3, ACCESS[:17]), (4, "to\u212aen=0123456789AB")]
+    records += [(None, ACCESS), (None, None), (1, ""), (2, ACCESS), (2, ACCESS)]
+    records += [(3, ACCESS[:17]), (4, "to\u212aen=0123456789AB")]
     records.append((500, f"{prose(1, 50_000)} secret=madeupmadeup 😀 " * 3 + f"{ACCESS} " * 3_000))
     found = [
         (doc_id, tuple(tuple(span) for span in spans if span.kind in STRONG_KINDS))
@@ -54,7 +55,8 @@ def test_weak_parts_are_reported_only_with_a_part_that_completes_them(spark):
 
 
 def test_partners_must_be_near_and_in_one_paragraph(spark):
-    texts = [f"{'é' * shift} user=ann{gap}passwd=made" for gap in (" " * 20, " " * 21, "\n \r\n") for shift in range(21)]
+    gaps = [" " * 20, " " * 21, "\n \r\n"]
+    texts = [f"{'é' * shift} user=ann{gap}passwd=made" for gap in gaps for shift in range(21)]
     assert list(map(len, findings(spark, texts, reach=20))) == [2] * 21 + [0] * 42
 
 

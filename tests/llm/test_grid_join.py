@@ -29,7 +29,7 @@ def test_groups_and_link_counts_match_brute_force(spark, n_dims, min_cosine, blo
 def test_the_threshold_is_inclusive_and_extreme_vectors_link(spark):
     records = [(1, [1.0]), (2, [3.0, 4.0]), (3, [0.0, 1e300]), (4, [-1e-300, -1e-310]), (5, [-0.599999, -0.8])]
     found = embedding_groups(embeddings(spark, records, pa.float64()), 0.6)
-    assert sorted(tuples(found)) == [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (4, 0, 4, True), (5, 0, 5, True)]
+    assert bag(found) == bag([(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (4, 0, 4, True), (5, 0, 5, True)])
 
 
 def test_distant_intervals_are_skipped(spark):

@@ -59,7 +59,8 @@ def test_embedding_neighbours(spark, sample_dir):
 
 
 def test_quality_scores_do_not_depend_on_held_out_labels(spark, sample_dir, texts, tmp_path):
-    labels, rows = dict(stored(sample_dir, "labels", "doc_id", "quality")), tuples(jobs.quality_scores(spark, sample_dir))
+    labels = dict(stored(sample_dir, "labels", "doc_id", "quality"))
+    rows = tuples(jobs.quality_scores(spark, sample_dir))
     assert bag([row[:2] for row in rows]) == bag([(doc_id, fold(doc_id, 5) == 0) for doc_id in texts])
     assert all(predicted == (score >= 0.3) for *_, score, predicted in rows)
     assert np.mean([p == labels[i] for i, held_out, _, p in rows if held_out and labels.get(i) is not None]) >= 0.9
@@ -84,7 +85,8 @@ def test_packed_sequences(spark, sample_dir, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
     ids = {i: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for i, text in texts.items()}
     placed, filled = Counter(), Counter()
-    for doc_id, start, length, crc, doc_tokens, sequence_id, _, _ in sorted(tuples(jobs.packed_sequences(spark, sample_dir))):
+    pieces = sorted(tuples(jobs.packed_sequences(spark, sample_dir)))
+    for doc_id, start, length, crc, doc_tokens, sequence_id, _, _ in pieces:
         assert (start, doc_tokens) == (placed[doc_id], len(ids[doc_id]))
         assert crc == zlib.crc32(ids[doc_id][start : start + length])
         placed[doc_id] += length
@@ -116,13 +118,15 @@ def test_repeated_passages(spark, sample_dir, texts):
 def test_simhash_duplicates(spark, sample_dir, texts):
     prints = [test_simhash.plain_fingerprint(text) for text in texts.values()]
     groups = smallest_linked(list(texts), test_simhash.within(prints, 4))
-    assert bag(jobs.simhash_duplicates(spark, sample_dir)) == bag(list(zip(texts, map("{:016x}".format, prints), groups)))
+    expected = list(zip(texts, map("{:016x}".format, prints), groups))
+    assert bag(jobs.simhash_duplicates(spark, sample_dir)) == bag(expected)
 
 
 def test_document_languages_do_not_depend_on_held_out_labels(spark, sample_dir, tmp_path):
-    langs, rows = dict(stored(sample_dir, "documents", "doc_id", "lang")), tuples(jobs.document_languages(spark, sample_dir))
+    langs = dict(stored(sample_dir, "documents", "doc_id", "lang"))
+    rows = tuples(jobs.document_languages(spark, sample_dir))
     assert bag([row[:2] for row in rows]) == bag([(doc_id, fold(doc_id, 4) == 2) for doc_id in langs])
-    assert np.mean([lang == langs[doc_id] for doc_id, held_out, lang, _, _ in rows if held_out and langs[doc_id]]) > 0.97
+    assert np.mean([lang == langs[i] for i, held_out, lang, _, _ in rows if held_out and langs[i]]) > 0.97
     assert np.mean([rejected for *_, rejected in rows]) < 0.03
 
     docs = jobs.read(spark, sample_dir, "documents")

@@ -5,7 +5,11 @@ from tests.llm.corpus import documents, prose
 from tests.support import bag, tuples
 
 # Three made-up languages that share some syllables.
-SYLLABLES = {"aa": "th er on an ing ed ly".split(), "bb": "sch en ung ie er keit ü".split(), "cc": "ción os ue on ñ ado".split()}
+SYLLABLES = {
+    "aa": "th er on an ing ed ly".split(),
+    "bb": "sch en ung ie er keit ü".split(),
+    "cc": "ción os ue on ñ ado".split(),
+}
 
 
 def text_in(lang, seed, n_words=80):
@@ -17,8 +21,8 @@ TRAINING = [(i, text_in(lang, i), lang) for i in range(40) for lang in SYLLABLES
 
 @pytest.fixture(scope="module")
 def model(spark):
-    odd = [(None, text_in("aa", 0), "aa"), (1, None, "bb"), (2, "123", "dd"), (3, text_in("cc", 3), None), *TRAINING[:3]]
-    return fit_languages(documents(spark, TRAINING + odd))
+    odd = [(None, text_in("aa", 0), "aa"), (1, None, "bb"), (2, "123", "dd"), (3, text_in("cc", 3), None)]
+    return fit_languages(documents(spark, TRAINING + odd + TRAINING[:3]))
 
 
 def test_held_out_texts_are_recognized_whatever_their_label_says(spark, model):

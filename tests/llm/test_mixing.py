@@ -61,7 +61,8 @@ def test_sources_give_their_capped_targets(mix):
 @pytest.mark.parametrize("share", [0.3, 5.0])
 def test_named_weights_leave_other_sources_out(spark, share):
     weights = {"hot": 1, None: 0.5, "tiny": 4}
-    assert_meets_targets(mix_sources(documents(spark, RECORDS), weights, share, max_repeats=2).usage(), weights, share, 2)
+    mix = mix_sources(documents(spark, RECORDS), weights, share, max_repeats=2)
+    assert_meets_targets(mix.usage(), weights, share, 2)
 
 
 def test_reruns_agree_however_the_input_is_partitioned(spark, mix):

@@ -41,9 +41,11 @@ def test_rules_find_a_conjunction_and_compile_to_the_same_scores(spark):
 def test_held_out_junk_is_told_from_prose_despite_wrong_labels(spark):
     chance = random.Random(0)
     truth = [int(chance.random() > 0.25) for _ in range(600)]
-    texts = [(str if good else chance.choice(SPOILERS))(prose(i, chance.randint(30, 200))) for i, good in enumerate(truth)]
+    edits = [str if good else chance.choice(SPOILERS) for good in truth]
+    texts = [edit(prose(i, chance.randint(30, 200))) for i, edit in enumerate(edits)]
     odd = [(None, "no id"), (600, None), (601, ""), (601, ""), (602, prose(0, 100_000))]
-    labels = [(i, good ^ (i % 30 == 0)) for i, good in enumerate(truth[:400])] + [(1, None), (None, 1), (2, 7), (999, 0)]
+    labels = [(i, good ^ (i % 30 == 0)) for i, good in enumerate(truth[:400])]
+    labels += [(1, None), (None, 1), (2, 7), (999, 0)]
     statistics = materialize(text_statistics(documents(spark, [*enumerate(texts), *odd])))
     labelled = frame(spark, labels * 2, doc_id="bigint", quality="int")
     model = fit_quality(statistics, labelled, max_rows=300)
@@ -55,7 +57,9 @@ def test_held_out_junk_is_told_from_prose_despite_wrong_labels(spark):
     assert "Python" not in physical_plan(scored)
 
 
-@pytest.mark.parametrize("records, labels, scores", [([], [], []), ([(1, "a")], [], [0.5]), ([(1, "a")], [(1, 1)], [2 / 3])])
+@pytest.mark.parametrize(
+    "records, labels, scores", [([], [], []), ([(1, "a")], [], [0.5]), ([(1, "a")], [(1, 1)], [2 / 3])]
+)
 def test_too_few_labels_give_the_prior(spark, records, labels, scores):
     statistics = text_statistics(documents(spark, records))
     model = fit_quality(statistics, frame(spark, labels, doc_id="bigint", quality="int"))

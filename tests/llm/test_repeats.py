@@ -40,7 +40,8 @@ def assert_matches_brute_force(spark, records, length, keep_first, **options):
 @given(FEW_BYTES, st.integers(1, 8))
 def test_a_minimizer_depends_only_on_its_string(data, width):
     array = np.frombuffer(data, np.uint8)
-    assert minimizers(array, 8, width).tolist() == [minimizers(array[i : i + 8], 8, width).item() for i in range(len(data) - 7)]
+    alone = [minimizers(array[i : i + 8], 8, width).item() for i in range(len(data) - 7)]
+    assert minimizers(array, 8, width).tolist() == alone
 
 
 @given(FEW_BYTES, st.integers(1, 6))

@@ -17,7 +17,8 @@ RECORDS = [
     *[(i, prose(i, 60)) for i in range(10, 30)],
     *[(i, f"{BASE} {prose(i, 2)}") for i in range(30, 50)],
     *[(1, None), (2, ""), (3, " \t\n\x0b\x0c\r"), (4, "One  Two"), (5, "one\ntwo"), (6, "É"), (7, "é"), (8, "a\xa0b")],
-    *[(9, "same row"), (9, "same row"), (9, "same id only"), (None, BASE), (None, "no id at all"), (50, prose(2, 60_000))],
+    *[(9, "same row"), (9, "same row"), (9, "same id only"), (None, BASE), (None, "no id at all")],
+    (50, prose(2, 60_000)),
 ]
 
 

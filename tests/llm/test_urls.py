@@ -44,7 +44,8 @@ def test_blocks_reach_all_aliases_except_those_allowed_explicitly(spark, as_if_l
         *[(i, f"http://mirror.example/{i}", canonical("http://a.example/")) for i in range(10, 40)],
     ]
     hops = [*[f"http://short.example/{i}" for i in range(30)], "http://good.example/"]
-    found = filter_urls(pages(spark, records), rules, frame(spark, list(zip(hops, hops[1:])), url="string", target="string"))
+    redirects = frame(spark, list(zip(hops, hops[1:])), url="string", target="string")
+    found = filter_urls(pages(spark, records), rules, redirects)
     assert {row[0]: row[4:] for row in tuples(found)} == {
         **dict.fromkeys([1, 2, 4, *range(10, 40)], ("block", "https://BAD.example/page#top")),
         **dict.fromkeys([3, 5], ("allow", None)),
