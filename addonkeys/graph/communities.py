@@ -70,20 +70,21 @@ def _strongest_ties(edges: DataFrame, min_strength: float) -> DataFrame:
     The strength of a tie is the cosine of the two portfolios. Of users with equally many add-ons,
     the one with the smaller id counts as more prolific, so that no chain is a cycle.
     """
-    is_upward = "(n_theirs, user_id) > (n_owned AS n_theirs, partner AS user_id)"
+    is_upward = F.expr("n_theirs > n_owned OR n_theirs = n_owned AND partner < user_id")
+    upward = F.when(is_upward, F.struct("strength", "partner"))
     return (
         _ties(edges)
         .withColumn("strength", F.expr("n_shared / sqrt(double(n_owned) * n_theirs)"))
         .where(F.col("strength") >= min_strength)
         .groupBy("user_id")
-        .agg(F.expr(f"max(IF({is_upward}, struct(strength, partner), NULL)) AS upward"), F.max("strength").alias("best"))
+        .agg(F.max(upward).alias("upward"), F.max("strength").alias("best"))
         .where(F.col("upward.strength") >= _SHARE_OF_BEST_TIE * F.col("best"))
         .selectExpr("user_id AS node", "upward.partner AS target")
     )
 
 
 def _ties(edges: DataFrame) -> DataFrame:
-    """``user_id, n_owned, partner, n_theirs, n_shared`` with exact counts, for every tie that may be a user's strongest.
+    """``user_id, n_owned, partner, n_theirs, n_shared``, exactly, for every tie that may be a user's strongest.
 
     Add-ons with the same owners are one *crew*. A user meets everyone in all their crews but the
     largest. Those who share only the largest share equally much, so two of them are enough: the
@@ -99,7 +100,8 @@ def _ties(edges: DataFrame) -> DataFrame:
     member, line = F.expr("struct(user_id AS partner, n_owned AS n_theirs)"), [-F.col("n_owned"), F.col("user_id")]
     last_in_line = crews.groupBy("id").agg(F.max_by(member, F.struct(*line)).alias("last"))
     lined_up = running(seats, ["id"], line, previous={"ahead": member}).where("id = largest")
-    nearest = spread_join(lined_up, last_in_line, ["id"], like=seats).selectExpr(*user, "inline(array(ahead, last))", "0L")
+    with_last = spread_join(lined_up, last_in_line, ["id"], like=seats)
+    nearest = with_last.selectExpr(*user, "inline(array(ahead, last))", "0L AS n_copies")
 
     counted = (
         met.union(nearest)

@@ -121,6 +121,7 @@ def _join_list(
         raise ValueError(f"The input kind must be 'mixed' or among {FORMATS}, not {kind!r}.")
     listed = values.toDF("value").distinct().withColumn("is_seed", F.lit(True))
     addons = addons.withColumn("value", compared)
-    # Ids are unique, so only a guid or a slug can be a hot key.
-    joined = spread_join(addons, listed, ["value"], how) if kind in ("guid", "slug") else addons.join(listed, "value", how)
-    return joined.drop("value")
+    if kind in ("guid", "slug"):
+        return spread_join(addons, listed, ["value"], how).drop("value")
+    # Ids are unique, so none can be a hot key.
+    return addons.join(listed, "value", how).drop("value")

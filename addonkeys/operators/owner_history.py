@@ -47,7 +47,8 @@ def latest_roles(roles: DataFrame) -> DataFrame:
 def tenures(ownership: DataFrame, changes: DataFrame) -> DataFrame:
     """``id, user_id, since, until``: each unbroken time in which a user owns an add-on, in microseconds."""
     touched = changed_roles(changes).select(*_PAIR).distinct()
-    changing, lasting = (spread_join(ownership, touched, _PAIR, how).select(*_PAIR) for how in ("left_semi", "left_anti"))
+    pairs = ownership.select(*_PAIR)
+    changing, lasting = (spread_join(pairs, touched, _PAIR, how) for how in ("left_semi", "left_anti"))
     # Each tenure is reported by the turn that ends it, so every pair leaves at the end of time.
     last_turns = touched.withColumns({"at": F.lit(AFTER_ALL), "owns": F.lit(False)})
     turns = _turns(_moments(changing, changes).unionByName(last_turns), changes)

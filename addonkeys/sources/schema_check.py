@@ -26,7 +26,10 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     """Raise :class:`SchemaError`, naming a faulty file. The executors read the files' footers."""
     path = f"{data_dir}/{name}.parquet"
     columns = COLUMNS[name]
-    fields = [StructField(c, DataType.fromDDL(to), metadata={"EXISTS_DEFAULT": _MARKS[to]}) for c, to in columns.items()]
+    fields = [
+        StructField(column, DataType.fromDDL(data_type), metadata={"EXISTS_DEFAULT": _MARKS[data_type]})
+        for column, data_type in columns.items()
+    ]
     marked = spark.read.schema(StructType(fields)).parquet(path)
     if _faults(spark, columns, [path]):
         _blame(spark, columns, sorted(marked.inputFiles()))

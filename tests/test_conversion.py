@@ -102,7 +102,9 @@ def test_filters_reach_the_scans(spark, catalog):
         assert pushed in plan
 
 
-@pytest.mark.parametrize("kind, read", [("guid", "id:bigint,guid:string"), ("slug", "id:bigint,guid:string,slug:string")])
+@pytest.mark.parametrize(
+    "kind, read", [("guid", "id:bigint,guid:string"), ("slug", "id:bigint,guid:string,slug:string")]
+)
 @pytest.mark.parametrize("common_name", [None, "@hot"])
 def test_filters_and_pruning_reach_the_scans_of_a_large_catalog(spark, tmp_path, as_if_large, kind, read, common_name):
     addons = [(n, *[common_name if n % 2 else f"@{n}"] * 2) for n in range(200)]

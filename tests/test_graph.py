@@ -132,14 +132,16 @@ def test_an_account_shared_by_lone_developers_does_not_merge_them(spark, tmp_pat
     catalog = owned_catalog(spark, tmp_path, {n: [n, 9999] for n in range(200)})
     communities = materialize(ownership_communities(catalog))
     assert bag(communities) == bag([(n, n, n, 1) for n in range(200)])
-    assert [row.id for row in expand_by_community(identifiers_from(spark, [7]), catalog, "id", communities).collect()] == [7]
+    expanded = expand_by_community(identifiers_from(spark, [7]), catalog, "id", communities)
+    assert [row.id for row in expanded.collect()] == [7]
 
 
 def test_the_strongest_tie_counts_wherever_guests_sort(spark, tmp_path):
     owners, teams = {}, []
     for base, guest_portfolio in [(1000, 1), (2000, 5), (3000, 8)]:
         first, second, guests = base, base + 99, range(base + 1, base + 5)
-        team = {guest: [first, second, guest] for guest in guests} | {base + 5: [first], base + 6: [first], base + 7: [second]}
+        team = {guest: [first, second, guest] for guest in guests}
+        team |= {base + 5: [first], base + 6: [first], base + 7: [second]}
         owners |= team | {guest + 100 * n: [guest] for guest in guests for n in range(1, guest_portfolio)}
         teams.append(frozenset(team))
     communities = ownership_communities(owned_catalog(spark, tmp_path, owners))

@@ -73,7 +73,8 @@ def test_one_sided_verdicts_give_one_risk_to_all(spark, catalog):
 
 
 def test_the_area_under_the_curve_is_exact_for_many_distinct_scores(spark):
-    tested = spark.range(6_000).selectExpr("'test' AS split", "pmod(hash(id), 6000) < id AS blocked", "id / 6000 AS risk")
+    columns = ["'test' AS split", "pmod(hash(id), 6000) < id AS blocked", "id / 6000 AS risk"]
+    tested = spark.range(6_000).selectExpr(*columns)
     ranks = [rank for rank, (_, blocked, _) in enumerate(tuples(tested)) if blocked]
     wins = sum(ranks) - sum(range(len(ranks)))
     assert held_out_auc(tested)["auc"] == pytest.approx(wins / (len(ranks) * (6_000 - len(ranks))), rel=1e-12)

@@ -42,7 +42,8 @@ def test_lists_are_converted_after_a_rename_a_delete_and_a_reused_guid(spark, tm
     current = CurrentCatalog(spark, f"{tmp_path}/out/catalog")
     late = [(90, *joins(5, 40, 0)), (91, *joins(4, 30, 0))]
     current.merge(table(spark, "addon_changes", []), table(spark, "ownership_changes", late))
-    assert bag(current.open().ownership) == bag([(1, 10, 1), (1, 11, 0), (2, 20, 0), (4, 30, 0), (5, 50, 0), (5, 50, 0)])
+    owners = [(1, 10, 1), (1, 11, 0), (2, 20, 0), (4, 30, 0), (5, 50, 0), (5, 50, 0)]
+    assert bag(current.open().ownership) == bag(owners)
     assert main(["convert", "@c", "--current", current.folder, "--out", f"{tmp_path}/later"]) == 0
     assert exported_text(tmp_path / "later/export") == "id,guid,slug,user_id\n4,@c,heir,30\n"
 

@@ -70,7 +70,10 @@ def data_dir(tmp_path_factory):
     ]
     return write_tables(
         tmp_path_factory.mktemp("by_hand"),
-        addons=[(1, "@a", "one"), (2, "@b", "one"), (3, "@c", "1"), (4, "guid-reused-by-pk-1", "retired"), (5, None, None)],
+        addons=[
+            *[(1, "@a", "one"), (2, "@b", "one"), (3, "@c", "1")],
+            *[(4, "guid-reused-by-pk-1", "retired"), (5, None, None)],
+        ],
         addons_users=[(1, 10, 0), (1, 20, 1), (1, 20, 2), (2, 10, 0), (2, 20, 0), (3, 30, 1), (4, 30, 0), (9, 90, 0)],
         addon_versions=[(11, 1), (12, 1), (21, 2), (91, 9)],
         version_files=[(11, 1), (11, 1), (12, 0), (21, None), (77, 1)],

@@ -136,7 +136,8 @@ def test_extreme_values_and_extra_columns_are_no_faults(spark, tmp_path):
 def test_a_few_changes_do_not_shuffle_the_stored_catalog(spark, tmp_path):
     copy = AddonCopy(spark, str(tmp_path))
     copy.load(spark.range(20_000).selectExpr("id", "'@' || id AS guid", "string(id) AS slug"))
-    copy.merge(table(spark, "addon_changes", [(1, 5, "update", "@new", None, at()), (2, 6, "delete", None, None, at())]))
+    changes = [(1, 5, "update", "@new", None, at()), (2, 6, "delete", None, None, at())]
+    copy.merge(table(spark, "addon_changes", changes))
     current = copy.current()
     rows = tuples(current)
     assert len(rows) == 19_999 and (5, "@new", None, 1) in rows
