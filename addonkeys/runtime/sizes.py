@@ -85,8 +85,7 @@ class _Table:
 def _count(table: _Table) -> int:
     """The rows of a table. For Parquet files this reads only their footers."""
     dataset = getattr(table.spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    rows = DataFrame(dataset.ofRows(table.spark._jsparkSession, table.plan), table.spark)
-    return rows.select()._jdf.queryExecution().toRdd().count()
+    return DataFrame(dataset.ofRows(table.spark._jsparkSession, table.plan), table.spark).count()
 
 
 def _few_bytes(spark: SparkSession) -> int:

@@ -3,11 +3,16 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from addonkeys import Catalog, build_session
 from tests import awkward
 from tests.support import AS_IF_LARGE, session_settings, write_tables
 
+# Spark keeps the machine busy, so the time that one example takes says nothing.
+settings.register_profile("untimed", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark():
