@@ -4,8 +4,9 @@ The 64 bits are cut into ``m = max_distance + 1`` segments that form a ring. If
 differ in at most ``max_distance`` bits, there is a segment from which every chain of ``l``
 consecutive segments holds at most ``l * max_distance / m`` of the differences (Qin and Xiao,
 "Pigeonring", 2018). That allows none in the first segment and one in the first two, so one half
-of the second is equal as well. Those bits are the shuffle key. The longer chains then prune each
-bucket's pairs before the full distance is counted. No link is lost.
+of the second is equal as well. Those bits are the shuffle key; a large corpus takes equal halves
+from more segments, so that its buckets stay small. The chains then prune each bucket's pairs before
+the full distance is counted. No link is lost.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from addonkeys.runtime.skew import spread_join
 HASH_SEED = 42
 
 _SHINGLES_AT_ONCE = 50_000
-_BUCKET = ["start", "half", "bits"]
+_LONGEST_KEY = 5
+_BUCKET = ["start", "variant", "bits"]
 _TILE = [*_BUCKET, "low_lane", "high_lane"]
 
 
@@ -93,10 +95,11 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, lane_size: int) ->
     lanes meet in a tile of their own. Tasks return spanning forests, never all pairs.
     """
     ring = Ring(max_distance)
+    key_length = ring.key_length(n_buckets=4 * fingerprints.count() / lane_size)
     buckets = ", ".join(
-        f"named_struct('start', {start}Y, 'half', {half}Y, 'bits', node & {_signed(mask)}L)"
+        f"named_struct('start', {start}Y, 'variant', {variant}Y, 'bits', node & {_signed(mask)}L)"
         for start in range(ring.n_segments)
-        for half, mask in enumerate(ring.key_masks(start))
+        for variant, mask in enumerate(ring.key_masks(start, key_length))
     )
     entries = fingerprints.selectExpr("node", f"inline(array({buckets}))")
     crowded = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / lane_size).alias("n_lanes")).where("n_lanes > 1")
@@ -139,9 +142,22 @@ class Ring:
         starts = range(self.n_segments)
         return np.array([sum(_mask(self._bits(start + i)) for i in range(length)) for start in starts], np.uint64)
 
-    def key_masks(self, start: int) -> list[int]:
-        """The bits of a segment together with either half of the next."""
-        return [_mask(self._bits(start)) | _mask(self._bits(start + 1)[half::2]) for half in (0, 1)]
+    def key_length(self, n_buckets: float) -> int:
+        """The shortest chain whose keys have about that many values. Longer ones need more keys."""
+        lengths = range(min(2, self.n_segments), min(_LONGEST_KEY, self.n_segments) + 1)
+        return next((n for n in lengths if 2 ** self.key_masks(0, n)[0].bit_count() >= n_buckets), lengths[-1])
+
+    def key_masks(self, start: int, length: int) -> list[int]:
+        """Sets of bits, one of which has no difference if the chain keeps to its budgets.
+
+        Each is the chain without ``length - 1`` half segments, no more of them in any prefix than its budget.
+        """
+        halves = [(i, _mask(self._bits(start + i)[half::2])) for i in range(1, length) for half in (0, 1)]
+        return [
+            int(self.chain_masks(length)[start]) - sum(mask for _, mask in left_out)
+            for left_out in combinations(halves, length - 1)
+            if all(n_so_far <= self.budget(i + 1) for n_so_far, (i, _) in enumerate(left_out, 1))
+        ]
 
     def _bits(self, segment: int) -> range:
         segment %= self.n_segments

@@ -38,11 +38,11 @@ def test_fingerprints_follow_their_definition(text, width):
     assert fingerprint(text.encode(), width) % 2**64 == plain_fingerprint(text, width)
 
 
-@given(st.sets(st.integers(0, 63), max_size=8), st.integers(0, 3))
-def test_close_fingerprints_share_a_key_from_which_all_chains_are_viable(bits, spare):
+@given(st.sets(st.integers(0, 63), max_size=8), st.integers(0, 3), st.integers(0, 40))
+def test_close_fingerprints_share_a_key_from_which_all_chains_are_viable(bits, spare, log_buckets):
     ring, differing = Ring(len(bits) + spare), sum(1 << bit for bit in bits)
     assert any(
-        any(not differing & mask for mask in ring.key_masks(start))
+        any(not differing & mask for mask in ring.key_masks(start, ring.key_length(2**log_buckets)))
         and all(
             (differing & int(ring.chain_masks(length)[start])).bit_count() <= ring.budget(length)
             for length in range(1, ring.n_segments + 1)
@@ -51,18 +51,24 @@ def test_close_fingerprints_share_a_key_from_which_all_chains_are_viable(bits, s
     )
 
 
+def test_keys_grow_with_the_corpus():
+    masks = [Ring(4).key_masks(1, Ring(4).key_length(n_buckets)) for n_buckets in (1e3, 1e7, 1e9)]
+    assert [(len(keys), min(mask.bit_count() for mask in keys)) for keys in masks] == [(2, 19), (5, 25), (14, 31)]
+
+
 def test_groups_match_brute_force(spark):
     ids, prints = [doc_id for doc_id, _ in RECORDS], [plain_fingerprint(text) for _, text in RECORDS]
     found = [(doc_id, bits % 2**64, group) for doc_id, bits, group in tuples(simhash_groups(documents(spark, RECORDS)))]
     assert bag(found) == bag(list(zip(ids, prints, smallest_linked(ids, within(prints, 4)))))
 
 
-@pytest.mark.parametrize("distance, lane_size", [(4, 3), (6, 256)])
+@pytest.mark.parametrize("distance, lane_size", [(4, 3), (6, 256), (9, 2)])
 def test_no_link_is_lost_in_crowded_buckets(spark, distance, lane_size):
     chance = random.Random(distance)
     prints = [chance.getrandbits(64) for _ in range(4)]
     while len(prints) < 400:
-        prints.append(chance.choice(prints) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(3, 7))))
+        flipped = chance.sample(range(64), distance + chance.randint(-1, 2))
+        prints.append(chance.choice(prints) ^ sum(1 << bit for bit in flipped))
     prints = [bits - 2**63 for bits in set(prints)]
     nodes = frame(spark, list(enumerate(prints)), id="bigint", node="bigint")
     found = smallest_reachable(nodes, hamming_links(nodes, distance, lane_size)).select("id", "component_id")
