@@ -18,7 +18,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -91,8 +91,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def hamming_links(fingerprints: DataFrame, max_distance: int, lane_size: int) -> DataFrame:
     """``a, b``: links that connect all distinct fingerprints ``node`` within ``max_distance`` bits.
 
-    A bucket of over ``lane_size`` fingerprints is dealt into lanes of about that size, and each two
-    lanes meet in a tile of their own. Tasks return spanning forests, never all pairs.
+    A bucket of over ``lane_size`` fingerprints is dealt into lanes of about that size, which are
+    first searched one by one. That connects most of a large group of near copies in linear time.
+    Only the bucket's other fingerprints then meet all its lanes. Tasks return spanning forests.
     """
     ring = Ring(max_distance)
     key_length = ring.key_length(n_buckets=4 * fingerprints.count() / lane_size)
@@ -102,21 +103,16 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, lane_size: int) ->
         for variant, mask in enumerate(ring.key_masks(start, key_length))
     )
     entries = fingerprints.selectExpr("node", f"inline(array({buckets}))")
-    crowded = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / lane_size).alias("n_lanes")).where("n_lanes > 1")
-    tiles = (
-        spread_join(entries, materialize(crowded), _BUCKET, "left")
-        .fillna({"n_lanes": 1})
-        .selectExpr("*", "pmod(xxhash64(node), n_lanes) AS lane", "explode(sequence(0, n_lanes - 1)) AS other")
-        .selectExpr(*_BUCKET, "least(lane, other) AS low_lane", "greatest(lane, other) AS high_lane", "lane", "node")
-        .repartition(shuffle_partitions(fingerprints.sparkSession), *_TILE)
-        .sortWithinPartitions(*_TILE, "lane")
-    )
-
-    def link(batches: Batches) -> Batches:
-        close = (pairs for rows in whole_groups(batches, _TILE) for pairs in _close_pairs(rows, ring))
-        return (batch_of(a=nodes, b=roots) for nodes, roots in forests(close))
-
-    return map_batches(tiles, link, "a bigint, b bigint").where("a != b").distinct()
+    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / lane_size).alias("n_lanes"))
+    crowded = materialize(sizes.where("n_lanes > 1"))
+    lane = F.pmod(F.xxhash64("node", *_BUCKET), F.coalesce("n_lanes", F.lit(1)))
+    in_lanes = _links_in_tiles(spread_join(entries, crowded, _BUCKET, "left"), lane, F.array(lane), ring)
+    if crowded.isEmpty():
+        return in_lanes
+    in_lanes = materialize(in_lanes)
+    members = spread_join(entries, crowded, _BUCKET, "left_semi").join(components(in_lanes), "node", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")))
+    return in_lanes.union(_links_across_lanes(members, lane_size, ring))
 
 
 @dataclass(frozen=True)
@@ -164,6 +160,40 @@ class Ring:
         return range(64 * segment // self.n_segments, 64 * (segment + 1) // self.n_segments)
 
 
+def _links_across_lanes(members: DataFrame, lane_size: int, ring: Ring) -> DataFrame:
+    """The links of crowded buckets, but for those within each one's largest known ``component``, its core."""
+    cores = (
+        members.groupBy(*_BUCKET, "component")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(
+            F.max_by("component", "count").alias("core"),
+            F.ceil(F.max("count") / lane_size).alias("n_core"),
+            F.ceil((F.sum("count") - F.max("count")) / lane_size).alias("n_fringe"),
+        )
+        .where("n_fringe > 0")
+    )
+    lane = F.expr("IF(component = core, n_fringe + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_fringe))")
+    met = F.expr("sequence(0, n_fringe + IF(component = core, 0, n_core) - 1)")
+    return _links_in_tiles(spread_join(members, materialize(cores), _BUCKET), lane, met, ring)
+
+
+def _links_in_tiles(entries: DataFrame, lane: Column, met: Column, ring: Ring) -> DataFrame:
+    """Send each entry to one tile for each lane that its own is to meet, and search the tiles."""
+    tiles = (
+        entries.select(*_BUCKET, "node", lane.alias("lane"), F.explode(met).alias("other"))
+        .selectExpr(*_BUCKET, "least(lane, other) AS low_lane", "greatest(lane, other) AS high_lane", "lane", "node")
+        .repartition(shuffle_partitions(entries.sparkSession), *_TILE)
+        .sortWithinPartitions(*_TILE, "lane")
+    )
+
+    def link(batches: Batches) -> Batches:
+        close = (pairs for rows in whole_groups(batches, _TILE) for pairs in _close_pairs(rows, ring))
+        return (batch_of(a=nodes, b=roots) for nodes, roots in forests(close))
+
+    return map_batches(tiles, link, "a bigint, b bigint").where("a != b").distinct()
+
+
 def _close_pairs(rows: pa.RecordBatch, ring: Ring) -> Iterator[Pairs]:
     """The pairs of whole tiles whose chains keep to their budgets; the last chain is the full distance."""
     prints, starts = values(rows, "node"), values(rows, "start")

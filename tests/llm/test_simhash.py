@@ -75,6 +75,12 @@ def test_no_link_is_lost_in_crowded_buckets(spark, distance, lane_size):
     assert sorted(tuples(found)) == list(enumerate(smallest_linked(range(len(prints)), within(prints, distance))))
 
 
+def test_a_huge_group_of_near_copies_is_one_component(spark):
+    nodes = spark.range(60_000).selectExpr("id", "id AS node").union(spark.range(-1, 0).selectExpr("id", "id"))
+    found = smallest_reachable(nodes, hamming_links(nodes, 4, 64))
+    assert sorted(tuples(found.groupBy("component_id").count())) == [(-1, 1), (0, 60_000)]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, RECORDS[:-1])
     kept = drop_near_duplicates(docs)
