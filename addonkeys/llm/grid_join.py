@@ -186,9 +186,10 @@ def _links(blocks: pa.Table, n_dims: int, min_cosine: float, reach: float) -> pa
             return
         linked = left.vectors @ right.vectors.T / np.outer(left.norms, right.norms) >= min_cosine
         if linked.any():
-            i, j = np.nonzero(linked & (left.nodes[:, None] < right.nodes))
-            np.add.at(left.n_links, i, right.n_copies[j])
-            np.add.at(right.n_links, j, left.n_copies[i])
+            linked &= left.nodes[:, None] < right.nodes
+            left.n_links[:] += linked @ right.n_copies
+            right.n_links[:] += left.n_copies @ linked
+            i, j = np.nonzero(_thinned(linked))
             yield left.nodes[i], right.nodes[j]
 
     parts = [(nodes, roots, np.zeros_like(nodes)) for nodes, roots in forests(join(sides[0], sides[-1]))]
@@ -196,6 +197,15 @@ def _links(blocks: pa.Table, n_dims: int, min_cosine: float, reach: float) -> pa
     return pa.table(list(np.concatenate(parts, axis=1)), ["node", "root", "n_links"])
 
 
+def _thinned(linked: np.ndarray) -> np.ndarray:
+    """Fewer links that connect the same: each row keeps one of its links to the busiest row's partners."""
+    busiest = linked.sum(axis=1).argmax()
+    to_partners = linked & linked[busiest]
+    to_partners[np.arange(len(linked)), to_partners.argmax(axis=1)] = False
+    to_partners[busiest] = False
+    return linked & ~to_partners
+
+
 def _interval(members: pa.StructArray, n_dims: int) -> _Interval:
     nodes, n_copies = (members.field(name).to_numpy() for name in ("node", "n_copies"))
     vectors = _rescaled(members.field("embedding"), n_dims)
