@@ -104,8 +104,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences; see :func:`packing_manifest`."""
-    return packing_manifest(read(spark, data_dir, "documents"), tokenizer_dir)
+    """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, padding``: where each piece is packed."""
+    return packed_pieces(read(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +147,14 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, SOURCE_WEIGHTS, max_repeats=MAX_REPEATS)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, padding`` for each packed piece.
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, padding, ids`` for each packed piece.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "padding"
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "padding", "ids"
     )
 
 

@@ -4,7 +4,8 @@ The rule (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006
 windows at each fill level and puts the next document where the sum of the squared counts ends up
 smallest. That keeps gaps of all sizes in stock, so that most windows are completed exactly.
 
-It is an online rule, so each partition is tokenized and packed as it is read, with no shuffle.
+It is an online rule, so each partition is tokenized and packed as it is read, with no shuffle. The
+sequences depend on the order of the rows, so pack a stored table or store the pieces before use.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from addonkeys.llm.tasks import Batches, map_batches
 from addonkeys.llm.tokens import ID_TYPE, encoder
@@ -90,6 +92,23 @@ def pack_documents(
     return map_batches(texts, pack_partition, ", ".join([*[f"{name} bigint" for name in _NUMBERS], "ids binary"]))
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
+    """``sequence_id, ids, piece_lengths``: the stored pieces of :func:`pack_documents` joined up and padded.
+
+    The lengths tell a trainer where to stop attention between documents.
+    """
+    pad = np.array([pad_id], ID_TYPE).tobytes().hex()
+    return (
+        pieces.groupBy("sequence_id", "padding")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces"))
+        .selectExpr(
+            "sequence_id",
+            f"aggregate(pieces.ids, X'', (joined, ids) -> joined || ids) || unhex(repeat('{pad}', padding)) AS ids",
+            "pieces.length AS piece_lengths",
+        )
+    )
+
+
 def pack(documents: Iterable[Piece], capacity: int, top_up: bool, max_open: int) -> Iterator[list[Piece]]:
     """The sequences for a stream of whole documents, each as soon as it is closed."""
     windows = OpenWindows(capacity)

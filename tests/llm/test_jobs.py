@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from addonkeys.llm import jobs
+from addonkeys.llm.__main__ import main
 from tests.llm import test_credentials, test_grid_join, test_mixing, test_repeats, test_simhash
 from tests.llm.corpus import smallest_linked
 from tests.support import bag, tuples
@@ -71,14 +72,15 @@ def test_quality_scores_do_not_depend_on_held_out_labels(spark, sample_dir, text
     assert bag(jobs.quality_scores(spark, str(tmp_path))) == bag(rows)
 
 
-def test_secret_findings(spark, sample_dir, texts):
+def test_secret_findings_from_the_command_line(spark, sample_dir, texts, tmp_path):
     expected = []
     for doc_id, text in texts.items():
         spans = test_credentials.strong_spans(text)
         counts = Counter(kind for kind, _, _ in spans)
         digest = sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in spans).encode()).hexdigest()
         expected.append((doc_id, counts["assign"], counts["access"], counts["hex"], digest))
-    assert bag(jobs.secret_findings(spark, sample_dir).drop("spans")) == bag(expected)
+    main(["secret_findings", "--data", sample_dir, "--out", f"{tmp_path}/out"])
+    assert bag(spark.read.parquet(f"{tmp_path}/out").drop("spans")) == bag(expected)
 
 
 def test_packed_sequences(spark, sample_dir, texts):

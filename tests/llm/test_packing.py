@@ -6,11 +6,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from addonkeys.llm.packing import OpenWindows, Piece, pack, pack_documents
+from addonkeys.llm.packing import OpenWindows, Piece, assemble_sequences, pack, pack_documents
 from addonkeys.llm.tokens import TextEncoder, WordEncoder
 from tests.llm.corpus import documents, prose
 from tests.support import bag, physical_plan
@@ -34,7 +34,6 @@ def encoders():
     return WordEncoder(definition), TextEncoder(definition)
 
 
-@settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([*"aΣİe\u0301 \n\x0b\x1c\xa0\0.,1😀", "'s", "<|endoftext|>"])).map("".join)))
 def test_encoding_by_word_gives_the_same_ids(encoders, texts):
     by_word, by_text = (list(encoder.encode(pa.array(texts, pa.string()))) for encoder in encoders)
@@ -85,6 +84,13 @@ def test_sequences_give_back_the_tokenized_documents(spark, name, by_word):
     assert sum(len(taken) < 256 for taken in places.values()) <= 3
 
 
+@pytest.mark.parametrize("n_documents, expected", [(3, [2, 2, 2, 700, 700, 700]), (4, [2, 2, 2, 2])])
+def test_sequences_are_padded_except_at_a_power_of_two(spark, n_documents, expected):
+    pieces = pack_documents(documents(spark, [(1, "")] * n_documents, 1), tokenizer_path(), 2, capacity=6)
+    [sequence] = assemble_sequences(pieces, pad_id=700).collect()
+    assert (np.frombuffer(sequence.ids, "<u4").tolist(), sequence.piece_lengths) == (expected, [1] * n_documents)
+
+
 def test_packing_needs_no_shuffle_and_no_rows(spark):
     packed = pack_documents(spark.createDataFrame([], "doc_id bigint, text string"), tokenizer_path(), 2)
     assert "Exchange" not in physical_plan(packed)
