@@ -35,8 +35,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and say where each piece lies in the training sequences."""
-    return jobs.packing_manifest(docs)
+    """Tokenize the documents into pieces, each with its ids and its place in a training sequence."""
+    return jobs.packed_pieces(docs)
 
 
 STAGES = [
