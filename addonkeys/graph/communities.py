@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from addonkeys.graph.pointers import walk_to_end
 from addonkeys.operators.matching import live, match
-from addonkeys.operators.owners import distinct_teams
+from addonkeys.operators.owners import distinct_teams, twins
 from addonkeys.operators.ownership import ownership_edges
 from addonkeys.runtime.ordered import running
 from addonkeys.runtime.scratch import materialize
@@ -68,44 +68,55 @@ def _strongest_ties(edges: DataFrame, min_strength: float) -> DataFrame:
     """``node, target``: for each user who has one, the more prolific co-owner to follow.
 
     The strength of a tie is the cosine of the two portfolios. Of users with equally many add-ons,
-    the one with the smaller id counts as more prolific, so that no chain is a cycle.
+    the one with the smaller id counts as more prolific, so that no chain is a cycle. Twins have the
+    same ties, so these are found for the first of them, whose tie to itself is that between twins.
     """
+    crews = materialize(distinct_teams(edges))
+    users = materialize(twins(crews, "n_owned"))
+    firsts = users.where("user_id = first_twin").select("user_id", "n_twins")
     is_upward = F.expr("n_theirs > n_owned OR n_theirs = n_owned AND partner < user_id")
     upward = F.when(is_upward, F.struct("strength", "partner"))
-    return (
-        _ties(edges)
+    strongest = (
+        _ties(materialize(spread_join(crews, firsts, ["user_id"])))
         .withColumn("strength", F.expr("n_shared / sqrt(double(n_owned) * n_theirs)"))
         .where(F.col("strength") >= min_strength)
-        .groupBy("user_id")
-        .agg(F.max(upward).alias("upward"), F.max("strength").alias("best"))
-        .where(F.col("upward.strength") >= _SHARE_OF_BEST_TIE * F.col("best"))
-        .selectExpr("user_id AS node", "upward.partner AS target")
+        .groupBy(F.col("user_id").alias("first_twin"))
+        .agg(
+            F.max(upward).alias("upward"),
+            F.expr("max(IF(partner = user_id, struct(strength, partner), NULL)) AS to_first"),
+            F.max("strength").alias("best"),
+        )
+    )
+    return (
+        spread_join(users, strongest, ["first_twin"])
+        .withColumn("tie", F.expr("IF(user_id = first_twin, upward, greatest(upward, to_first))"))
+        .where(F.col("tie.strength") >= _SHARE_OF_BEST_TIE * F.col("best"))
+        .selectExpr("user_id AS node", "tie.partner AS target")
     )
 
 
-def _ties(edges: DataFrame) -> DataFrame:
+def _ties(crews: DataFrame) -> DataFrame:
     """``user_id, n_owned, partner, n_theirs, n_shared``, exactly, for every tie that may be a user's strongest.
 
     Add-ons with the same owners are one *crew*. A user meets everyone in all their crews but the
     largest. Those who share only the largest share equally much, so two of them are enough: the
     least prolific of all, and the least prolific above the user. A huge crew is never paired up.
     """
-    crews = materialize(distinct_teams(edges))
     largest = crews.groupBy("user_id").agg(F.max_by("id", F.struct("size", "id")).alias("largest"))
     seats = materialize(spread_join(crews, largest, ["user_id"]))
     members = crews.selectExpr("id", "user_id AS partner", "n_owned AS n_theirs")
-    user = ["user_id", "n_owned", "largest"]
+    user = ["user_id", "n_owned", "n_twins", "largest"]
     met = pair_join(seats.where("id != largest"), members, ["id"]).select(*user, "partner", "n_theirs", "n_copies")
 
     member, line = F.expr("struct(user_id AS partner, n_owned AS n_theirs)"), [-F.col("n_owned"), F.col("user_id")]
     last_in_line = crews.groupBy("id").agg(F.max_by(member, F.struct(*line)).alias("last"))
     lined_up = running(seats, ["id"], line, previous={"ahead": member}).where("id = largest")
     with_last = spread_join(lined_up, last_in_line, ["id"], like=seats)
-    nearest = with_last.selectExpr(*user, "inline(array(ahead, last))", "0L AS n_copies")
+    nearest = with_last.select(*user, F.inline(F.array("ahead", "last", member)), F.lit(0).alias("n_copies"))
 
     counted = (
         met.union(nearest)
-        .where("partner != user_id")
+        .where("partner != user_id OR n_twins > 1")
         .groupBy(*user, "partner", "n_theirs")
         .agg(F.sum("n_copies").alias("n_met"))
     )

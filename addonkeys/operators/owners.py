@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from addonkeys.functions.addons import is_live
 from addonkeys.operators.matching import flag_seeds
 from addonkeys.operators.ownership import PRIMARY_POSITION, ownership_edges
-from addonkeys.operators.sets import fingerprints, one_of_each
+from addonkeys.operators.sets import FINGERPRINT, fingerprints, one_of_each
 from addonkeys.operators.webextensions import flag_webextension
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import pair_join, spread_join
@@ -106,23 +106,34 @@ def distinct_teams(edges: DataFrame) -> DataFrame:
     return spread_join(edges, teams.select("id", "size", "n_copies"), ["id"])
 
 
+def twins(teams: DataFrame, *alike: str) -> DataFrame:
+    """``user_id, first_twin, n_twins``: the users who are on exactly the same teams and equal in ``alike``."""
+    prints = materialize(fingerprints(teams, "user_id", "id", *[F.max(name).alias(name) for name in alike]))
+    key = [*FINGERPRINT, *alike]
+    firsts = prints.groupBy(*key).agg(F.min("user_id").alias("first_twin"), F.count("*").alias("n_twins"))
+    return spread_join(prints, firsts, key).select("user_id", "first_twin", "n_twins")
+
+
 def _count_co_owners(teams: DataFrame) -> DataFrame:
     """``user_id, n_co_owners`` for the users who have any.
 
-    A user's largest team counts by its size alone. Only the members of the user's smaller teams
-    are looked at one by one, so the largest team of all is never paired up.
+    A user's largest team counts by its size alone, so the largest team of all is never paired up.
+    In the smaller ones one of all twins stands for the others, which takes care of large teams that overlap.
     """
+    users = materialize(twins(teams))
+    firsts = users.where("user_id = first_twin").select("user_id", "n_twins")
+    teams = materialize(spread_join(teams, firsts, ["user_id"]))
     largest = teams.groupBy("user_id").agg(
         F.max_by("id", F.struct("size", "id")).alias("largest"), (F.max("size") - 1).alias("n_others")
     )
-    largest = materialize(largest)
     smaller = spread_join(teams, largest, ["user_id"]).where("id != largest").select("id", "user_id", "largest")
-    members = teams.selectExpr("id", "user_id AS partner")
+    members = teams.selectExpr("id", "user_id AS partner", "n_twins")
     partners = pair_join(smaller, members, ["id"]).drop("id").distinct()
-    further = spread_join(partners, members.toDF("largest", "partner"), ["largest", "partner"], "left_anti")
-    return (
+    further = spread_join(partners, members.selectExpr("id AS largest", "partner"), ["largest", "partner"], "left_anti")
+    counts = (
         largest.select("user_id", "n_others")
-        .union(further.select("user_id", F.lit(1)))
-        .groupBy("user_id")
+        .union(further.select("user_id", "n_twins"))
+        .groupBy(F.col("user_id").alias("first_twin"))
         .agg(F.sum("n_others").alias("n_co_owners"))
     )
+    return spread_join(users, counts, ["first_twin"]).select("user_id", "n_co_owners")

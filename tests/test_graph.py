@@ -15,6 +15,7 @@ from addonkeys.graph.distances import shortest_distances
 from addonkeys.graph.pointers import walk_to_end
 from addonkeys.graph.proximity import seed_proximity
 from addonkeys.graph.reach import expand_transitively
+from addonkeys.operators.owners import portfolios
 from addonkeys.runtime.scratch import materialize
 from tests.support import bag, frame, tuples, write_tables
 
@@ -146,3 +147,11 @@ def test_the_strongest_tie_counts_wherever_guests_sort(spark, tmp_path):
         teams.append(frozenset(team))
     communities = ownership_communities(owned_catalog(spark, tmp_path, owners))
     assert set(teams) <= grouped(tuples(communities.select("id", "community_id")))
+
+
+def test_two_huge_teams_that_overlap_are_not_paired_up(spark, tmp_path):
+    catalog = owned_catalog(spark, tmp_path, {1: range(60_000), 2: range(10, 60_005), 3: [20, 70_000]})
+    write_tables(tmp_path, addon_versions=[], version_files=[])
+    counts = {(59_999,): 10, (60_004,): 59_989, (60_005,): 1, (59_994,): 5, (1,): 1}
+    assert bag(portfolios(catalog).select("n_co_owners")) == counts
+    assert grouped(tuples(ownership_communities(catalog).select("id", "community_id"))) == {frozenset({1, 2, 3})}
