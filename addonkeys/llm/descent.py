@@ -3,80 +3,72 @@
 A neighbour of a neighbour is likely to be a neighbour. In each step every node is a *hub* at which
 its neighbours, in both directions, meet: a join brings their vectors together, they are scored
 against each other, and each takes the best of the others into its own list. The first meetings are
-random. Nodes are numbered and cut into shards, so that a vector travels once to a shard of hubs.
+random. A hub has a bounded number of guests, so a step's work is in proportion to the nodes.
+Vectors travel to the meetings in half precision, which is enough to choose links by.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from addonkeys.llm.neighbour_lists import OFFER, fresh_share, improved, offers
-from addonkeys.llm.tasks import run_bounds, ship_package, values
+from addonkeys.llm.tasks import Batches, batch_of, map_batches, run_bounds, values, whole_groups
 from addonkeys.llm.vectors import in_sequence, is_usable, longest, matrix
 from addonkeys.runtime.scratch import materialize, release
-from addonkeys.runtime.sizes import shuffle_partitions
+from addonkeys.runtime.skew import spread_join
 
 # A node is offered this many of the others at each hub it visits.
 _OFFERS_PER_MEETING = 4
 _HUBS_AT_ONCE = 32
 
 
-@dataclass(frozen=True)
-class Nodes:
-    """``node, vec_id, embedding``: usable vectors, numbered from 0 in the order of their ids."""
-
-    table: DataFrame
-    count: int
-    n_dims: int
-    shard_size: int
-
-    def shard_of(self, node: str) -> Column:
-        return F.expr(f"int({node} div {self.shard_size}) AS shard")
-
-    def by_shard(self, rows: DataFrame) -> DataFrame:
-        """Deal the shards to partitions in turn, which balances them better than hashing does."""
-        n_shards = max(1, math.ceil(self.count / self.shard_size))
-        return rows.repartitionById(min(n_shards, shuffle_partitions(rows.sparkSession)), "shard")
-
-
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The nodes, and ``node, links``: the neighbours of each in both directions."""
+    """The result of :func:`build_graph`."""
 
-    nodes: Nodes
+    # node, vec_id, embedding: the usable vectors, numbered from 0 in the order of their ids.
+    nodes: DataFrame
+    # node, links: the neighbours of each node in both directions.
     links: DataFrame
+    n_nodes: int
+    n_dims: int
 
 
-def build_graph(
-    vectors: DataFrame, degree: int = 32, max_steps: int = 8, settled: float = 0.05, shard_size: int = 4096
-) -> NeighbourGraph:
+def build_graph(vectors: DataFrame, degree: int = 32, max_steps: int = 8, settled: float = 0.05) -> NeighbourGraph:
     """Link every row of ``vec_id, embedding`` to ``degree`` others with a large inner product.
 
     The descent stops after ``max_steps``, or once a step replaces under ``settled`` of all entries.
-    The rows are taken as :func:`distinct_vectors` says.
+    The rows are taken as :func:`distinct_vectors` says, and other columns are ignored.
     """
-    ship_package(vectors.sparkSession)
-    table, count = in_sequence(distinct_vectors(vectors), ["vec_id"])
-    nodes = Nodes(table, count, longest(table), shard_size)
-    random_hubs = f"transform(sequence(1, {degree}), i -> pmod(xxhash64(node, i), {count // 2 + 1}))"
-    visits = table.selectExpr("node", f"explode({random_hubs}) AS hub")
-    lists = improved(None, _meet(visits, nodes, table.withColumn("floor", F.lit(-math.inf))), degree)
-    for step in range(1, max_steps):
+    nodes, n_nodes = in_sequence(distinct_vectors(vectors), ["vec_id"])
+    n_dims = longest(nodes)
+    halved = partial(_in_half_precision, n_dims=n_dims)
+    codes = materialize(map_batches(nodes, halved, "node bigint, code binary, scale double"))
+
+    random_hubs = f"transform(sequence(1, {degree}), i -> pmod(xxhash64(node, i), {n_nodes // 2 + 1}))"
+    visits = nodes.selectExpr(f"explode(array_distinct({random_hubs})) AS hub", "node", "true AS is_new")
+    lists = improved(None, _meet(visits, codes.withColumn("floor", F.lit(-math.inf))), degree)
+    for _ in range(1, max_steps):
         if fresh_share(lists) < settled:
             break
-        members = table.join(lists.selectExpr("owner AS node", "floor"), "node")
-        spent, lists = lists, improved(lists, _meet(_neighbourhoods(lists, degree, step), nodes, members), degree)
-        release(spent)
-    edges = _neighbourhoods(lists, degree, 0).where("hub != node")
-    links = materialize(edges.groupBy("hub").agg(F.collect_set("node")).toDF("node", "links"))
-    release(lists)
-    return NeighbourGraph(nodes, links)
+        around = materialize(_neighbourhoods(lists, degree))
+        visits = around.selectExpr("hub", "explode(array_append(links, hub)) AS node", "fresh").selectExpr(
+            "hub", "node", "array_contains(fresh, node) AS is_new"
+        )
+        guests = codes.join(lists.selectExpr("owner AS node", "floor"), "node")
+        spent, lists = lists, improved(lists, _meet(visits, guests), degree)
+        release(spent, around)
+
+    links = materialize(_neighbourhoods(lists, degree).selectExpr("hub AS node", "links"))
+    release(lists, codes)
+    return NeighbourGraph(nodes, links, n_nodes, n_dims)
 
 
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
@@ -89,53 +81,71 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
-def _neighbourhoods(lists: DataFrame, degree: int, seed: int) -> DataFrame:
-    """``hub, node``: each hub with itself, its list, and ``degree`` of the nodes that list it.
+def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
+    """``hub, links, fresh``: each node's list and ``degree`` of the nodes that list it, and which of those are new.
 
-    A node may be on a third of all lists. Each step draws others of those, already before the shuffle.
+    A node may be on a third of all lists, so the draw among them begins before the shuffle.
     """
-    forward = lists.selectExpr("owner AS hub", "explode(array_append(nodes, owner)) AS node")
-    drawn = F.row_number().over(Window.partitionBy("hub").orderBy(F.xxhash64(F.lit(seed), "hub", "node")))
-    backward = lists.selectExpr("explode(nodes) AS hub", "owner AS node").withColumn("drawn", drawn)
-    return forward.union(backward.where(F.col("drawn") <= degree).drop("drawn"))
-
-
-def _meet(visits: DataFrame, nodes: Nodes, members: DataFrame) -> DataFrame:
-    """The offers that come of joining the nodes of ``hub, node`` with each other on their hub."""
-    routes = visits.repartition("node").groupBy("node", nodes.shard_of("hub")).agg(F.collect_set("hub").alias("hubs"))
-    guests = routes.join(members.select("node", "embedding", "floor"), "node")
-    n_dims = nodes.n_dims
-    return nodes.by_shard(guests).groupBy("shard").applyInArrow(lambda shard: _local_join(shard, n_dims), OFFER)
-
+    drawn = F.row_number().over(Window.partitionBy("hub").orderBy(F.xxhash64("hub", "owner")))
+    listed_by = (
+        lists.selectExpr("explode(nodes) AS hub", "owner", "fresh")
+        .selectExpr("hub", "owner", "IF(array_contains(fresh, hub), owner, NULL) AS new_owner")
+        .withColumn("drawn", drawn)
+        .where(F.col("drawn") <= degree)
+        .groupBy("hub")
+        .agg(F.collect_list("owner").alias("owners"), F.collect_list("new_owner").alias("new_owners"))
+    )
+    return (
+        lists.withColumnRenamed("owner", "hub")
+        .join(listed_by, "hub", "left")
+        .selectExpr(
+            "hub",
+            "array_union(nodes, ifnull(owners, array())) AS links",
+            "concat(fresh, ifnull(new_owners, array())) AS fresh",
+        )
+    )
+
+
+def _meet(visits: DataFrame, guests: DataFrame) -> DataFrame:
+    """The offers that come of joining the visiting ``node, code, scale, floor`` with each other on their hub."""
+
+    def join_at_hubs(batches: Batches) -> Batches:
+        return map(_local_join, whole_groups(batches, ["hub"]))
+
+    meetings = spread_join(visits, guests, ["node"]).repartition("hub").sortWithinPartitions("hub", "node")
+    return map_batches(meetings, join_at_hubs, OFFER)
+
+
+def _in_half_precision(batches: Batches, n_dims: int) -> Batches:
+    for batch in batches:
+        vectors = matrix(batch["embedding"], n_dims)
+        scales = np.abs(vectors).max(axis=1)
+        codes = pa.array(map(np.ndarray.tobytes, (vectors / scales[:, None]).astype("<f2")), pa.binary())
+        yield batch_of(node=batch["node"], code=codes, scale=scales)
+
+
+def _local_join(guests: pa.RecordBatch) -> pa.RecordBatch:
+    """Score the guests of each hub against each other. Two of whom neither is new have met before."""
+    nodes, scales, floors, is_new = (values(guests, name) for name in ("node", "scale", "floor", "is_new"))
+    vectors = np.frombuffer(b"".join(values(guests, "code")), "<f2").reshape(len(nodes), -1) * scales[:, None]
+    # One row for each hub, with the row numbers of its guests and then -1.
+    n_guests = np.diff(run_bounds(values(guests, "hub")))
+    places = np.arange(n_guests.max())
+    seating = np.full((len(n_guests), len(places)), -1)
+    seating[places < n_guests[:, None]] = np.arange(len(nodes))
 
-def _local_join(guests: pa.Table, n_dims: int) -> pa.Table:
-    guests = guests.sort_by("node").combine_chunks().to_batches()[0]
-    vectors, floors = matrix(guests["embedding"], n_dims), values(guests, "floor")
-    seating = _seating(guests["hubs"])
-    diagonal = np.arange(seating.shape[1])
     found = []
     for first in range(0, len(seating), _HUBS_AT_ONCE):
         seats = seating[first : first + _HUBS_AT_ONCE]
-        seated, hubs = vectors[seats], np.arange(len(seats))[:, None]
-        scores = seated @ seated.mT.copy() + np.where(seats < 0, -np.inf, 0)[:, None, :]
-        scores[:, diagonal, diagonal] = -np.inf
+        seated, new, hubs = vectors[seats], is_new[seats], np.arange(len(seats))[:, None]
+        meets = (new[:, :, None] | new[:, None, :]) & (seats >= 0)[:, None, :] & (places != places[:, None])
+        scores = np.where(meets, seated @ seated.mT.copy(), -np.inf)
         for _ in range(_OFFERS_PER_MEETING):
             best = scores.argmax(axis=2)
-            score = scores[hubs, diagonal, best]
-            scores[hubs, diagonal, best] = -np.inf
+            score = scores[hubs, places, best]
+            scores[hubs, places, best] = -np.inf
             enters = (seats >= 0) & (score > -np.inf) & (score >= floors[seats])
-            found.append((seats[enters] * len(vectors) + seats[hubs, best][enters], score[enters]))
-    pairs, scores = map(np.concatenate, zip(*found))
-    pairs, firsts = np.unique(pairs, return_index=True)
-    owners, others = values(guests, "node")[np.array(np.divmod(pairs, len(vectors)))]
-    return pa.table(offers(owners, others, scores[firsts]))
-
-
-def _seating(hubs: pa.ListArray) -> np.ndarray:
-    """A row for each hub with the row numbers of its guests in order, filled up with -1."""
-    visited = hubs.flatten().to_numpy()
-    order = np.argsort(visited, kind="stable")
-    n_guests = np.diff(run_bounds(visited[order]))
-    seating = np.full((len(n_guests), n_guests.max()), -1)
-    seating[np.arange(n_guests.max()) < n_guests[:, None]] = hubs.value_parent_indices().to_numpy()[order]
-    return seating
+            found.append((nodes[seats[enters]], nodes[seats[hubs, best][enters]], score[enters]))
+    owners, others, scores = map(np.concatenate, zip(*found))
+    order = np.argsort(owners)
+    return offers(owners[order], others[order], scores[order])

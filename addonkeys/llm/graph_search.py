@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addonkeys.llm.descent import NeighbourGraph, Nodes, distinct_vectors
+from addonkeys.llm.descent import NeighbourGraph, distinct_vectors
 from addonkeys.llm.neighbour_lists import OFFER, fresh_share, improved, offers
 from addonkeys.llm.tasks import Batches, batch_of, map_batches, run_bounds, values
 from addonkeys.llm.vectors import matrix
 from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize, release
+from addonkeys.runtime.sizes import shuffle_partitions
 from addonkeys.runtime.skew import spread_join
 
 _ENTRY_POINTS = 32
@@ -39,6 +40,7 @@ def nearest_neighbours(
     min_recall: float = 0.94,
     probes: int = 256,
     max_beam: int = 8192,
+    shard_size: int = 4096,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score, recall``: the ``k`` nodes found with the largest inner product.
 
@@ -49,43 +51,45 @@ def nearest_neighbours(
 
     ``recall`` is measured against brute force on a sample of ``probes`` queries. While it is under
     ``min_recall`` the beam is doubled and the walk goes on, with a warning if ``max_beam`` ends that.
+    A task holds ``shard_size`` of the graph's vectors at a time.
     """
-    nodes, beam = graph.nodes, max(beam, k)
+    beam = max(beam, k)
     queries = materialize(
         distinct_vectors(queries)
-        .join(nodes.table.select("vec_id", "node"), "vec_id", "left")
-        .selectExpr("vec_id AS owner", f"slice(embedding, 1, {nodes.n_dims}) AS query", "ifnull(node, -1) AS own")
+        .join(graph.nodes.select("vec_id", "node"), "vec_id", "left")
+        .selectExpr("vec_id AS owner", f"slice(embedding, 1, {graph.n_dims}) AS query", "ifnull(node, -1) AS own")
     )
-    exact = _brute_force(nodes, queries.orderBy(F.xxhash64("owner")).limit(probes).toArrow(), k)
-    beams = _walk(graph, queries, _enter(graph, queries, beam, max(_ENTRY_POINTS, k + 1)), beam)
-    while (recall := _recall(beams, exact)) < min_recall and beam < min(max_beam, nodes.count):
+    exact = _brute_force(graph, queries.orderBy(F.xxhash64("owner")).limit(probes).toArrow(), k)
+    entered = _scored(_starts(graph, queries, max(_ENTRY_POINTS, k + 1)), graph, shard_size)
+    beams = _walk(graph, queries, improved(None, entered, beam), beam, shard_size)
+    while (recall := _recall(beams, exact)) < min_recall and beam < min(max_beam, graph.n_nodes):
         beam *= 2
         reopened = materialize(beams.withColumns({"fresh": F.col("nodes"), "floor": F.lit(-math.inf)}))
         release(beams)
-        beams = _walk(graph, queries, reopened, beam)
+        beams = _walk(graph, queries, reopened, beam, shard_size)
     if recall < min_recall:
         warnings.warn(f"Recall is only {recall:.3f} with a beam of {beam}; build the graph with a higher degree.")
     best = beams.selectExpr("owner", f"posexplode(slice(arrays_zip(nodes, scores), 1, {k})) AS (place, entry)")
     found = best.selectExpr("owner AS query_id", "place + 1 AS rank", "entry.nodes AS node", "entry.scores AS score")
-    named = spread_join(found, nodes.table.select("node", "vec_id"), ["node"])
+    named = spread_join(found, graph.nodes.select("node", "vec_id"), ["node"])
     return named.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("recall"))
 
 
-def _enter(graph: NeighbourGraph, queries: DataFrame, beam: int, n_entries: int) -> DataFrame:
-    """The first beams: pseudorandom nodes, and the links of the query's own node if it has one."""
-    count = graph.nodes.count
+def _starts(graph: NeighbourGraph, queries: DataFrame, n_entries: int) -> DataFrame:
+    """Walkers that have reached pseudorandom nodes, and the links of the query's own node if it has one."""
+    count = graph.n_nodes
     stride = max(1, count // n_entries)
     entry = f"pmod(shiftright(xxhash64(owner), 1) + i * {stride}, {count or 1})"
     entries = f"transform(sequence(1L, {n_entries}), i -> {entry})"
-    starts = (
+    return (
         queries.where(F.lit(count > 0))
         .join(graph.links.withColumnRenamed("node", "own"), "own", "left")
         .selectExpr("owner", "query", "array(own) AS seen", f"concat({entries}, ifnull(links, array())) AS reached")
+        .withColumn("floor", F.lit(-math.inf))
     )
-    return improved(None, _scored(starts.withColumn("floor", F.lit(-math.inf)), graph.nodes), beam)
 
 
-def _walk(graph: NeighbourGraph, queries: DataFrame, beams: DataFrame, beam: int) -> DataFrame:
+def _walk(graph: NeighbourGraph, queries: DataFrame, beams: DataFrame, beam: int, shard_size: int) -> DataFrame:
     """Hop until the beams settle. Floors only rise, so a node that left a beam never comes back."""
     while fresh_share(beams) >= _SETTLED:
         reached = (
@@ -97,22 +101,25 @@ def _walk(graph: NeighbourGraph, queries: DataFrame, beams: DataFrame, beam: int
         )
         walkers = reached.join(beams, "owner").join(queries, "owner")
         walkers = walkers.selectExpr("owner", "query", "array_append(nodes, own) AS seen", "reached", "floor")
-        spent, beams = beams, improved(beams, _scored(walkers, graph.nodes), beam)
+        spent, beams = beams, improved(beams, _scored(walkers, graph, shard_size), beam)
         release(spent)
     return beams
 
 
-def _scored(walkers: DataFrame, nodes: Nodes) -> DataFrame:
+def _scored(walkers: DataFrame, graph: NeighbourGraph, shard_size: int) -> DataFrame:
     """Offers of the nodes that ``owner, query, seen, reached, floor`` reach anew, if they get to the floor."""
     query_type = dict(walkers.dtypes)["query"]
     requests = map_batches(
         walkers,
-        partial(_route, shard_size=nodes.shard_size),
+        partial(_route, shard_size=shard_size),
         f"owner bigint, query {query_type}, floor double, shard int, wanted array<int>",
     )
-    both = union_all(nodes.table.select(nodes.shard_of("node"), "node", "embedding"), requests)
-    vectors_first = nodes.by_shard(both).sortWithinPartitions("shard", F.col("node").asc_nulls_last())
-    return map_batches(vectors_first, partial(_score, shard_size=nodes.shard_size, n_dims=nodes.n_dims), OFFER)
+    vectors = graph.nodes.selectExpr(f"int(node div {shard_size}) AS shard", "node", "embedding")
+    # Dealing the shards to partitions in turn balances them better than hashing does.
+    n_partitions = min(graph.n_nodes // shard_size + 1, shuffle_partitions(walkers.sparkSession))
+    shards = union_all(vectors, requests).repartitionById(n_partitions, "shard")
+    vectors_first = shards.sortWithinPartitions("shard", F.col("node").asc_nulls_last())
+    return map_batches(vectors_first, partial(_score, shard_size=shard_size, n_dims=graph.n_dims), OFFER)
 
 
 def _route(batches: Batches, shard_size: int) -> Batches:
@@ -156,9 +163,9 @@ def _answer(requests: pa.RecordBatch, vectors: np.ndarray) -> pa.RecordBatch:
     return offers(values(requests, "owner")[rows[enters]], first_node + places[enters].astype(np.int64), scores[enters])
 
 
-def _brute_force(nodes: Nodes, probes: pa.Table, k: int) -> DataFrame:
+def _brute_force(graph: NeighbourGraph, probes: pa.Table, k: int) -> DataFrame:
     """The exact lists of a few queries, from one pass over all vectors."""
-    owners, own, n_dims = values(probes, "owner"), values(probes, "own"), nodes.n_dims
+    owners, own, n_dims = values(probes, "owner"), values(probes, "own"), graph.n_dims
     queries = matrix(probes["query"].combine_chunks(), n_dims)
 
     def scan(batches: Batches) -> Batches:
@@ -168,7 +175,7 @@ def _brute_force(nodes: Nodes, probes: pa.Table, k: int) -> DataFrame:
             rows, ranks = np.nonzero(values(batch, "node")[best] != own[:, None])
             yield offers(owners[rows], values(batch, "node")[best[rows, ranks]], scores[rows, best[rows, ranks]])
 
-    return improved(None, map_batches(nodes.table.select("node", "embedding"), scan, OFFER), k)
+    return improved(None, map_batches(graph.nodes.select("node", "embedding"), scan, OFFER), k)
 
 
 def _recall(beams: DataFrame, exact: DataFrame) -> float:

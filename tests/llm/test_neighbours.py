@@ -28,7 +28,7 @@ def ranked(result):
 
 @pytest.fixture(scope="module")
 def graph(spark):
-    return build_graph(embeddings(spark, list(enumerate(VECTORS.tolist()))), degree=12, max_steps=4, shard_size=200)
+    return build_graph(embeddings(spark, list(enumerate(VECTORS.tolist()))), degree=12, max_steps=4)
 
 
 def test_the_descent_finds_most_true_neighbours_and_keeps_degrees_bounded(graph):
@@ -39,7 +39,8 @@ def test_the_descent_finds_most_true_neighbours_and_keeps_degrees_bounded(graph)
 
 def test_a_narrow_beam_is_widened_until_recall_is_high(spark, graph):
     queries = {i: VECTORS[i] for i in range(0, len(VECTORS), 20)} | {-i: -VECTORS[i] for i in range(1, 40)}
-    found = ranked(nearest_neighbours(graph, embeddings(spark, list(queries.items())), k=10, beam=10))
+    asking = embeddings(spark, list(queries.items()))
+    found = ranked(nearest_neighbours(graph, asking, k=10, beam=10, shard_size=200))
     assert found.keys() == queries.keys()
     for query_id, entries in found.items():
         ids, scores = map(list, zip(*entries))
