@@ -36,7 +36,7 @@ def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int = 20,
-    beam: int = 128,
+    beam: int = 192,
     min_recall: float = 0.94,
     probes: int = 256,
     max_beam: int = 8192,
