@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from addonkeys.llm.documents import keyed, row_key, with_text
+from addonkeys.runtime.ordered import running
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.sizes import shuffle_partitions
+from addonkeys.runtime.skew import spread_join
 
 _WORD = r"\S+"
 _WORD_AND_SPACE = r"\S+\s*"
@@ -148,38 +150,41 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 def _targets(
     sized: DataFrame, weights: Mapping[str | None, float] | Sequence[float], share: float, max_repeats: int
 ) -> DataFrame:
-    """``origin, source_size, target``. Its windows see one row for each source."""
+    """``origin, source_size, target`` for each source."""
+    sources = materialize(sized.groupBy("origin").agg(F.sum("size").alias("source_size")))
     source = F.col("origin.source")
     if isinstance(weights, Mapping):
         weight = F.coalesce(*[F.when(source.eqNullSafe(name), float(w)) for name, w in weights.items()], F.lit(0.0))
     else:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        weight = F.lit([float(w) for w in weights])[place % len(weights)]
-    sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
+        sources = _sums_before(sources, [source.isNull(), source], place=F.lit(1))
+        weight = F.lit([float(w) for w in weights])[(F.col("place") % len(weights)).cast("int")]
     sources = sources.withColumns({"weight": weight, "cap": F.col("source_size") * max_repeats})
+    all_words, all_weight = sources.selectExpr("zeroifnull(sum(source_size))", "zeroifnull(sum(weight))").first()
 
     # Sources reach their caps in this order. Supposing that those before a source are capped gives
     # a number of words for each unit of weight, and the true number is the largest of these.
-    in_order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "origin")
-    capped = F.zeroifnull(F.sum("cap").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    capped_weight = F.zeroifnull(F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    whole = Window.partitionBy()
-    words_left = F.sum("source_size").over(whole) * share - capped
-    per_weight = F.try_divide(words_left, F.sum("weight").over(whole) - capped_weight)
-    return sources.withColumn("per_weight", F.when(F.col("weight") > 0, per_weight).otherwise(0.0)).select(
-        "origin", "source_size", F.least("cap", F.col("weight") * F.max("per_weight").over(whole)).alias("target")
-    )
+    cap, weight = F.col("cap"), F.col("weight")
+    capping = _sums_before(sources.where(weight > 0), [cap / weight, source], capped=cap, capped_weight=weight)
+    shares = F.try_divide(share * all_words - F.col("capped"), all_weight - F.col("capped_weight"))
+    per_weight = capping.agg(F.max(shares)).first()[0] or 0.0
+    return sources.select("origin", "source_size", F.least(cap, weight * per_weight).alias("target"))
 
 
 def _with_draws(sources: DataFrame, block_words: int) -> DataFrame:
     """Add each source's words to give, its blocks, its slots, and where its tickets start in the urn."""
     last_pass = f"(quota % source_size + {block_words - 1}) div {block_words}"
-    return (
+    counted = (
         sources.withColumn("quota", F.expr("bigint(round(target))"))
         .withColumn("n_blocks", F.expr(f"(source_size + {block_words - 1}) div {block_words}"))
         .withColumn("n_draws", F.expr(f"IF(quota = 0, 0, quota div source_size * n_blocks + {last_pass})"))
-        .withColumn("first_ticket", F.expr("sum(n_draws) OVER (ORDER BY origin) - n_draws"))
     )
+    return _sums_before(counted, [F.col("origin")], first_ticket=F.col("n_draws"))
+
+
+def _sums_before(sources: DataFrame, order: Sequence[Column], **terms: Column) -> DataFrame:
+    """Add each term's sum over the sources before this one. Very many sources are summed in parallel slices."""
+    summed = running(sources.withColumn("corpus", F.lit(0)), ["corpus"], order, terms)
+    return summed.withColumns({name: F.col(name) - term for name, term in terms.items()}).drop("corpus")
 
 
 def _lay_out(sized: DataFrame, sources: DataFrame) -> DataFrame:
@@ -226,13 +231,13 @@ def _draw_sources(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
 
 def _block_of_each_slot(drawn: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Map each source's slots to its blocks. A short last block ends each pass; the last slot stops at the quota."""
-    drawn = materialize(drawn)
-    cursors = drawn.selectExpr(
-        "shard", "origin", "sum(n_slots) OVER (PARTITION BY origin ORDER BY shard) - n_slots AS cursor"
-    ).join(sources, "origin")
+    counted = running(materialize(drawn), ["origin"], ["shard"], {"n_so_far": F.col("n_slots")})
     turn, n_full = F.col("turn"), F.col("n_full")
     return (
-        drawn.join(cursors, ["shard", "origin"])
+        spread_join(counted, sources, ["origin"])
+        # These rows are small for the work they make, so adaptive execution would merge their partitions.
+        .repartition(shuffle_partitions(drawn.sparkSession), "shard", "origin")
+        .withColumn("cursor", F.col("n_so_far") - F.col("n_slots"))
         .select("*", F.posexplode("slots").alias("nth", "slot"))
         .selectExpr("*", "(cursor + nth) div n_blocks AS epoch", "(cursor + nth) % n_blocks AS turn")
         .selectExpr("*", f"source_size div {block_words} AS n_full", f"xxhash64({seed}, origin, epoch) AS order")

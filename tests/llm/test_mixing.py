@@ -65,7 +65,7 @@ def test_named_weights_leave_other_sources_out(spark, share):
     assert_meets_targets(mix.usage(), weights, share, 2)
 
 
-def test_reruns_agree_however_the_input_is_partitioned(spark, mix):
+def test_reruns_agree_however_the_input_is_partitioned_and_hot_sources_are_split(spark, mix, as_if_large):
     again = mix_sources(documents(spark, RECORDS[::-1], 7), [1, 2, 3], block_words=16, shard_blocks=50)
     assert bag(again.shards()) == bag(mix.shards())
 
