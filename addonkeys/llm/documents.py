@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,7 +12,13 @@ def row_key(*columns: str) -> Column:
     Unlike ``doc_id`` alone it is never null, and it tells apart different rows that share an id.
     """
     parts = [part for name in ("doc_id", *columns) for part in (F.isnull(name), F.col(name))]
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(*parts).alias("digest"))
+    # The fields are nullable, as in a written table. Else a join would cast the key and lose its partitioning.
+    return F.struct("doc_id", F.xxhash64(*parts)).cast("struct<doc_id: bigint, digest: bigint>")
+
+
+def copy_number(*key: str) -> Column:
+    """Numbers equal rows from 0. After a join on the same key this needs no further shuffle."""
+    return F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(1))) - 1
 
 
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from addonkeys.llm.documents import keyed, row_key, with_text
+from addonkeys.llm.documents import copy_number, keyed, row_key, with_text
 from addonkeys.runtime.ordered import running
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.sizes import shuffle_partitions
@@ -70,7 +70,7 @@ class Mix:
         taken = (
             keyed(self.docs, "source", "text")
             .join(passes, "key")
-            .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1)
+            .withColumn("copy", copy_number("key"))
             .selectExpr("row", "explode(filter(passes, pass -> pass.copy = copy).runs) AS runs")
         )
 

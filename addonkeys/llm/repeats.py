@@ -22,10 +22,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from addonkeys.llm.documents import copy_number
 from addonkeys.llm.suffix_arrays import longest_previous_factors, minimizers, suffix_array
 from addonkeys.llm.tasks import Batches, batch_of, map_batches, run_bounds, text_bytes, values, whole_groups
 from addonkeys.runtime.frames import union_all
@@ -132,8 +133,9 @@ def _with_bytes(segments: DataFrame, stretches: DataFrame, length: int) -> DataF
     wanted = segments.groupBy(*_STRETCH).agg(F.expr("collect_list((bucket, bucket_size, start, n_suffixes)) AS wanted"))
     data = f"substr(data, s.start - base + 1, s.n_suffixes + {length - 1}) AS data"
     return (
-        _with_copy_number(stretches.join(wanted, _STRETCH), _STRETCH)
-        .where("copy = 1")
+        stretches.join(wanted, _STRETCH)
+        .withColumn("copy", copy_number(*_STRETCH))
+        .where("copy = 0")
         .selectExpr(*_DOCUMENT, f"inline(transform(wanted, s -> struct(s.bucket, s.bucket_size, s.start, {data})))")
     )
 
@@ -155,18 +157,15 @@ def _matches_in_buckets(segments: DataFrame, length: int, keep_first: bool) -> D
 def _without_spans(corpus: DataFrame, spans: DataFrame, length: int) -> DataFrame:
     gathered = spans.groupBy(*_DOCUMENT).agg(F.expr("sort_array(collect_list((start, end))) AS spans"))
     everything = "array(named_struct('start', 0, 'end', length(data)))"
-    marked = _with_copy_number(corpus.join(gathered, _DOCUMENT, "left"), _DOCUMENT).selectExpr(
-        "doc_id", "data", f"IF(copy > 1 AND length(data) >= {length}, {everything}, spans) AS spans"
+    marked = (
+        corpus.join(gathered, _DOCUMENT, "left")
+        .withColumn("copy", copy_number(*_DOCUMENT))
+        .selectExpr("doc_id", "data", f"IF(copy > 0 AND length(data) >= {length}, {everything}, spans) AS spans")
     )
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
     return map_batches(marked, _excise, schema)
 
 
-def _with_copy_number(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Number equal rows from 1. After a join on the same key this needs no further shuffle."""
-    return rows.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(1))))
-
-
 def _cut(batches: Batches, length: int, width: int) -> Batches:
     for batch in batches:
         parts = [np.fromiter(_segments(text.as_py(), length, width), (np.int64, 5)) for text in batch["data"]]

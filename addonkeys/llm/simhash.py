@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from addonkeys.llm.components import Pairs, components, forests, smallest_reachable
-from addonkeys.llm.documents import keyed, row_key
+from addonkeys.llm.documents import copy_number, keyed, row_key
 from addonkeys.llm.tasks import Batches, batch_of, map_batches, per_text, run_bounds, values, whole_groups
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.sizes import shuffle_partitions
@@ -66,8 +66,7 @@ def drop_near_duplicates(
     placed = distinct.join(components(hamming_links(distinct, max_distance, lane_size)), "node", "left")
     kept = materialize(placed.groupBy(F.coalesce("component", "node")).agg(first).select("key"))
     rows = keyed(docs, "text").join(kept, "key", "left_semi")
-    copy = F.expr("row_number() OVER (PARTITION BY key ORDER BY key)")
-    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
+    return rows.withColumn("copy", copy_number("key")).where("copy = 0").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -1,12 +1,15 @@
 """The corpus pipeline, stage by stage and from end to end. The token below is made up for the test."""
 
+import re
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from addonkeys.runtime.scratch import materialize
 from tests.llm.corpus import documents
 from tests.llm.test_language import SYLLABLES, text_in
-from tests.support import bag
+from tests.support import AS_IF_LARGE, bag, session_settings
 
 CLEAN = [(i, text_in(lang, i, 300), lang, "ab"[i % 2]) for i, lang in enumerate([*SYLLABLES] * 15)]
 LEAK = f"{text_in('aa', 99)} token=madeupmadeup"
@@ -41,3 +44,11 @@ def test_each_stage_takes_effect_and_a_run_chains_them(spark, tmp_path):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_near_duplicates, corpus_pipeline.mix_to_weights])
+def test_a_stage_shuffles_the_texts_only_once(spark, stage):
+    result = stage(spark, materialize(documents(spark, CLEAN)), "")
+    with session_settings(spark, AS_IF_LARGE):
+        plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"Exchange\s+Input .*\brow#", plan)) == 1

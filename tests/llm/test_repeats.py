@@ -59,7 +59,8 @@ def test_odd_rows_match_brute_force(spark, keep_first):
     exact = "".join(random.Random(0).choices("abcdefgh", k=400))
     records = [
         *[(i, f"{prose(i, 70)} {passage[i : 1500 - 9 * i]} {prose(-i - 500, 30)}") for i in range(20, 60)],
-        *[(1, None), (2, ""), (3, "short"), (3, "short"), (4, "é" * 5_000), (5, "ab" * 200), (6, long), (None, passage)],
+        *[(1, None), (2, ""), (3, "short"), (3, "short"), (4, "é" * 5_000), (5, "ab" * 200)],
+        *[(6, long), (None, passage)],
         *[(7, exact), (8, f"<{exact}>"), (9, f"<{exact[1:]}"), (10, exact[:200]), (11, exact[200:])],
         *[(12, prose(12, 200))] * 2,
         *[(13, f"{prose(13, 100)}|{prose(13, 100)}"), (14, long[55_000:70_000]), (-1, long[-500:])],
