@@ -14,7 +14,6 @@ import math
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,6 @@ _TILES_PER_PARTITION = 8
 # A lookup with at most this many rows for a key cannot unbalance a broadcast join.
 _FEW_ROWS = 64
 
-_LANE_SCHEMA = pa.schema([("_hash", pa.int64()), ("_left", pa.int32()), ("_right", pa.int32())])
 _LANE_COLUMNS = ["_left_lane", "_right_lane"]
 
 # Loops join the same table again and again; its keys are counted once.
@@ -132,8 +130,8 @@ def _plan_lanes(on: Sequence[str], left: DataFrame, right: DataFrame | None = No
         n_tiles = min(math.ceil(n_left * n_right / per_lane), most_tiles)
         # Square tiles need the fewest copies.
         across = max(1, min(round(math.sqrt(n_tiles * n_right / n_left)), n_right, n_tiles))
-        lanes.append({"_hash": key_hash, "_left": math.ceil(n_tiles / across), "_right": across})
-    return spark.createDataFrame(pa.Table.from_pylist(lanes, _LANE_SCHEMA))
+        lanes.append(f"({key_hash}L, {math.ceil(n_tiles / across)}, {across})")
+    return spark.sql(f"VALUES {', '.join(lanes)}").toDF("_hash", "_left", "_right")
 
 
 def _salt(
