@@ -21,7 +21,8 @@ from addonkeys.llm.packing import pack_documents
 from addonkeys.llm.quality import fit_quality, score_quality, text_statistics
 from addonkeys.llm.repeats import remove_repeats
 from addonkeys.llm.simhash import simhash_groups
-from addonkeys.llm.urls import ALLOW, BLOCK, Rule, filter_urls
+from addonkeys.llm.url_rules import ALLOW, BLOCK, Rule
+from addonkeys.llm.urls import filter_urls
 from addonkeys.runtime.scratch import materialize
 
 URL_RULES = (

@@ -7,35 +7,24 @@ the URLs that a rule allows explicitly.
 
 from __future__ import annotations
 
-import string
-from collections.abc import Sequence
-from typing import Literal, NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addonkeys.llm.components import components
 from addonkeys.llm.page_links import alias_links
+from addonkeys.llm.url_rules import ALLOW, BLOCK, Rules, ascii_lower, with_deciding_rule
+from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import spread_join
 
-ALLOW, BLOCK = "allow", "block"
-
 # Host, path and query.
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
-class Rule(NamedTuple):
-    """A verdict for a host and its subdomains, where the path starts with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = "/"
-
-
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Rules, redirects: DataFrame | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict, blocked_alias`` for every row of ``page_id, url, html``.
 
+    ``rules`` are a few :class:`~addonkeys.llm.url_rules.Rule` or a table of any number of them.
     The longest rule that fits a URL decides it, and of equally long ones an allow. A URL that no
     rule fits is blocked if a rule blocks any alias, the smallest of which is ``blocked_alias``, and
     is allowed otherwise. Aliases come from the pages' canonical links and refresh tags and from
@@ -49,23 +38,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
     edges = alias_links(pages)
     edges = materialize((edges if redirects is None else edges.union(redirects.select("url", "target"))).distinct())
     classes = components(edges.select(_address("url").alias("a"), _address("target").alias("b")))
-
-    def judged(urls: DataFrame) -> DataFrame:
-        parts = urls.withColumns({"host": _host("url"), "path": _part("url", 2), "node": _address("url")})
-        placed = spread_join(parts, classes, ["node"], "left")
-        return placed.withColumns({"fit": _longest_rule(rules), "component": F.coalesce("component", "node")})
-
-    own = materialize(judged(pages.select("page_id", "url")))
-    linked = judged(edges.select(F.explode(F.array("url", "target")).alias("url")).distinct())
-    blocked = (
-        own.drop("page_id")
-        .unionByName(linked)
-        .where(F.col("fit.verdict") == BLOCK)
-        .groupBy("component")
-        .agg(F.min("url").alias("blocked_alias"))
-    )
+    urls = union_all(
+        pages.select("page_id", "url", F.lit(True).alias("is_page")),
+        edges.select(F.explode(F.array("url", "target")).alias("url"), F.lit(False).alias("is_page")).distinct(),
+    ).withColumns({"host": _host("url"), "path": _part("url", 2), "node": _address("url")})
+    placed = spread_join(with_deciding_rule(urls, rules), classes, ["node"], "left")
+    judged = materialize(placed.withColumn("component", F.coalesce("component", "node")).drop("node"))
+    blocked = judged.where(F.col("fit.verdict") == BLOCK).groupBy("component").agg(F.min("url").alias("blocked_alias"))
     inherited = F.when(F.col("blocked_alias").isNull(), ALLOW).otherwise(BLOCK)
-    return spread_join(own, materialize(blocked), ["component"], "left").select(
+    return spread_join(judged.where("is_page"), materialize(blocked), ["component"], "left").select(
         "page_id",
         "host",
         "path",
@@ -75,17 +56,6 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
     )
 
 
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    """``rule, verdict`` of the rule that decides the columns ``host`` and ``path``, or null."""
-    fitting = []
-    for verdict, host, path in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != ALLOW)):
-        if verdict not in (ALLOW, BLOCK) or not host:
-            raise ValueError(f"A rule needs a host and the verdict {ALLOW} or {BLOCK}: {verdict} {host}{path}")
-        fits = F.concat(F.lit("."), "host").endswith(f".{host.lower()}") & F.col("path").startswith(path)
-        fitting.append(F.when(fits, F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))))
-    return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
-
-
 def _address(url: str) -> Column:
     """What identifies a page: host, path and query. Null if there is no host."""
     path = F.coalesce(F.nullif(_part(url, 2), F.lit("")), F.lit("/"))
@@ -93,7 +63,7 @@ def _address(url: str) -> Column:
 
 
 def _host(url: str) -> Column:
-    return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(_part(url, 1))
 
 
 def _part(url: str, group: int) -> Column:

@@ -18,7 +18,7 @@ UNUSABLE_VECTORS = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [flo
 
 
 def with_clashes(rows):
-    return rows.select("*", *[F.lit("extra").alias(name) for name in CLASHING])
+    return rows.select("*", *[F.lit("extra").alias(name) for name in CLASHING if name not in rows.columns])
 
 
 def documents(spark, records, n_partitions=3):

@@ -1,8 +1,11 @@
+import random
+
 import pytest
 
 from addonkeys.llm.jobs import URL_RULES
 from addonkeys.llm.page_links import alias_links
-from addonkeys.llm.urls import Rule, filter_urls
+from addonkeys.llm.url_rules import Rule, with_deciding_rule
+from addonkeys.llm.urls import filter_urls
 from tests.llm.corpus import with_clashes
 from tests.support import bag, frame, tuples
 
@@ -15,7 +18,15 @@ def canonical(url):
     return f'<html><head><link rel="canonical" href="{url}"></head></html>'
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.fixture(params=["sequence", "table"])
+def given_as(request, spark):
+    def table(rules):
+        return with_clashes(frame(spark, rules, verdict="string", host="string", path="string"))
+
+    return table if request.param == "table" else list
+
+
+def test_the_longest_fitting_rule_decides(spark, given_as):
     cases = [
         (1, "HTTP://WWW.Example.ORG/es/x?a#b", "www.example.org", "/es/x", "example.org/es/", "block"),
         (2, "http://example.org/en/17", "example.org", "/en/17", "example.org/en/1", "block"),
@@ -27,10 +38,29 @@ def test_the_longest_fitting_rule_decides(spark):
         (8, "http://a.com:80/de/", "a.com:80", "/de/", None, "allow"),
         *[(None, url, "", "", None, "allow") for url in (None, None, "", "a.com/de/")],
     ]
-    found = filter_urls(pages(spark, [(*case[:2], None) for case in cases]), URL_RULES)
+    found = filter_urls(pages(spark, [(*case[:2], None) for case in cases]), given_as(URL_RULES))
     assert bag(found) == bag([(case[0], *case[2:], None) for case in cases])
 
 
+def test_many_rules_on_a_hot_host_decide_as_brute_force_does(spark, given_as, as_if_large):
+    chance = random.Random(0)
+
+    def address(labels, depth):
+        host = ".".join(chance.choices(labels, k=chance.randint(1, depth)))
+        return host, "".join(chance.choices("/xé😀", k=chance.randint(0, depth)))
+
+    def decide(host, path):
+        fitting = [r for r in rules if f".{host}".endswith(f".{r.host.lower()}") and path.startswith(r.path)]
+        best = min(((-len(r.host + r.path), r.verdict, r.host + r.path) for r in fitting), default=(None,) * 3)
+        return host, path, best[2], best[1]
+
+    rules = [Rule(chance.choice(["allow", "block"]), *address(["a", "A", "b", "ab"], 3)) for _ in range(80)]
+    urls = [address(["a", "b", "ab", "c", ""], 4) for _ in range(300)]
+    urls += [("a.b", path) for _, path in urls[:150]] + [("a." * 50_000 + "b", "/x" * 50_000)]
+    found = with_deciding_rule(frame(spark, urls, host="string", path="string"), given_as(rules + rules[:9]))
+    assert bag(found.select("host", "path", "fit.*")) == bag([decide(*url) for url in urls])
+
+
 def test_blocks_reach_all_aliases_except_those_allowed_explicitly(spark, as_if_large):
     rules = [Rule("block", "bad.example"), Rule("block", "good.example"), Rule("allow", "good.example")]
     records = [
@@ -67,7 +97,11 @@ def test_links_are_read_as_a_browser_would(spark):
     assert sorted(target for _, target in tuples(found)) == sorted(filter(None, cases.values()))
 
 
-def test_no_rows_give_no_rows_and_bad_rules_are_refused(spark):
-    assert filter_urls(pages(spark, []), []).isEmpty()
+def test_no_rows_give_no_rows(spark, given_as):
+    assert filter_urls(pages(spark, []), given_as([])).isEmpty()
+
+
+@pytest.mark.parametrize("rule", [Rule("maybe", "a"), Rule(None, "a"), Rule("block", ""), Rule("block", "a", None)])
+def test_malformed_rules_are_refused(spark, given_as, rule):
     with pytest.raises(ValueError, match="verdict"):
-        filter_urls(pages(spark, []), [Rule("maybe", "a.example")])
+        with_deciding_rule(frame(spark, [], host="string", path="string"), given_as([Rule("allow", "b"), rule]))
