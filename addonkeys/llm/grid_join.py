@@ -14,17 +14,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from dataclasses import dataclass, fields
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addonkeys.llm.components import Pairs, forests, smallest_reachable
-from addonkeys.llm.tasks import Batches, batch_of, map_batches
+from addonkeys.llm.tasks import Batches, batch_of, map_batches, run_bounds, values
 from addonkeys.llm.vectors import as_lists, in_sequence, is_usable, longest, matrix
-from addonkeys.runtime.scratch import materialize
+from addonkeys.runtime.scratch import materialize, release
 from addonkeys.runtime.sizes import shuffle_partitions
 from addonkeys.runtime.skew import spread_join
 
@@ -32,18 +34,21 @@ from addonkeys.runtime.skew import spread_join
 _FAN_OUT = 8
 # A task stops halving intervals at this many vectors and multiplies them.
 _LEAF_SIZE = 256
+# A task holds two blocks of at most this many components each, which is 32 MB in double precision.
+_BLOCK_COMPONENTS = 1 << 22
 # Keeps rounding from pruning a pair that lies exactly at the threshold.
 _SLACK = 1e-9
 
 
 def embedding_groups(
-    vectors: DataFrame, min_cosine: float = 0.9, grid_dims: int = 8, block_size: int = 4096
+    vectors: DataFrame, min_cosine: float = 0.9, grid_dims: int = 8, block_size: int | None = None
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding``.
 
     Two rows are linked if their cosine, in double precision, is at least ``min_cosine``. ``n_links``
     counts a row's direct links, ``component_id`` is the smallest id that links lead to, and ``kept``
     marks the row that has it. Equal vectors are joined once, however many rows hold them.
+    ``block_size`` changes only the plan, and by default follows the size of the input.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     A short vector is padded with zeros. Rows with null or repeated ids link like any other; a null
@@ -61,10 +66,14 @@ def embedding_groups(
     reach = math.sqrt(max(0.0, 2 - 2 * min_cosine) + _SLACK)
     cell = F.transform("point", lambda coordinate: F.floor(coordinate / reach))
     sequence, n_vectors = in_sequence(_with_points(distinct, axes), [cell, "point"])
+    release(distinct)
 
-    blocks = materialize(_blocks(sequence, block_size, axes.shape[1]))
-    pairs = close_intervals(blocks, math.ceil(n_vectors / block_size), axes.shape[1], reach)
-    found = materialize(_join_blocks(pairs, blocks, lambda pair: _links(pair, n_dims, min_cosine, reach)))
+    n_axes = axes.shape[1]
+    block_size = block_size or _block_size(vectors.sparkSession, n_vectors, n_dims + n_axes)
+    members = sequence.selectExpr(f"node div {block_size} AS block", "node", "n_copies", "embedding", "point")
+    blocks = materialize(members.groupBy("block").agg(*_box("point", "point", n_axes)))
+    pairs = close_intervals(blocks, math.ceil(n_vectors / block_size), n_axes, reach)
+    found = materialize(_join_blocks(pairs, members.drop("point"), lambda rows: _links(rows, axes, min_cosine, reach)))
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     links = found.selectExpr("node AS a", "root AS b").where("a != b").distinct()
@@ -97,25 +106,38 @@ def close_intervals(blocks: DataFrame, n_blocks: int, n_axes: int, reach: float)
     return pairs
 
 
-class _Interval(NamedTuple):
-    """Consecutive vectors of the sequence."""
+@dataclass
+class _Interval:
+    """Consecutive vectors of the sequence. An interval meets many others, so it keeps its halves and its box."""
 
     nodes: np.ndarray
     n_copies: np.ndarray
     vectors: np.ndarray
     norms: np.ndarray
+    # The unit vectors in single precision.
+    rough: np.ndarray
     points: np.ndarray
     n_links: np.ndarray
 
+    @cached_property
     def halves(self) -> list[_Interval]:
         half = len(self.nodes) // 2
         parts = (slice(half), slice(half, None)) if len(self.nodes) > _LEAF_SIZE else (slice(None),)
-        return [_Interval(*[column[part] for column in self]) for part in parts]
+        return [_Interval(*[getattr(self, column.name)[part] for column in fields(self)]) for part in parts]
+
+    @cached_property
+    def box(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.points.min(axis=0), self.points.max(axis=0)
 
     def distance(self, other: _Interval) -> float:
         """The distance between the boxes around both intervals' points."""
-        gaps = np.maximum(self.points.min(0) - other.points.max(0), other.points.min(0) - self.points.max(0))
-        return float(np.linalg.norm(gaps.clip(min=0)))
+        (low, high), (other_low, other_high) = self.box, other.box
+        return float(np.linalg.norm(np.maximum(low - other_high, other_low - high).clip(min=0)))
+
+    def cosine_bound(self, other: _Interval) -> np.ndarray:
+        """For each vector, a cosine that it exceeds with none of ``other``, whatever the rounding."""
+        rounding = (self.rough.shape[1] + 4) * np.finfo(np.float32).eps
+        return (other.rough @ self.rough.T).max(axis=0) + rounding
 
 
 def _principal_axes(vectors: DataFrame, n_dims: int) -> np.ndarray:
@@ -147,11 +169,10 @@ def _with_points(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
     return map_batches(vectors, project, f"{vectors.schema.toDDL()}, point array<double>")
 
 
-def _blocks(sequence: DataFrame, block_size: int, n_axes: int) -> DataFrame:
-    """``block, members, low, high``: one row for each ``block_size`` consecutive vectors."""
-    members = F.sort_array(F.collect_list(F.struct("node", "n_copies", "embedding", "point")))
-    block = F.expr(f"node div {block_size} AS block")
-    return sequence.groupBy(block).agg(members.alias("members"), *_box("point", "point", n_axes))
+def _block_size(spark: SparkSession, n_vectors: int, n_components: int) -> int:
+    """As large as fits a task and leaves each core two pairs, since a vector is copied for each block it meets."""
+    n_blocks = math.ceil(2 * math.sqrt(spark.sparkContext.defaultParallelism))
+    return max(_LEAF_SIZE, min(math.ceil(n_vectors / n_blocks), _BLOCK_COMPONENTS // n_components))
 
 
 def _box(low: str, high: str, n_axes: int) -> list[Column]:
@@ -161,36 +182,36 @@ def _box(low: str, high: str, n_axes: int) -> list[Column]:
     ]
 
 
-def _join_blocks(pairs: DataFrame, blocks: DataFrame, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Bring the one or two blocks of each pair to a task."""
-    n_partitions = shuffle_partitions(pairs.sparkSession)
+def _join_blocks(pairs: DataFrame, members: DataFrame, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Bring the members of the one or two blocks of each pair to a task."""
     wanted = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
     return (
-        wanted.repartition(n_partitions, "block")
-        .join(blocks.select("block", "members").hint("merge"), "block")
-        .repartition(n_partitions, "a", "b")
+        members.join(materialize(wanted), "block")
+        .repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
         .groupBy("a", "b")
         .applyInArrow(link, "node bigint, root bigint, n_links bigint")
     )
 
 
-def _links(blocks: pa.Table, n_dims: int, min_cosine: float, reach: float) -> pa.Table:
+def _links(members: pa.Table, axes: np.ndarray, min_cosine: float, reach: float) -> pa.Table:
     """``node, root, n_links``: a spanning forest of the links between two blocks, and the rows each node links to."""
-    sides = [_interval(members.values, n_dims) for members in blocks.sort_by("block")["members"]]
+    members = members.sort_by("node")
+    sides = [_interval(members[start:end], axes) for start, end in pairwise(run_bounds(values(members, "block")))]
 
     def join(left: _Interval, right: _Interval) -> Iterator[Pairs]:
         if left.nodes[0] > right.nodes[-1] or left.distance(right) > reach:
             return
         if max(len(left.nodes), len(right.nodes)) > _LEAF_SIZE:
-            yield from (pairs for a in left.halves() for b in right.halves() for pairs in join(a, b))
+            yield from (pairs for a in left.halves for b in right.halves for pairs in join(a, b))
             return
-        linked = left.vectors @ right.vectors.T / np.outer(left.norms, right.norms) >= min_cosine
-        if linked.any():
-            linked &= left.nodes[:, None] < right.nodes
-            left.n_links[:] += linked @ right.n_copies
-            right.n_links[:] += left.n_copies @ linked
+        near = np.flatnonzero(left.cosine_bound(right) >= min_cosine)
+        if len(near):
+            linked = left.vectors[near] @ right.vectors.T / np.outer(left.norms[near], right.norms) >= min_cosine
+            linked &= left.nodes[near, None] < right.nodes
+            left.n_links[near] += linked @ right.n_copies
+            right.n_links[:] += left.n_copies[near] @ linked
             i, j = np.nonzero(_thinned(linked))
-            yield left.nodes[i], right.nodes[j]
+            yield left.nodes[near[i]], right.nodes[j]
 
     parts = [(nodes, roots, np.zeros_like(nodes)) for nodes, roots in forests(join(sides[0], sides[-1]))]
     parts += [np.array([side.nodes, side.nodes, side.n_links])[:, side.n_links > 0] for side in sides]
@@ -206,11 +227,12 @@ def _thinned(linked: np.ndarray) -> np.ndarray:
     return linked & ~to_partners
 
 
-def _interval(members: pa.StructArray, n_dims: int) -> _Interval:
-    nodes, n_copies = (members.field(name).to_numpy() for name in ("node", "n_copies"))
-    vectors = _rescaled(members.field("embedding"), n_dims)
-    points = members.field("point").flatten().to_numpy().reshape(len(nodes), -1)
-    return _Interval(nodes, n_copies, vectors, np.linalg.norm(vectors, axis=1), points, np.zeros_like(nodes))
+def _interval(members: pa.Table, axes: np.ndarray) -> _Interval:
+    nodes, n_copies = values(members, "node"), values(members, "n_copies")
+    vectors = _rescaled(members["embedding"].combine_chunks(), len(axes))
+    norms = np.linalg.norm(vectors, axis=1)
+    units = vectors / norms[:, None]
+    return _Interval(nodes, n_copies, vectors, norms, units.astype(np.float32), units @ axes, np.zeros_like(nodes))
 
 
 def _rescaled(embeddings: pa.ListArray, n_dims: int) -> np.ndarray:

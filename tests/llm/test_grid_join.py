@@ -15,7 +15,7 @@ def brute_force(records, min_cosine):
     return [(i, n - 1, group, i is not None and i == group) for i, n, group in zip(ids, linked.sum(1).tolist(), groups)]
 
 
-@pytest.mark.parametrize("n_dims, min_cosine, block_size", [(3, 0.997, 12), (12, 0.9, 700)])
+@pytest.mark.parametrize("n_dims, min_cosine, block_size", [(3, 0.997, 12), (12, 0.9, 700), (64, 0.9, None)])
 def test_groups_and_link_counts_match_brute_force(spark, n_dims, min_cosine, block_size):
     chance = np.random.default_rng(n_dims)
     spread = chance.normal(size=(700, n_dims)) * chance.uniform(0.1, 50, (700, 1))
@@ -32,6 +32,15 @@ def test_the_threshold_is_inclusive_and_extreme_vectors_link(spark):
     assert bag(found) == bag([(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (4, 0, 4, True), (5, 0, 5, True)])
 
 
+def test_cosines_that_single_precision_cannot_tell_apart_are_judged_exactly(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(300, 300))).Q
+    cosines = 0.9 + np.resize([1e-10, -1e-10], 150)[:, None]
+    partners = cosines * axes[:150] + np.sqrt(1 - cosines**2) * axes[150:]
+    records = list(enumerate(np.vstack([axes[:150], partners]).tolist()))
+    found = embedding_groups(embeddings(spark, records, pa.float64()), 0.9, block_size=16)
+    assert bag(found.select("vec_id", "n_links")) == bag([(i, 1 - i % 2) for i in range(300)])
+
+
 def test_distant_intervals_are_skipped(spark):
     blocks = spark.range(100).selectExpr("id AS block", "array(double(id)) AS low", "array(id + 0.9D) AS high")
     expected = [(a, b) for a in range(100) for b in range(a, min(a + 3, 100))]
