@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from addonkeys.runtime.ordered import numbered, running
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.sizes import ROWS_PER_LANE_SETTING, can_broadcast
-from addonkeys.runtime.skew import hot_keys, pair_join, spread_join
+from addonkeys.runtime.skew import MAX_HOT_KEYS, hot_keys, pair_join, spread_join
 from tests.support import bag, frame, physical_plan, session_settings, tuples
 
 
@@ -97,3 +97,11 @@ def test_a_hot_key_is_split_however_well_it_compresses(spark):
 def test_rows_that_are_exploded_from_a_small_table_are_counted_before_a_broadcast(spark):
     few, many = (materialize(spark.range(n, n + 1)).selectExpr("explode(sequence(1, id))") for n in (10, 1_000_000))
     assert can_broadcast(few) and not can_broadcast(many)
+
+
+def test_hot_keys_beyond_the_bound_keep_one_lane_and_all_their_rows(spark, as_if_large):
+    n_keys = MAX_HOT_KEYS + 500
+    rows = spark.range(40 * n_keys).selectExpr(f"id % {n_keys} AS key", "id")
+    assert hot_keys(rows, ["key"]).count() == MAX_HOT_KEYS
+    joined = spread_join(rows, spark.range(n_keys).toDF("key"), ["key"])
+    assert joined.selectExpr("count(*)", "sum(id)").first() == rows.selectExpr("count(*)", "sum(id)").first()
