@@ -111,6 +111,24 @@ def largest_shuffle(result):
     return max(float(n) for n in re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan))
 
 
+@contextmanager
+def rows_moved(spark):
+    """A counter that holds, after the block, how many rows its jobs ``shuffled`` and ``wrote``."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    # Skipped stages, which moved nothing, are the first that Spark forgets.
+    stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(core.statusStore().lastStageAttempt, stages):
+        moved.update(shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}
