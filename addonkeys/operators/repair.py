@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addonkeys.functions.identifiers import ascii_lower, is_filled, lookup_key, strip_debris
@@ -15,6 +15,9 @@ from addonkeys.sources.catalog import Catalog
 # Positions count from 1, so dropping position 0 leaves a text whole.
 _WHOLE = 0
 
+# More frames for a text mean more rows to shuffle, and fewer texts that share one by chance.
+_N_FRAMES = 4
+
 
 def repair_identifiers(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """``input_kind, identifier, id, cleaned``: missed values that match once they are cleaned.
@@ -45,28 +48,28 @@ def redirect_tombstoned(lines: DataFrame, catalog: Catalog, successors: DataFram
     )
 
 
-def suggest_slugs(ids: DataFrame, catalog: Catalog) -> DataFrame:
+def suggest_slugs(ids: DataFrame, catalog: Catalog, crowded_above: int = 64) -> DataFrame:
     """``identifier, id, slug``: every live slug that is one edit away from a slug not found.
 
-    An edit inserts, deletes or replaces one code point. Two texts are one edit apart exactly if
-    dropping a character from one gives the other, or dropping the same position from both makes
-    them equal. So the search is an equi-join on such variants and never compares all pairs.
+    An edit inserts, deletes or replaces one code point. It falls into one quarter of the slug and
+    leaves the *frame* around that quarter as it was. So the search is an equi-join on four frames
+    for each slug, and never compares all pairs. A frame that more than ``crowded_above`` missed
+    values share is searched character by character; this changes the plan and not the result.
     """
-    missed = materialize(unmatched(ids, catalog, "slug").withColumn("typed", F.xxhash64("identifier")))
-    slugs = live(catalog.addons).where(is_filled("slug")).select("id", "slug")
-    slugs = materialize(_with_possible_partner(slugs, "slug", missed, "identifier"))
-    typed = _variants(_with_possible_partner(missed, "identifier", slugs, "slug"), "identifier")
-
-    same_position = F.col("identifier_gap") == F.col("slug_gap")
-    one_is_whole = F.least("identifier_gap", "slug_gap") == _WHOLE
-    met = pair_join(typed, _variants(slugs, "slug"), ["variant"]).where(same_position | one_is_whole)
-    pairs = met.select("typed", "id").distinct()
+    length = F.length("identifier")
+    meant = unmatched(ids, catalog, "slug").withColumn("length", F.explode(F.sequence(length - 1, length + 1)))
+    typed = materialize(_frames(meant, "identifier"))
+    named = live(catalog.addons).where(is_filled("slug") & F.col("id").isNotNull())
+    slugs = _frames(named.select("id", "slug", F.length("slug").alias("length")), "slug")
+    crowded = materialize(typed.groupBy("frame").count().where(F.col("count") > crowded_above).select("frame"))
+
+    few = spread_join(typed.drop("inside"), crowded, ["frame"], "left_anti")
+    pairs = spread_join(slugs.drop("inside"), few, ["frame"]).select("identifier", "id", "slug")
+    if not crowded.isEmpty():
+        crowds = [materialize(spread_join(side, crowded, ["frame"], "left_semi")) for side in (typed, slugs)]
+        pairs = pairs.union(_pairs_by_variants(*crowds))
     # So far only hashes were compared, so the pairs are confirmed on their text.
-    return (
-        spread_join(spread_join(pairs, missed, ["typed"]), slugs, ["id"], like=pairs)
-        .where(F.levenshtein("identifier", "slug", 1) == 1)
-        .select("identifier", "id", "slug")
-    )
+    return pairs.where(F.levenshtein("identifier", "slug", 1) == 1).distinct()
 
 
 def _missed_values(lines: DataFrame, catalog: Catalog) -> DataFrame:
@@ -75,35 +78,45 @@ def _missed_values(lines: DataFrame, catalog: Catalog) -> DataFrame:
     return values.join(distinct_names(live(catalog.addons)), list(KEY), "left_anti")
 
 
-def _with_possible_partner(rows: DataFrame, text: str, others: DataFrame, other_text: str) -> DataFrame:
-    """The rows whose text has a half in common with another text of about the same length.
+def _frames(rows: DataFrame, text: str) -> DataFrame:
+    """Replace ``length`` by ``frame, inside``, in one row for each quarter of a slug of that length.
 
-    One edit leaves one half of a text as it was, so this loses no pair. It takes linear time and
-    spares most texts, long junk above all, the making of one variant for each character.
+    ``frame`` is a hash of the ends of the text that would lie around the quarter, and ``inside`` is the rest.
     """
-    length = F.length(other_text)
-    offered = (
-        others.select(other_text, F.explode(F.sequence(length - 1, length + 1)).alias("length"))
-        .select(F.explode(_halves(other_text, F.col("length"))).alias("half"))
-        .distinct()
+    length, quarter, start, stop = map(F.col, ("length", "quarter", "start", "stop"))
+    bounds = {"start": quarter, "stop": quarter + 1}
+    return (
+        rows.withColumn("quarter", F.explode(F.lit(list(range(_N_FRAMES)))))
+        .withColumns({name: (length / _N_FRAMES * bound).cast("int") for name, bound in bounds.items()})
+        .where(start < stop)
+        .withColumn("frame", F.xxhash64(length, quarter, F.left(text, start), F.right(text, length - stop)))
+        .withColumn("inside", F.substr(text, start + 1, F.length(text) - start - (length - stop)))
+        .drop("length", "quarter", *bounds)
     )
-    own = rows.withColumn("half", F.explode(_halves(text, F.length(text))))
-    return spread_join(own, offered, ["half"], "left_semi").drop("half").distinct()
 
 
-def _halves(text: str, length: Column) -> Column:
-    """Hashes of the two ends of a text that would be the halves of a text of the given length."""
-    n_front = F.shiftright(length, 1)
-    front, back = F.left(text, n_front), F.right(text, length - n_front)
-    return F.array(F.xxhash64(length, F.lit("front"), front), F.xxhash64(length, F.lit("back"), back))
+def _pairs_by_variants(typed: DataFrame, slugs: DataFrame) -> DataFrame:
+    """``identifier, id, slug``: the texts that share a frame and, going by hashes, are one edit apart inside it.
+
+    That is so exactly if dropping a character from one gives the other, or dropping the same
+    position from both makes them equal.
+    """
+    typed = typed.withColumn("typed", F.xxhash64("identifier"))
+    same_position = F.col("typed_gap") == F.col("id_gap")
+    one_is_whole = F.least("typed_gap", "id_gap") == _WHOLE
+    met = pair_join(_variants(typed, "typed"), _variants(slugs, "id"), ["variant"]).where(same_position | one_is_whole)
+    pairs = materialize(met.select("typed", "id").distinct())
+    spelled = spread_join(pairs, typed.select("typed", "identifier").distinct(), ["typed"])
+    named = spread_join(spelled, slugs.select("id", "slug").distinct(), ["id"], like=pairs)
+    return named.select("identifier", "id", "slug")
 
 
-def _variants(rows: DataFrame, text: str) -> DataFrame:
-    """Replace a text by its hash and, in further rows, by its hash with each position dropped.
+def _variants(framed: DataFrame, key: str) -> DataFrame:
+    """The ``key`` of each framed text with its hash and, in further rows, its hash with each position inside dropped.
 
     The result is written down, or the optimizer would take it for one row a text and broadcast it.
     """
-    gap = F.col(f"{text}_gap")
-    shortened = F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))
-    gaps = F.explode(F.sequence(F.lit(_WHOLE), F.length(text)))
-    return materialize(rows.withColumn(f"{text}_gap", gaps).withColumn("variant", F.xxhash64(shortened)).drop(text))
+    gap = F.col(f"{key}_gap")
+    shortened = F.concat(F.left("inside", gap - 1), F.substr("inside", gap + 1))
+    gaps = framed.withColumn(f"{key}_gap", F.explode(F.sequence(F.lit(_WHOLE), F.length("inside"))))
+    return materialize(gaps.select(key, gap, F.xxhash64("frame", shortened).alias("variant")))

@@ -8,7 +8,7 @@ import pytest
 from addonkeys import Catalog, identifiers_from
 from addonkeys.operators.repair import suggest_slugs
 from addonkeys.operators.similarity import similar_lists
-from tests.support import bag, frame, table
+from tests.support import bag, frame, rows_moved, session_settings, table
 
 
 def edit_distance(first, second):
@@ -45,6 +45,32 @@ def test_long_slugs_are_compared_to_their_last_character(spark):
     assert bag(suggest_slugs(typed, catalog)) == bag([(long + "c", 1, long + "cd")])
 
 
+@pytest.mark.parametrize("crowded_above", [0, 2, 1_000])
+def test_crowded_frames_give_the_same_suggestions(spark, crowded_above):
+    rng = random.Random(10)
+
+    def words(n):
+        return ["".join(rng.choices("aé\N{GRINNING FACE}", [6, 2, 1], k=rng.randint(1, 11))) for _ in range(n)]
+
+    slugs, typed = words(200), words(200)
+    catalog = Catalog.of(addons=table(spark, "addons", [(n, "@a", slug) for n, slug in enumerate(slugs)]))
+    missed = set(typed) - set(slugs)
+    expected = [(value, n, slug) for value in missed for n, slug in enumerate(slugs) if edit_distance(value, slug) == 1]
+    assert len(expected) > 100
+    assert bag(suggest_slugs(identifiers_from(spark, typed), catalog, crowded_above)) == bag(expected)
+
+
+def test_slugs_with_a_common_ending_do_not_take_a_row_for_each_character(spark):
+    rng = random.Random(11)
+    slugs = [f"{rng.getrandbits(64):016x}-password-manager-for-teams" for _ in range(2_000)]
+    catalog = Catalog.of(addons=table(spark, "addons", [(n, "@a", slug) for n, slug in enumerate(slugs)]))
+    expected = [(slug[:n] + slug[n + 1 :], n, slug) for n, slug in enumerate(slugs[:43])]
+    typed = identifiers_from(spark, [value for value, _, _ in expected])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_moved(spark) as moved:
+        assert bag(suggest_slugs(typed, catalog)) == bag(expected)
+    assert len(slugs) < moved.total() < 10 * len(slugs)
+
+
 @pytest.mark.parametrize("min_shared, min_percent", [(10, 70), (1, 30)])
 def test_all_similar_lists_are_found(spark, min_shared, min_percent):
     rng = random.Random(9)
