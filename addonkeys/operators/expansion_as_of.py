@@ -9,56 +9,83 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from addonkeys.operators.history import with_interval
 from addonkeys.operators.matching import KEY, addon_names, keyed_as_declared, live
 from addonkeys.runtime.frames import union_all
-from addonkeys.runtime.ordered import running
 from addonkeys.runtime.scratch import materialize
-from addonkeys.runtime.skew import pair_join, spread_join
+from addonkeys.runtime.skew import hot_keys, pair_join, split_hot, spread_join
+from addonkeys.runtime.slices import with_slice
 
 
-def expand_as_of(lines: DataFrame, periods: DataFrame, tenures: DataFrame) -> DataFrame:
+def expand_as_of(lines: DataFrame, periods: DataFrame, tenures: DataFrame, busy_above: int = 16) -> DataFrame:
     """``id, guid, slug, user_id, first_reached_at, last_reached_at`` for each add-on that a declared line reaches.
 
     A line involves the owners of the add-ons, live or not, that it names at that time, and reaches
     the live add-ons that they own at that time. The names and the smallest involved owner are those
     of the first instant. ``periods`` and ``tenures`` come from :func:`history.name_periods` and
-    :func:`owner_history.tenures`.
+    :func:`owner_history.tenures`. A name counts as busy if it has more than ``busy_above`` *ways*,
+    intervals in which it leads to a user; this changes the plan and not the result.
     """
-    sent = materialize(keyed_as_declared(lines).select(*KEY, F.unix_micros("sent_at").alias("at")).distinct())
+    sent = keyed_as_declared(lines).select(*KEY, F.unix_micros("sent_at").alias("at")).dropna()
     named = with_interval(periods).select("id", "guid", "slug", "since", "until")
     held = materialize(_overlaps(named, tenures, "id"))
-    reached = _first_and_last(live(held), materialize(_involvements(held, sent)), ["user_id"])
-    earliest = F.min(F.struct("first", "user_id", "guid", "slug")).alias("earliest")
+    reached = _first_and_last(live(held), materialize(_involvements(held, sent, busy_above)), ["user_id"])
+    earliest = F.min(F.struct("at", "user_id", "guid", "slug")).alias("earliest")
     return (
         reached.groupBy("id")
-        .agg(earliest, F.max("last").alias("last"))
+        .agg(earliest, F.max("at").alias("last"))
         .selectExpr(
             "id",
             *[f"earliest.{name}" for name in ("guid", "slug", "user_id")],
-            "timestamp_micros(earliest.first) AS first_reached_at",
+            "timestamp_micros(earliest.at) AS first_reached_at",
             "timestamp_micros(last) AS last_reached_at",
         )
     )
 
 
-def _involvements(held: DataFrame, sent: DataFrame) -> DataFrame:
+def _involvements(held: DataFrame, sent: DataFrame, busy_above: int) -> DataFrame:
     """``user_id, at``: instants that involve a user, among them the first and last of each of the user's holdings.
 
-    Each way from a name to a user takes the cheaper side. A name that is seldom sent hands over
-    all its instants; a name that is sent more often is asked once for each interval of the user.
+    The lines of an ordinary name are joined straight to its few ways.
     """
-    intervals = live(held).select("user_id", "since", "until").distinct()
-    names = addon_names(held).select(*KEY, "user_id", "since", "until")
-    ways = spread_join(names, sent.groupBy(*KEY).agg(F.count("*").alias("n_sent")), KEY).distinct()
+    ways = addon_names(held).select(*KEY, "user_id", "since", "until").dropna()
+    # The hash only picks a name's plan, so two names may share one.
+    name = F.xxhash64(*KEY).alias("name")
+    busy = materialize(ways.groupBy(name).count().where(F.col("count") > busy_above).select("name"))
+
+    def of_names(rows: DataFrame, are_busy: bool) -> DataFrame:
+        how = "left_semi" if are_busy else "left_anti"
+        return spread_join(rows.select("*", name), busy, ["name"], how).drop("name")
+
+    involved = _within(spread_join(of_names(sent, False), of_names(ways, False), KEY, like=sent))
+    if not busy.isEmpty():
+        busy_ways, busy_sent = (materialize(of_names(rows, True).distinct()) for rows in (ways, sent))
+        involved = involved.union(_through_busy_names(held, busy_ways, busy_sent))
+    return involved.distinct()
+
+
+def _through_busy_names(held: DataFrame, ways: DataFrame, sent: DataFrame) -> DataFrame:
+    """The :func:`_involvements` of names that have too many ways to multiply all their lines by.
+
+    Each way takes the cheaper side. A name that is seldom sent hands over all its instants; a name
+    that is sent more often is asked once for each interval of the user.
+    """
+    counted = materialize(spread_join(ways, sent.groupBy(*KEY).agg(F.count("*").alias("n_sent")), KEY))
+    holdings, users = live(held).select("user_id", "since", "until"), counted.select("user_id").distinct()
+    intervals = materialize(spread_join(holdings, users, ["user_id"], "left_semi").distinct())
     n_intervals = intervals.groupBy("user_id").agg(F.count("*").alias("n_intervals"))
-    ways = materialize(spread_join(ways, n_intervals, ["user_id"], like=held))
-    handed = pair_join(ways.where("n_sent <= n_intervals"), sent, KEY).where("since <= at AND at < until")
-    asked = _first_and_last(_overlaps(ways.where("n_sent > n_intervals"), intervals, "user_id"), sent, KEY)
-    return handed.select("user_id", "at").union(asked.selectExpr("user_id", "explode(array(first, last))")).distinct()
+    ways = materialize(spread_join(counted, n_intervals, ["user_id"]))
+    handed = _within(pair_join(ways.where("n_sent <= n_intervals"), sent, KEY))
+    asking = ways.where("n_sent > n_intervals").drop("n_sent", "n_intervals")
+    asked = _first_and_last(materialize(_overlaps(asking, intervals, "user_id")), sent, KEY)
+    return handed.union(asked.select("user_id", "at"))
+
+
+def _within(pairs: DataFrame) -> DataFrame:
+    return pairs.where("since <= at AND at < until").select("user_id", "at")
 
 
 def _overlaps(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
@@ -69,10 +96,43 @@ def _overlaps(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 
 
 def _first_and_last(intervals: DataFrame, instants: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The intervals that hold an instant ``at`` of their group, with the ``first`` and the ``last``."""
+    """Each interval with up to four instants ``at`` of its group that it holds, among them the first and the last.
+
+    Both tables are read several times and shuffled once, so they should be stored.
+    """
     at = F.col("at")
     rows = union_all(intervals, instants)
-    forwards = running(rows, by, [F.coalesce(at, "until"), at.isNotNull()], previous={"last": at})
-    backwards = [F.bitwise_not(F.coalesce(at, "since")), at.isNull()]
-    both = running(forwards, by, backwards, previous={"first": at}, like=rows)
-    return both.where("first < until").drop("at")
+    lanes = hot_keys(rows, by)
+    group = Window.partitionBy(*by)
+    if lanes is not None:
+        hot, ordinary = split_hot(rows, by, lanes)
+        rows = union_all(ordinary, _in_slices_of_time(hot, by))
+        group = Window.partitionBy(*by, "_slice")
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.min(at).over(so_far.orderBy(F.coalesce(at, "since").desc(), at.isNull()))
+    last = F.max(at).over(so_far.orderBy(F.coalesce(at, "until"), at.isNotNull()))
+    return (
+        rows.withColumns({"first": first, "last": last})
+        .where("first < until")
+        .select(*intervals.columns, F.explode(F.array_distinct(F.array("first", "last"))).alias("at"))
+    )
+
+
+def _in_slices_of_time(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give intervals and instants a ``_slice``, so that slices can be searched apart from each other.
+
+    An interval goes to the slices of both its ends, and each slice also gets the nearest instant on either side.
+    """
+    times = F.expr("explode(IF(at IS NULL, array(since, until - 1), array(at))) AS time")
+    # The hash spreads the many intervals that share an open end.
+    placed = rows.select("*", times, F.xxhash64(*rows.columns).alias("lot"))
+    sliced = with_slice(placed, ["time", "lot"]).drop("time", "lot")
+    others = Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    nearest = (
+        sliced.groupBy(*by, "_slice")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .withColumn("before", F.max("last").over(others.orderBy("_slice")))
+        .withColumn("after", F.min("first").over(others.orderBy(F.desc("_slice"))))
+        .select(*by, "_slice", F.explode(F.array("before", "after")).alias("at"))
+    )
+    return union_all(sliced, nearest.where("at IS NOT NULL"))

@@ -1,11 +1,18 @@
 """Owners and names over time, on a catalog small enough to work out by hand."""
 
+import random
+
 import pytest
 
 from addonkeys.cli import main
+from addonkeys.functions.times import AFTER_ALL, BEFORE_ALL
+from addonkeys.operators import expansion_as_of
 from addonkeys.plans.history import convert_current_catalog, expand_as_of, ownership_handovers
+from addonkeys.plans.history_sql import EXPAND_AS_OF
+from addonkeys.runtime.scratch import materialize
+from addonkeys.runtime.sizes import ROWS_PER_LANE_SETTING
 from addonkeys.sinks.current_catalog import CurrentCatalog
-from tests.support import at, bag, exported_text, table, write_tables
+from tests.support import assert_matches_sql, at, bag, exported_text, rows_moved, session_settings, table, write_tables
 
 
 def joins(addon, user, hour, position=0):
@@ -68,6 +75,40 @@ def test_a_line_reaches_what_the_owners_of_its_moment_own_then(spark, tmp_path,
     assert bag(expand_as_of(spark, data_dir).drop("slug")) == bag(rows)
 
 
+def test_the_lines_of_a_much_sent_name_are_moved_only_a_few_times(spark):
+    n_lines = 50_000
+    lines = spark.range(n_lines).selectExpr("'guid' input_kind", "'@0' identifier", "timestamp_micros(id) sent_at")
+    open_ends = ["timestamp(NULL) AS valid_from", "timestamp(NULL) AS valid_to"]
+    periods = spark.range(3).selectExpr("id", "'@' || id AS guid", "string(NULL) AS slug", *open_ends)
+    tenures = spark.range(3).selectExpr("id", "7L AS user_id", f"{BEFORE_ALL}L AS since", f"{AFTER_ALL}L AS until")
+    tables = [materialize(rows) for rows in (lines, periods, tenures)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "16k", ROWS_PER_LANE_SETTING: "1000"}
+    with session_settings(spark, settings), rows_moved(spark) as moved:
+        reached = expansion_as_of.expand_as_of(*tables)
+        found = bag(reached.selectExpr("id", "unix_micros(first_reached_at)", "unix_micros(last_reached_at)"))
+    assert found == bag([(n, 0, n_lines - 1) for n in range(3)])
+    assert n_lines < moved.total() < 4.5 * n_lines
+
+
+def test_a_name_with_many_passing_owners_is_searched_across_slices_of_time(spark, tmp_path):
+    rng = random.Random(12)
+    changes = []
+    for addon in [*range(1, 150), *[0] * 40]:
+        user, hour = rng.randrange(6), rng.randrange(1_000)
+        changes += [joins(addon, user, hour), leaves(addon, user, hour + rng.choice([1, 5, 40, 300 if addon else 60]))]
+    sent = [*[("@0", rng.randrange(1_000)) for _ in range(600)], *[(f"@{n}", rng.randrange(1_000)) for n in range(150)]]
+    data_dir = write_tables(
+        tmp_path,
+        addons=[(n, f"@{n}", None) for n in range(150)],
+        addons_users=[(n, n % 6, 0) for n in range(140, 150)],
+        addon_changes=[],
+        ownership_changes=numbered(*changes),
+        identifier_lines=[(1, n, "guid", guid, at(hours=hour)) for n, (guid, hour) in enumerate(sent)],
+    )
+    with session_settings(spark, {ROWS_PER_LANE_SETTING: "8"}):
+        assert_matches_sql(expand_as_of(spark, data_dir), EXPAND_AS_OF, data_dir)
+
+
 def test_handovers_need_all_original_owners_gone_and_start_after_the_last_break(spark, tmp_path):
     changes = numbered(
         *[leaves(1, 1, 1), joins(1, 90, 1), joins(1, 1, 2), leaves(1, 1, 2)],
