@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from addonkeys.llm import jobs
 from addonkeys.llm.__main__ import main
 from tests.llm import test_credentials, test_grid_join, test_mixing, test_repeats, test_simhash
-from tests.llm.corpus import smallest_linked
+from tests.llm.corpus import documents, prose, smallest_linked
 from tests.support import bag, tuples
 
 
@@ -117,6 +117,15 @@ def test_repeated_passages(spark, sample_dir, texts):
     assert bag(jobs.repeated_passages(spark, sample_dir)) == bag(expected)
 
 
+def test_a_shared_passage_shows_in_n_removed_from_400_bytes_on_and_never_in_n_bytes(spark, tmp_path):
+    long, short = (prose(seed, 200, "ka lo mi ne su".split())[:size] for seed, size in ((1, 400), (2, 399)))
+    assert min(len(long.split()), len(short.split())) > 50
+    records = [(1, f"<{long}>"), (2, f"[{long}]"), (3, f"<{short}>"), (4, f"[{short}]"), (5, prose(3, 100))]
+    documents(spark, records).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert bag(found) == bag([(doc_id, len(text.encode()), 400 * (doc_id < 3)) for doc_id, text in records])
+
+
 def test_simhash_duplicates(spark, sample_dir, texts):
     prints = [test_simhash.plain_fingerprint(text) for text in texts.values()]
     groups = smallest_linked(list(texts), test_simhash.within(prints, 4))
