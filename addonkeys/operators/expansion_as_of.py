@@ -16,9 +16,13 @@ from addonkeys.operators.history import with_interval
 from addonkeys.operators.matching import KEY, addon_names, keyed_as_declared, live
 from addonkeys.runtime.frames import union_all
 from addonkeys.runtime.scratch import materialize
+from addonkeys.runtime.sizes import shuffle_partitions
 from addonkeys.runtime.skew import hot_keys, pair_join, split_hot, spread_join
 from addonkeys.runtime.slices import with_slice
 
+# A search holds its rows in two sorts at once. This many take about 100 MB.
+_ROWS_PER_SEARCH = 500_000
+
 
 def expand_as_of(lines: DataFrame, periods: DataFrame, tenures: DataFrame, busy_above: int = 16) -> DataFrame:
     """``id, guid, slug, user_id, first_reached_at, last_reached_at`` for each add-on that a declared line reaches.
@@ -32,20 +36,28 @@ def expand_as_of(lines: DataFrame, periods: DataFrame, tenures: DataFrame, busy_
     sent = keyed_as_declared(lines).select(*KEY, F.unix_micros("sent_at").alias("at")).dropna()
     named = with_interval(periods).select("id", "guid", "slug", "since", "until")
     held = materialize(_overlaps(named, tenures, "id"))
-    reached = _first_and_last(live(held), materialize(_involvements(held, sent, busy_above)), ["user_id"])
-    earliest = F.min(F.struct("at", "user_id", "guid", "slug")).alias("earliest")
-    return (
-        reached.groupBy("id")
-        .agg(earliest, F.max("at").alias("last"))
-        .selectExpr(
-            "id",
-            *[f"earliest.{name}" for name in ("guid", "slug", "user_id")],
-            "timestamp_micros(earliest.at) AS first_reached_at",
-            "timestamp_micros(last) AS last_reached_at",
-        )
+    holdings = live(held).drop("guid", "slug")
+    searched = _first_and_last(holdings, materialize(_involvements(held, sent, busy_above)), ["user_id"])
+    reached = _earliest(searched, "user_id")
+    # The names stay out of the search, which sorts every holding twice.
+    described = spread_join(live(named), reached, ["id"]).where("since <= first AND first < until")
+    # An id that the catalog lists twice has two periods at once.
+    return _earliest(described, "user_id", "guid", "slug").selectExpr(
+        "id",
+        "guid",
+        "slug",
+        "user_id",
+        "timestamp_micros(first) AS first_reached_at",
+        "timestamp_micros(last) AS last_reached_at",
     )
 
 
+def _earliest(reached: DataFrame, *columns: str) -> DataFrame:
+    """``id, first, last`` over all rows of each add-on, with the smallest ``columns`` of its first instant."""
+    earliest = F.min(F.struct("first", *columns)).alias("earliest")
+    return reached.groupBy("id").agg(earliest, F.max("last").alias("last")).select("id", "earliest.*", "last")
+
+
 def _involvements(held: DataFrame, sent: DataFrame, busy_above: int) -> DataFrame:
     """``user_id, at``: instants that involve a user, among them the first and last of each of the user's holdings.
 
@@ -80,8 +92,9 @@ def _through_busy_names(held: DataFrame, ways: DataFrame, sent: DataFrame) -> Da
     ways = materialize(spread_join(counted, n_intervals, ["user_id"]))
     handed = _within(pair_join(ways.where("n_sent <= n_intervals"), sent, KEY))
     asking = ways.where("n_sent > n_intervals").drop("n_sent", "n_intervals")
-    asked = _first_and_last(materialize(_overlaps(asking, intervals, "user_id")), sent, KEY)
-    return handed.union(asked.select("user_id", "at"))
+    # All intervals that span a way are cut to the same overlap, which one search answers.
+    asked = _first_and_last(materialize(_overlaps(asking, intervals, "user_id").distinct()), sent, KEY)
+    return handed.union(asked.select("user_id", F.explode(F.array("first", "last"))))
 
 
 def _within(pairs: DataFrame) -> DataFrame:
@@ -96,25 +109,31 @@ def _overlaps(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 
 
 def _first_and_last(intervals: DataFrame, instants: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each interval with up to four instants ``at`` of its group that it holds, among them the first and the last.
+    """The intervals that hold an instant ``at`` of their group, with the ``first`` and the ``last`` of those.
 
+    An interval of a hot group may come twice; then the smaller ``first`` and the larger ``last`` count.
     Both tables are read several times and shuffled once, so they should be stored.
     """
     at = F.col("at")
     rows = union_all(intervals, instants)
+    n_tasks = max(shuffle_partitions(rows.sparkSession), rows.count() // _ROWS_PER_SEARCH)
     lanes = hot_keys(rows, by)
-    group = Window.partitionBy(*by)
+    group = list(by)
     if lanes is not None:
         hot, ordinary = split_hot(rows, by, lanes)
         rows = union_all(ordinary, _in_slices_of_time(hot, by))
-        group = Window.partitionBy(*by, "_slice")
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first = F.min(at).over(so_far.orderBy(F.coalesce(at, "since").desc(), at.isNull()))
-    last = F.max(at).over(so_far.orderBy(F.coalesce(at, "until"), at.isNotNull()))
+        group.append("_slice")
+    so_far = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.min(at).over(so_far.orderBy(F.coalesce(at, "since").desc(), at.desc_nulls_last()))
+    last = F.max(at).over(so_far.orderBy(F.coalesce(at, "until"), at.asc_nulls_first()))
+    # These rows compress so well that tasks merged by their shuffled bytes would get too many to sort.
     return (
-        rows.withColumns({"first": first, "last": last})
-        .where("first < until")
-        .select(*intervals.columns, F.explode(F.array_distinct(F.array("first", "last"))).alias("at"))
+        rows.repartition(n_tasks, *group)
+        .withColumn("first", first)
+        .where("at IS NOT NULL OR first < until")
+        .withColumn("last", last)
+        .where("at IS NULL")
+        .select(*intervals.columns, "first", "last")
     )
 
 

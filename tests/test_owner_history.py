@@ -1,6 +1,7 @@
 """Owners and names over time, on a catalog small enough to work out by hand."""
 
 import random
+import re
 
 import pytest
 
@@ -12,7 +13,18 @@ from addonkeys.plans.history_sql import EXPAND_AS_OF
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.sizes import ROWS_PER_LANE_SETTING
 from addonkeys.sinks.current_catalog import CurrentCatalog
-from tests.support import assert_matches_sql, at, bag, exported_text, rows_moved, session_settings, table, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    at,
+    bag,
+    exported_text,
+    physical_plan,
+    rows_moved,
+    session_settings,
+    table,
+    write_tables,
+)
 
 
 def joins(addon, user, hour, position=0):
@@ -90,6 +102,49 @@ def test_the_lines_of_a_much_sent_name_are_moved_only_a_few_times(spark):
     assert n_lines < moved.total() < 4.5 * n_lines
 
 
+def expand_with_unchanging_names(spark, n_lines, tenures):
+    """What the guid of add-on 0 reaches if it is sent in each of the first microseconds."""
+    lines = spark.range(n_lines).selectExpr("'guid' input_kind", "'@0' identifier", "timestamp_micros(id) sent_at")
+    tenures = spark.createDataFrame(tenures, "id bigint, user_id bigint, since bigint, until bigint")
+    open_ends = ["timestamp(NULL) AS valid_from", "timestamp(NULL) AS valid_to"]
+    periods = tenures.selectExpr("id", "'@' || id AS guid", "string(NULL) AS slug", *open_ends).distinct()
+    return expansion_as_of.expand_as_of(*map(materialize, (lines, periods, tenures)))
+
+
+def test_holdings_that_span_a_tenure_of_a_busy_name_share_one_search(spark):
+    passing = [(0, 7, 10 * n, 10 * n + 5) for n in range(100)]
+    spanning = [(n, 7, -n, 1_000 + n) for n in range(1, 501)]
+    with rows_moved(spark) as moved:
+        reached = expand_with_unchanging_names(spark, 1_000, passing + spanning)
+        found = bag(reached.selectExpr("id", "unix_micros(first_reached_at)", "unix_micros(last_reached_at)"))
+    assert found == bag([(n, 0, 994) for n in range(501)])
+    assert moved.total() < len(passing) * len(spanning) / 2
+
+
+def test_the_search_gets_tasks_by_its_rows_and_carries_no_names(spark, monkeypatch):
+    monkeypatch.setattr(expansion_as_of, "_ROWS_PER_SEARCH", 50)
+    plan = physical_plan(expand_with_unchanging_names(spark, 999, [(0, 7, BEFORE_ALL, AFTER_ALL)]))
+    assert re.search(r"hashpartitioning\(user_id#\w+, 20\), REPARTITION_BY_NUM", plan)
+    [holdings_scan] = [step for step in plan.splitlines() if "FileScan" in step and "until#" in step]
+    assert "slug#" not in holdings_scan
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_a_repeated_id_is_reached_once_and_null_keys_reach_nothing(spark, tmp_path, settings):
+    asked = [("@a", at()), ("@a", at()), ("@a", at(hours=1)), ("@a", None), (None, at(hours=2)), ("", at(hours=2))]
+    data_dir = write_tables(
+        tmp_path,
+        addons=[(1, "@a", None), (2, "@c", "a"), (2, "@b", "z"), (2, None, "a"), (3, "@d", "d"), (None, "@a", "n")],
+        addons_users=[(1, 10, 0), (2, 10, 0), (2, 10, 1), (1, None, 1), (3, None, 0), (None, 10, 0)],
+        addon_changes=[],
+        ownership_changes=[],
+        identifier_lines=[(1, n, "guid", *line) for n, line in enumerate(asked)],
+    )
+    with session_settings(spark, settings):
+        found = bag(expand_as_of(spark, data_dir))
+    assert found == bag([(1, "@a", None, 10, at(), at(hours=1)), (2, "@b", "z", 10, at(), at(hours=1))])
+
+
 def test_a_name_with_many_passing_owners_is_searched_across_slices_of_time(spark, tmp_path):
     rng = random.Random(12)
     changes = []
