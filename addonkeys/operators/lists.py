@@ -20,13 +20,18 @@ from addonkeys.operators.matching import (
 )
 from addonkeys.operators.ownership import with_primary_owner
 from addonkeys.operators.partitioning import classify, distinct_lines, drop_blank, tally_lines
+from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.skew import pair_join, spread_join
 from addonkeys.sources.catalog import Catalog
 
 
-def translations(catalog: Catalog) -> DataFrame:
-    """``kind, key, id, guid, slug, user_id``: each name of each live add-on, with all formats."""
-    return addon_names(with_primary_owner(live(catalog.addons), catalog))
+def translations(catalog: Catalog, stored: bool = False) -> DataFrame:
+    """``kind, key, id, guid, slug, user_id``: each name of each live add-on, with all formats.
+
+    With ``stored``, the catalog is read now, and the names come from a copy with one row for each add-on.
+    """
+    addons = with_primary_owner(live(catalog.addons), catalog)
+    return addon_names(materialize(addons) if stored else addons)
 
 
 def convert_declared_lists(lines: DataFrame, catalog: Catalog) -> DataFrame:

@@ -12,7 +12,7 @@ from addonkeys.operators.matching import KEY, distinct_names, keyed_as_declared,
 from addonkeys.operators.ownership import ownership_edges
 from addonkeys.runtime.scratch import materialize
 from addonkeys.runtime.sizes import measured, narrowed
-from addonkeys.runtime.skew import pair_join, spread_join
+from addonkeys.runtime.skew import Tiling, hot_keys, pair_join, split_hot, spread_join
 from addonkeys.sinks.stored import StoredTable
 from addonkeys.sources.catalog import Catalog
 from addonkeys.sources.tables import schema_of
@@ -31,15 +31,25 @@ class Translator:
 
     def start(self, lines: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
         """Start on a stream of lines."""
-        names = materialize(translations(catalog))
+        names = translations(catalog, stored=True)
 
         def process(keyed: DataFrame, commit: int) -> None:
-            self.matches.add(pair_join(keyed.select("list_id", "line_no", *KEY), names, KEY), commit)
-            missed = spread_join(keyed, names.select(*KEY).distinct(), KEY, "left_anti")
+            asked = keyed.select("list_id", "line_no", *KEY)
+            self.matches.add(pair_join(asked, names, KEY, tiling=Tiling(keyed, names, KEY)), commit)
+            missed = spread_join(keyed, self._known_keys(names), KEY, "left_anti")
             self.misses.add(missed.withColumnRenamed("kind", "input_kind"), commit)
 
         return start_on_new_lines(keyed_as_declared(lines), process, self.folder, every)
 
+    @staticmethod
+    def _known_keys(names: DataFrame) -> DataFrame:
+        # Repeats do not change an anti join, so only those that would crowd a task are worth a shuffle.
+        keys, lanes = names.select(*KEY), hot_keys(names, KEY)
+        if lanes is None:
+            return keys
+        hot, ordinary = split_hot(keys, KEY, lanes)
+        return ordinary.union(hot.distinct())
+
 
 class MissRateMonitor:
     """Counts declared lines and their misses by the hour in which they were sent."""

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from addonkeys import Catalog, build_session
+from addonkeys.runtime import skew
 from tests import awkward
 from tests.support import AS_IF_LARGE, session_settings, write_tables
 
@@ -54,6 +55,19 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def counting_passes(monkeypatch):
+    """A list that gets the key columns and the tables of each pass that looks for hot keys."""
+    passes, plan_lanes = [], skew._plan_lanes
+
+    def recording(on, *tables):
+        passes.append((tuple(on), tables))
+        return plan_lanes(on, *tables)
+
+    monkeypatch.setattr(skew, "_plan_lanes", recording)
+    return passes
+
+
 @pytest.fixture(scope="session")
 def small_dir(tmp_path_factory):
     """Ten add-ons. 1, 2 and 3 form a chain of owners; 4 is a tombstone; 5 has no guid; 6 has no

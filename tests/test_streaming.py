@@ -64,6 +64,28 @@ def test_a_batch_that_is_replayed_whole_doubles_nothing(spark, awkward_dir, tmp_
     assert_matches_sql(Translator(spark, str(tmp_path)).misses.read(), misses, awkward_dir)
 
 
+def test_matches_and_misses_share_one_count_of_keys_and_one_row_for_each_addon(
+    spark, tmp_path, as_if_large, counting_passes
+):
+    asked = [("guid", "@a"), ("slug", "shared"), ("guid", None), ("slug", ""), *[("guid", "@unknown")] * 20]
+    lines = [(1, n, *line, at()) for n, line in enumerate(asked)]
+    sharing = [(n, f"@{n}", "shared") for n in range(10, 30)]
+    repeated = [(1, "@a", None), (1, "@a", None), (None, "@a", "no-id")]
+    data_dir = write_tables(
+        tmp_path / "data",
+        addons=[*sharing, *repeated, (2, None, "shared")],
+        addons_users=[(1, 7, 0), (None, 8, 0)],
+        identifier_lines=lines * 2,
+    )
+    matches = streams.stream_translate(spark, data_dir, f"{tmp_path}/out")
+    by_guid = [(1, 0, 1, "@a", None, 7), (1, 0, 1, "@a", None, 7), (1, 0, None, "@a", "no-id", None)]
+    assert bag(matches) == bag([*by_guid, *[(1, 1, *addon, None) for addon in sharing]])
+    assert bag(Translator(spark, f"{tmp_path}/out").misses.read()) == bag(lines[4:])
+
+    [(_, (_, names))] = counting_passes
+    assert spark.read.parquet(*names.inputFiles()).count() == len(sharing) + len(repeated)
+
+
 def test_a_backlog_in_many_batches_and_a_file_that_was_written_long_ago(spark, tmp_path, as_if_large):
     tables = awkward.tables(seed=3)
     lines, data_dir = tables.pop("identifier_lines"), write_tables(tmp_path / "data", **tables)
